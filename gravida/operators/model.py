@@ -30,6 +30,7 @@ from ..functions.breakdown import breakdown_json
 from .cleaning import clean_cohort, encode_labels, impute_median
 from .split import stratified_split
 
+ROWS_PER_PARTITION = 200_000
 _HELPER_PREFIXES = ("_x_", "_z_", "_p_", "_r_", "_yhat_")
 
 # Classes in index order (alphabetical): the order of the class models in the pipeline.
@@ -146,14 +147,20 @@ def fit_risk_model(train: DataFrame, rounds: int = GBT_ROUNDS, step: float = GBT
     prepared = assembler.transform(scaler.transform(prepared))
     prepared = prepared.select("_features", *[
         (F.col("label_index") == i).cast("double").alias(f"_y_{i}")
-        for i in range(len(INDEXED_CLASSES))]).persist(StorageLevel.MEMORY_AND_DISK)
+        for i in range(len(INDEXED_CLASSES))])
+    # Boosting runs many small distributed jobs per round; size the training partitions to
+    # the data (about ROWS_PER_PARTITION rows each) so small cohorts are not split into
+    # more tasks than they have work for, and large ones still spread over the cluster.
+    rows = prepared.count()
+    parts = max(1, min(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION)))
+    prepared = prepared.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     prepared.count()
 
     def fit(i: int):
         gbt = GBTClassifier(featuresCol="_features", labelCol=f"_y_{i}", maxIter=rounds,
                             stepSize=step, maxDepth=depth, seed=seed,
-                            probabilityCol=f"_p_{i}", rawPredictionCol=f"_r_{i}",
                             predictionCol=f"_yhat_{i}", checkpointInterval=10)
+        gbt.setProbabilityCol(f"_p_{i}").setRawPredictionCol(f"_r_{i}")
         return gbt.fit(prepared)
 
     try:
@@ -179,7 +186,9 @@ def train_risk_model(cohort_raw: DataFrame, rounds: int = GBT_ROUNDS,
     """Clean, split and fit.  Returns the model and the split rows (``row_id``, features,
     ``risk_level``, ``label_index``, ``split``), which :func:`split_accuracy` evaluates."""
     labelled, _rejected = prepare_training_rows(cohort_raw)
-    split = stratified_split(labelled, seed=seed)
+    # Materialise the split once in the shared checkpoint folder: cleaning and medians run
+    # once, and fitting and evaluation both read the same rows even after an executor loss.
+    split = stratified_split(labelled, seed=seed).checkpoint(eager=True)
     train = split.where(F.col("split").isin("train", "both"))
     model = fit_risk_model(train, rounds=rounds, seed=seed)
     return model, split

@@ -49,13 +49,16 @@ def positions(df: DataFrame, order: Sequence, group: Sequence[str] = (), out: st
     ).drop("_mid")
     stats = ranged.groupBy("_part", *group).agg(F.min("_local").alias("_first"),
                                                   F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    gkeys = [f"_g{i}" for i in range(len(group))]
+    stats = stats.select(F.col("_part").alias("_spart"),
+                         *[F.col(g).alias(k) for g, k in zip(group, gkeys)], "_first", "_n")
+    w = Window.partitionBy(*gkeys).orderBy("_spart").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    cond = [ranged["_part"] == stats["_part"]] + [ranged[g].eqNullSafe(stats[g]) for g in group]
+    cond = [F.col("_part") == F.col("_spart")] + [F.col(g).eqNullSafe(F.col(k))
+                                                  for g, k in zip(group, gkeys)]
     joined = ranged.join(F.broadcast(stats), cond, "inner")
     pos = (F.col("_local") - F.col("_first") + F.col("_before") + 1).cast("long")
-    return joined.select(*[ranged[c] for c in ranged.columns if c not in ("_part", "_local")],
-                         pos.alias(out))
+    return joined.select(*[c for c in df.columns], pos.alias(out))
 
 
 def new_keys(batch: DataFrame, existing: DataFrame | None, key: str, order: Sequence,
@@ -123,15 +126,18 @@ def running_totals(df: DataFrame, order: Sequence, weights: Sequence[str],
             yield pdf.assign(**out)
 
     local = ranged.mapInPandas(local_sums, schema).checkpoint(eager=True)
-    totals = local.groupBy("_part", *group).agg(*[F.sum(w).cast("double").alias(f"_t_{w}") for w in weights])
-    win = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", *group, *[
+    gkeys = [f"_g{i}" for i in range(len(group))]
+    totals = local.groupBy(F.col("_part").alias("_spart"),
+                           *[F.col(g).alias(k) for g, k in zip(group, gkeys)]).agg(
+        *[F.sum(w).cast("double").alias(f"_t_{w}") for w in weights])
+    win = Window.partitionBy(*gkeys).orderBy("_spart").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_spart", *gkeys, *[
         F.coalesce(F.sum(f"_t_{w}").over(win), F.lit(0.0)).alias(f"_o_{w}") for w in weights])
-    cond = [local["_part"] == offsets["_part"]] + [local[g].eqNullSafe(offsets[g]) for g in group]
+    cond = [F.col("_part") == F.col("_spart")] + [F.col(g).eqNullSafe(F.col(k))
+                                                  for g, k in zip(group, gkeys)]
     joined = local.join(F.broadcast(offsets), cond, "inner")
-    base = [local[c] for c in df.columns]
-    return joined.select(*base, *[(F.col(f"_local_{w}") + F.col(f"_o_{w}")).alias(f"cum_{w}")
-                                  for w in weights])
+    return joined.select(*df.columns, *[(F.col(f"_local_{w}") + F.col(f"_o_{w}")).alias(f"cum_{w}")
+                                        for w in weights])
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

@@ -121,8 +121,9 @@ def schedule_appointments(requests: DataFrame, mothers: DataFrame, appointments:
 
 def first_per_phone(df: DataFrame, order: Sequence[str], key: str, out: str = "_first") -> DataFrame:
     """One row per non-NULL phone: the smallest (order..., key) struct among ``df``'s rows."""
+    fields = list(order) + ([key] if key not in order else [])
     return (df.where(F.col("phone").isNotNull())
-            .groupBy("phone").agg(F.min(F.struct(*order, key)).alias(out)))
+            .groupBy("phone").agg(F.min(F.struct(*fields)).alias(out)))
 
 
 def insert_or_ignore(batch: DataFrame, mothers: DataFrame,
@@ -156,7 +157,7 @@ def register_decisions(batch: DataFrame, mothers: DataFrame,
     clean = checked.where((F.size("_form") == 0) & F.col("_taken").isNull())
     first = first_per_phone(clean, order, key)
     checked = checked.join(first, "phone", "left")
-    me = F.struct(*[F.col(c) for c in order], F.col(key))
+    me = F.struct(*[F.col(c) for c in list(order) + ([key] if key not in order else [])])
     duplicate = F.col("phone").isNotNull() & (
         F.col("_taken").isNotNull() | (F.col("_first").isNotNull() & (me > F.col("_first"))))
     reasons = F.array_sort(F.concat("_form", F.when(duplicate, F.array(F.lit("duplicate_phone")))

@@ -26,6 +26,7 @@ def load(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 _MODELS: dict[str, RiskModel] = {}
+_SPLITS: dict[str, DataFrame] = {}
 
 
 def model_dir(spark: SparkSession, root: str) -> str:
@@ -52,14 +53,21 @@ def risk_model(spark: SparkSession, root: str) -> RiskModel:
         (cohort,) = load(spark, root, "cohort_raw")
         model, split = train_risk_model(cohort)
         model.save(spark, path)
+        _SPLITS[path] = split
     _MODELS[path] = model
     return model
 
 
+def training_split(spark: SparkSession, root: str) -> DataFrame | None:
+    """The split rows of a model trained by this process, if any."""
+    return _SPLITS.get(model_dir(spark, root))
+
+
 def forget_models() -> None:
     """Drop the in-process model cache (saved bundles stay)."""
     _MODELS.clear()
+    _SPLITS.clear()
 
 
 __all__ = ["AS_OF", "NOW", "SENDER", "load", "risk_model", "model_dir", "forget_models",
-           "split_accuracy"]
+           "training_split", "split_accuracy"]

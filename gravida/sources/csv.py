@@ -64,8 +64,10 @@ def export_csv(df: DataFrame, path: str, partitions: int | None = None) -> str:
     large worklist is written in parallel.
     """
     out = df.coalesce(partitions) if partitions else df
-    out.write.options(**_CSV_OPTIONS).option("nullValue", "").option("emptyValue", '""') \
-        .option("dateFormat", "yyyy-MM-dd").mode("errorifexists").csv(path)
+    (out.write.options(**_CSV_OPTIONS)
+     .option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("dateFormat", "yyyy-MM-dd").mode("errorifexists").csv(path))
     return path
 
 

@@ -23,7 +23,10 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root`` with its declared schema."""
+    """Read table ``name`` under ``root`` with its declared schema (tables this library
+    writes for its own outputs are read with the schema they were written with)."""
+    if name not in TABLES:
+        return spark.read.parquet(table_path(root, name))
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
