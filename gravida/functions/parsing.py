@@ -57,3 +57,8 @@ def nan_to_null(c) -> Column:
     """NaN compares greater than every number in Spark; treat it as missing instead."""
     c = _col(c)
     return F.when(~F.isnan(c), c)
+
+
+def ntz_literal(value) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal for a naive datetime, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.breakdown import parse_breakdown
 from ..functions.messages import alert_text, reminder_text
 from .ordering import new_keys
+from ..functions.parsing import ntz_literal
 
 APPOINTMENT_REMINDERS_SQL = """
 SELECT a.id AS appointment_id, m.phone,
@@ -50,7 +51,7 @@ def outbox_rows(messages: DataFrame, notifications: DataFrame, now: dt.datetime,
     keyed = new_keys(rows, notifications, "id", [order])
     return keyed.select("id", "user_id", "message", F.lit(priority).alias("priority"),
                         F.lit("pending").alias("status"),
-                        F.lit(now).cast("timestamp_ntz").alias("created_at"),
+                        ntz_literal(now).alias("created_at"),
                         F.lit(None).cast("timestamp_ntz").alias("sent_at"))
 
 

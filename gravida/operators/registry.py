@@ -23,6 +23,7 @@ from ..config import COMPLETION_STAMP, FEATURES, FOLLOW_UP_NOTE
 from ..schemas import TABLES
 from .cleaning import intake_reasons
 from .ordering import new_keys
+from ..functions.parsing import ntz_literal
 
 # Column defaults the registry declares, applied to columns an insert omits.
 TABLE_DEFAULTS = {
@@ -57,7 +58,7 @@ def apply_defaults(df: DataFrame, table: str, now: dt.datetime,
         elif f.name in TABLE_DEFAULTS[table]:
             cols.append(F.lit(TABLE_DEFAULTS[table][f.name]).cast(f.dataType).alias(f.name))
         elif f.name in NOW_COLUMNS[table]:
-            cols.append(F.lit(now).cast(f.dataType).alias(f.name))
+            cols.append(ntz_literal(now).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*keep, *cols)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .ordering import new_keys
+from ..functions.parsing import ntz_literal
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -27,7 +28,7 @@ WHERE created_at > (SELECT coalesce(max(sync_time), TIMESTAMP '1970-01-01 00:00:
 def sync_cutoff(sync_log: DataFrame, table: str = "mothers") -> DataFrame:
     """One row: the latest logged sync time of ``table`` (any status), or 1970-01-01."""
     return (sync_log.where(F.col("table_name") == table)
-            .agg(F.coalesce(F.max("sync_time"), F.lit(EPOCH).cast("timestamp_ntz")).alias("_cutoff")))
+            .agg(F.coalesce(F.max("sync_time"), ntz_literal(EPOCH)).alias("_cutoff")))
 
 
 def incremental_extract(rows: DataFrame, sync_log: DataFrame, table: str = "mothers",
@@ -48,7 +49,7 @@ def sync_log_rows(rows: DataFrame, now: dt.datetime, table: str = "mothers",
                   key: str = "id", status: str = "success") -> DataFrame:
     """One sync_log row per shipped record."""
     return rows.select(F.lit(table).alias("table_name"), F.col(key).cast("long").alias("record_id"),
-                       F.lit(now).cast("timestamp_ntz").alias("sync_time"),
+                       ntz_literal(now).alias("sync_time"),
                        F.lit(status).alias("status"))
 
 
@@ -90,6 +91,6 @@ def merge_pulled(local: DataFrame, remote: DataFrame, now: dt.datetime,
     incoming = with_id.unionByName(new_id.select(*with_id.columns))
     merged = (kept_local.select(*MERGED_COLUMNS, "created_at", F.lit("local").alias("source"))
               .unionByName(incoming.select(*MERGED_COLUMNS,
-                                           F.lit(now).cast("timestamp_ntz").alias("created_at"),
+                                           ntz_literal(now).alias("created_at"),
                                            F.lit("remote").alias("source"))))
     return merged, kept_local, refused
