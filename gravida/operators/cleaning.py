@@ -111,6 +111,22 @@ def clean_cohort(raw: DataFrame) -> DataFrame:
                          F.coalesce("bp_malformed", F.lit(False)).alias("bp_malformed"))
 
 
+def clean_and_impute(raw: DataFrame) -> DataFrame:
+    """:func:`clean_cohort` followed by :func:`impute_median` of every feature, in one pass.
+
+    Filling a vital with its median leaves that median unchanged, so the medians of all 18
+    parsed columns serve both steps: one aggregation over the file instead of two.
+    """
+    parsed = numeric_features(raw, FEATURES)
+    if "bp_malformed" not in parsed.columns:
+        parsed = parsed.withColumn("bp_malformed", F.lit(False))
+    filled = fill_with(parsed, exact_medians(parsed, FEATURES), FEATURES)
+    keep = [c for c in raw.columns if c not in FEATURES and c != "risk_level"]
+    return filled.select(*keep, *[F.col(c).cast("double") for c in FEATURES],
+                         *(["risk_level"] if "risk_level" in raw.columns else []),
+                         F.coalesce("bp_malformed", F.lit(False)).alias("bp_malformed"))
+
+
 def align_features(df: DataFrame, out: str = "features") -> DataFrame:
     """Add ``out``: the 18 features in model order as doubles; absent or NULL gives 0."""
     values = [

@@ -25,9 +25,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import materialize
 from ..config import CLASS_INDEX, FEATURES, GBT_DEPTH, GBT_ROUNDS, GBT_STEP, MODEL_SEED, RISK_CLASSES
 from ..functions.breakdown import breakdown_json
-from .cleaning import clean_cohort, encode_labels, impute_median
+from .cleaning import clean_and_impute, encode_labels
 from .split import stratified_split
 
 ROWS_PER_PARTITION = 200_000
@@ -121,7 +122,7 @@ def prepare_training_rows(cohort_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     features become their column's exact median over the whole file (0 when a column has
     no value at all).
     """
-    imputed = impute_median(clean_cohort(cohort_raw), FEATURES)
+    imputed = clean_and_impute(cohort_raw)
     imputed = imputed.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in FEATURES})
     return encode_labels(imputed)
 
@@ -186,9 +187,11 @@ def train_risk_model(cohort_raw: DataFrame, rounds: int = GBT_ROUNDS,
     """Clean, split and fit.  Returns the model and the split rows (``row_id``, features,
     ``risk_level``, ``label_index``, ``split``), which :func:`split_accuracy` evaluates."""
     labelled, _rejected = prepare_training_rows(cohort_raw)
-    # Materialise the split once in the shared checkpoint folder: cleaning and medians run
-    # once, and fitting and evaluation both read the same rows even after an executor loss.
-    split = stratified_split(labelled, seed=seed).checkpoint(eager=True)
+    # Materialise the cleaned rows and then the split in the shared checkpoint folder: the
+    # cleaning and the medians run once, and fitting and evaluation read the same rows even
+    # after an executor loss.
+    labelled = materialize(labelled)
+    split = materialize(stratified_split(labelled, seed=seed))
     train = split.where(F.col("split").isin("train", "both"))
     model = fit_risk_model(train, rounds=rounds, seed=seed)
     return model, split

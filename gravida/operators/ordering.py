@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..config import shared_dir
+from ..config import materialize, shared_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -38,10 +38,9 @@ def positions(df: DataFrame, order: Sequence, group: Sequence[str] = (), out: st
     shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group] + [F.col(o) if isinstance(o, str) else o for o in order]
-    ranged = (df.repartitionByRange(n, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    ranged = materialize(df.repartitionByRange(n, *keys)
+                         .sortWithinPartitions(*keys)
+                         .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = ranged.select(
         "*",
         F.shiftrightunsigned("_mid", _LOCAL_BITS).alias("_part"),
@@ -125,7 +124,7 @@ def running_totals(df: DataFrame, order: Sequence, weights: Sequence[str],
                 out[f"_local_{w}"] = sums
             yield pdf.assign(**out)
 
-    local = ranged.mapInPandas(local_sums, schema).checkpoint(eager=True)
+    local = materialize(ranged.mapInPandas(local_sums, schema))
     gkeys = [f"_g{i}" for i in range(len(group))]
     totals = local.groupBy(F.col("_part").alias("_spart"),
                            *[F.col(g).alias(k) for g, k in zip(group, gkeys)]).agg(

@@ -326,7 +326,7 @@ def approx_village_risk_quantiles(mothers: DataFrame, accuracy: int = 10_000) ->
             .select("village", "mothers", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
 
 
-def approx_distinct_mothers(appointments: DataFrame, rsd: float = 0.008) -> DataFrame:
+def approx_distinct_mothers(appointments: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per calendar month: visits (exact) and distinct mothers (HyperLogLog, ~``rsd``)."""
     return (appointments.groupBy(F.date_format("appointment_date", "yyyy-MM").alias("month"))
             .agg(F.count(F.lit(1)).alias("visits"),

@@ -41,7 +41,7 @@ def clean_cohort_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def impute_median(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.impute_median(clean_cohort(spark, root), FEATURES).select("row_id", *FEATURES)
+    return cleaning.clean_and_impute(_cohort(spark, root)).select("row_id", *FEATURES)
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:

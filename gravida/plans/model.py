@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..config import FEATURES, run_dir
+from ..config import FEATURES, materialize, run_dir
 from ..operators import cleaning, metrics, worklists
 from ..operators.model import RiskModel, prepare_training_rows, split_accuracy
 from ..operators.split import stratified_split
@@ -20,7 +20,7 @@ from .common import load, model_dir, risk_model, training_split
 def _split_rows(spark: SparkSession, root: str) -> DataFrame:
     (cohort,) = load(spark, root, "cohort_raw")
     labelled, _rejected = prepare_training_rows(cohort)
-    return stratified_split(labelled)
+    return stratified_split(materialize(labelled))
 
 
 def train_risk_model(spark: SparkSession, root: str) -> DataFrame:
@@ -32,9 +32,10 @@ def train_risk_model(spark: SparkSession, root: str) -> DataFrame:
     model = risk_model(spark, root)
     split = training_split(spark, root)
     if split is None:
-        split = _split_rows(spark, root).checkpoint(eager=True)
-    test = model.predict(split.where(F.col("split").isin("test", "both"))
-                         .withColumnRenamed("risk_level", "truth"))
+        split = materialize(_split_rows(spark, root))
+    test = materialize(model.predict(split.where(F.col("split").isin("test", "both"))
+                                     .withColumnRenamed("risk_level", "truth")).select(
+        "truth", "risk_level", "all_probabilities"))
     path = model_dir(spark, root)
     report = metrics.classification_report(test, truth="truth", predicted="risk_level")
     auc = metrics.roc_auc_ovr(test, truth="truth", score_map="all_probabilities")
@@ -111,7 +112,7 @@ def rule_model_agreement(spark: SparkSession, root: str) -> DataFrame:
     (cohort,) = load(spark, root, "cohort_raw")
     model = risk_model(spark, root)
     labelled = cleaning.label_cohort(cleaning.clean_cohort(cohort))
-    imputed = cleaning.impute_median(labelled, FEATURES)
+    imputed = cleaning.impute_median(labelled, FEATURES)  # vitals are already filled
     known, _ = cleaning.labelled_rows(imputed)
     scored = model.predict(known.withColumnRenamed("risk_level", "truth"))
     return metrics.level_crosstab(scored.withColumnRenamed("risk_level", "model_level"),

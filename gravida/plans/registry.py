@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import FEATURES, run_dir
+from ..config import materialize, run_dir
 from ..operators import cleaning, registry, sync
 from ..operators.ordering import new_keys
 from ..sources.registry import init_registry as create_registry
@@ -58,7 +58,7 @@ def insert_or_ignore(spark: SparkSession, root: str) -> DataFrame:
     records as mothers rows and writes the inserted and skipped counts."""
     (mothers,) = load(spark, root, "mothers")
     batch = _intake_once(spark, root)
-    decided = registry.insert_or_ignore(batch, mothers, INTAKE_ORDER).checkpoint(eager=True)
+    decided = materialize(registry.insert_or_ignore(batch, mothers, INTAKE_ORDER))
     inserted = new_keys(decided.where("inserted"), mothers, "id", INTAKE_ORDER)
     out = run_dir(spark, "insert-or-ignore")
     write_table(registry.mothers_rows(inserted, NOW), out, "mothers_appended")
@@ -72,8 +72,8 @@ def register_mothers(spark: SparkSession, root: str) -> DataFrame:
     """Validate, score and append intake records; refused ones go to a quarantine table."""
     (mothers,) = load(spark, root, "mothers")
     model = risk_model(spark, root)
-    decided = registry.register_decisions(_intake_once(spark, root), mothers,
-                                          INTAKE_ORDER).checkpoint(eager=True)
+    decided = materialize(registry.register_decisions(_intake_once(spark, root), mothers,
+                                                      INTAKE_ORDER))
     accepted = new_keys(decided.where("accepted"), mothers, "id", INTAKE_ORDER)
     scored = model.with_breakdown(model.predict(accepted))
     out = run_dir(spark, "register-mothers")
@@ -88,7 +88,7 @@ def schedule_appointments(spark: SparkSession, root: str) -> DataFrame:
     requests, mothers, appointments = load(spark, root, "appointment_requests", "mothers",
                                            "appointments")
     decisions, new_rows = registry.schedule_appointments(requests, mothers, appointments, NOW)
-    decisions = decisions.checkpoint(eager=True)
+    decisions = materialize(decisions)
     out = run_dir(spark, "schedule-appointments")
     write_table(new_rows, out, "appointments_appended")
     write_table(decisions.where(~F.col("accepted")), out, "requests_refused")
@@ -142,7 +142,7 @@ def pull_from_cloud(spark: SparkSession, root: str) -> DataFrame:
     """Merge pulled records into a new mothers snapshot; writes pulled and refused counts."""
     mothers, remote = load(spark, root, "mothers", "remote_mothers")
     merged, kept_local, refused = sync.merge_pulled(mothers, remote, NOW)
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged)
     incoming = merged.where(F.col("source") == "remote").drop("source")
     snapshot = kept_local.unionByName(registry.mothers_rows(incoming, NOW))
     out = run_dir(spark, "pull-from-cloud")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..config import run_dir
+from ..config import materialize, run_dir
 from ..operators import sync, worklists
 from ..sources.csv import export_csv, read_exported
 from ..sources.tables import read_table, write_table
@@ -34,7 +34,7 @@ def append_sync_log(spark: SparkSession, root: str) -> DataFrame:
 def sync_to_cloud(spark: SparkSession, root: str) -> DataFrame:
     """Extract, build payloads, and log each shipped record (appended log rows and the
     number synced are written to a new folder)."""
-    extracted = incremental_extract(spark, root).checkpoint(eager=True)
+    extracted = materialize(incremental_extract(spark, root))
     out = run_dir(spark, "sync-to-cloud")
     payloads = sync.sync_payloads(extracted)
     write_table(payloads, out, "outgoing")

@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import materialize
 from ..operators import registry
 from ..operators.model import RiskModel
 from ..operators.ordering import new_keys
@@ -47,7 +48,7 @@ def register_batch(batch: DataFrame, batch_id: int, base_mothers: DataFrame, out
     registry_now = base_mothers.unionByName(appended.select(*base_mothers.columns))
     fresh = (batch.dropDuplicates(["intake_id"])
              .join(decided_before.select("intake_id"), "intake_id", "left_anti"))
-    decided = registry.register_decisions(fresh, registry_now, ORDER).checkpoint(eager=True)
+    decided = materialize(registry.register_decisions(fresh, registry_now, ORDER))
     accepted = new_keys(decided.where("accepted"), registry_now, "id", ORDER)
     scored = model.with_breakdown(model.predict(accepted))
     rows = registry.mothers_rows(scored, now)

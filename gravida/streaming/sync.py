@@ -14,12 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import materialize
 from ..operators import sync
 from ..schemas import MOTHERS
 
 
 def ship_batch(batch: DataFrame, batch_id: int, out: str, now: dt.datetime) -> None:
-    rows = batch.checkpoint(eager=True)
+    rows = materialize(batch)
     sync.sync_payloads(rows).write.mode("overwrite").parquet(f"{out}/outgoing/batch_id={batch_id}")
     sync.sync_log_rows(rows, now).write.mode("overwrite").parquet(
         f"{out}/sync_log_appended/batch_id={batch_id}")
