@@ -233,3 +233,125 @@ def top_up_classes(cohort: DataFrame, order: str = "row_id", label: str = "risk_
 def first_rows(df: DataFrame, n: int = 1000, order: str = "row_id") -> DataFrame:
     """The first ``n`` rows in file order (all when fewer)."""
     return df.orderBy(order).limit(n)
+
+
+# --- the same results in SQL -----------------------------------------------------------------
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def _sql_number(text: str) -> str:
+    """SQL reading trimmed text as a decimal number, NULL otherwise."""
+    from ..functions.parsing import NUMBER_PATTERN
+
+    pattern = NUMBER_PATTERN.strip("^$")
+    return (f"CASE WHEN regexp_full_match(trim({text}), '{pattern}') "
+            f"THEN CAST(trim({text}) AS DOUBLE) END")
+
+
+def _parsed_cohort_sql() -> str:
+    from ..config import MISSING_TOKENS
+
+    tokens = _sql_list(MISSING_TOKENS)
+    head = "split_part(blood_pressure, '/', 1)"
+    cols = []
+    for c in FEATURES:
+        if c == "blood_pressure":
+            cols.append(f"CASE WHEN blood_pressure IS NULL OR blood_pressure IN ({tokens}) THEN 120.0 "
+                        f"ELSE {_sql_number(head)} END AS blood_pressure")
+        else:
+            cols.append(f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {_sql_number(c)} END AS {c}")
+    malformed = (f"(blood_pressure IS NOT NULL AND blood_pressure NOT IN ({tokens}) AND "
+                 f"{_sql_number(head)} IS NULL) AS bp_malformed")
+    return ("SELECT row_id, source_file, risk_level, " + ", ".join(cols) + ", " + malformed +
+            " FROM cohort_raw")
+
+
+PARSED_COHORT_SQL = _parsed_cohort_sql()
+
+PARSE_SYSTOLIC_SQL = f"SELECT row_id, blood_pressure, bp_malformed FROM ({PARSED_COHORT_SQL})"
+
+# The cleaned cohort: parsed features, the six vitals filled with their exact medians.
+CLEAN_COHORT_SQL = (
+    f"WITH parsed AS ({PARSED_COHORT_SQL}) SELECT row_id, source_file, "
+    + ", ".join(f"coalesce({c}, (SELECT median({c}) FROM parsed)) AS {c}" if c in VITALS else c
+                for c in FEATURES)
+    + ", risk_level, bp_malformed FROM parsed")
+
+COERCE_VITALS_SQL = f"SELECT row_id, {', '.join(VITALS)} FROM ({CLEAN_COHORT_SQL})"
+
+IMPUTE_MEDIAN_SQL = (
+    f"WITH clean AS ({CLEAN_COHORT_SQL}) SELECT row_id, "
+    + ", ".join(f"coalesce({c}, (SELECT median({c}) FROM clean)) AS {c}" for c in FEATURES)
+    + " FROM clean")
+
+STANDARDIZE_SQL = (
+    f"WITH imputed AS ({IMPUTE_MEDIAN_SQL}) SELECT row_id, "
+    + ", ".join(f"({c} - (SELECT avg({c}) FROM imputed)) / (SELECT CASE WHEN stddev_pop({c}) = 0 "
+                f"THEN 1.0 ELSE stddev_pop({c}) END FROM imputed) AS {c}" for c in FEATURES)
+    + " FROM imputed")
+
+
+def _rule_points_sql() -> str:
+    from ..functions.risk import RULE_POINTS
+
+    ops = {"==": "="}
+    return " + ".join(f"(CASE WHEN {c} {ops.get(op, op)} {v} THEN {p} ELSE 0 END)"
+                      for p, c, op, v in RULE_POINTS)
+
+
+RULE_POINTS_SQL = _rule_points_sql()
+
+LABEL_COHORT_SQL = f"""
+SELECT row_id, CAST(points AS INTEGER) AS rule_points, points / 100.0 AS rule_score,
+  CASE WHEN points <= 30 THEN 'Low' WHEN points <= 60 THEN 'Medium' WHEN points <= 80 THEN 'High'
+       ELSE 'Critical' END AS rule_level, risk_level
+FROM (SELECT row_id, risk_level, {RULE_POINTS_SQL} AS points FROM ({CLEAN_COHORT_SQL}))
+"""
+
+LABEL_DISTRIBUTION_SQL = "SELECT risk_level, count(*) AS rows FROM cohort_raw GROUP BY risk_level"
+
+ENCODE_LABELS_SQL = """
+SELECT row_id, risk_level, CAST(CASE risk_level WHEN 'Critical' THEN 0 WHEN 'High' THEN 1
+  WHEN 'Low' THEN 2 ELSE 3 END AS INTEGER) AS label_index
+FROM cohort_raw WHERE risk_level IN ('Critical', 'High', 'Low', 'Medium')
+"""
+
+FIRST_ROWS_SQL = "SELECT * FROM cohort_raw ORDER BY row_id LIMIT 1000"
+
+PLACEHOLDER_IDENTITY_SQL = """
+SELECT row_id, 'Patient_' || CAST(n AS VARCHAR) AS name, '+123456' || printf('%04d', n) AS phone,
+  'Unknown Village' AS village
+FROM (SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS n FROM cohort_raw)
+"""
+
+TOP_UP_CLASSES_SQL = """
+WITH labelled AS (SELECT row_id FROM cohort_raw WHERE risk_level IN ('Low', 'Medium', 'High', 'Critical')),
+first AS (SELECT row_id, row_number() OVER (ORDER BY row_id) AS r FROM labelled ORDER BY row_id LIMIT 2),
+classes AS (SELECT * FROM (VALUES ('Low'), ('Medium'), ('High'), ('Critical')) t(risk_level)),
+short AS (SELECT c.risk_level, 2 - count(x.risk_level) AS deficit FROM classes c
+          LEFT JOIN (SELECT risk_level FROM cohort_raw) x ON x.risk_level = c.risk_level
+          GROUP BY c.risk_level)
+SELECT first.row_id AS source_row_id, short.risk_level FROM short JOIN first ON first.r <= short.deficit
+"""
+
+ALIGN_FEATURES_SQL = (
+    "SELECT intake_id, [" + ", ".join(f"coalesce(CAST({c} AS DOUBLE), 0.0)" for c in FEATURES)
+    + "] AS features FROM (SELECT DISTINCT ON (intake_id) * FROM intake_forms)")
+
+
+def _intake_reasons_sql() -> str:
+    checks = ["CASE WHEN name IS NULL OR name = '' THEN 'name' END",
+              "CASE WHEN phone IS NULL OR phone = '' THEN 'phone' END"]
+    for c in FEATURES:
+        lo, hi = INTAKE_RANGES[c]
+        checks.append(f"CASE WHEN {c} IS NULL OR NOT ({c} BETWEEN {lo} AND {hi}) THEN '{c}' END")
+    return "list_sort(list_filter([" + ", ".join(checks) + "], lambda x: x IS NOT NULL))"
+
+
+INTAKE_REASONS_SQL = _intake_reasons_sql()
+
+VALIDATE_INTAKE_SQL = (
+    f"SELECT intake_id, len(reasons) = 0 AS valid, reasons FROM (SELECT intake_id, "
+    f"{INTAKE_REASONS_SQL} AS reasons FROM (SELECT DISTINCT ON (intake_id) * FROM intake_forms))")

@@ -74,3 +74,25 @@ def probability_breakdown(mothers: DataFrame) -> DataFrame:
             .withColumn("label", F.concat(F.col("class"), F.lit(": "),
                                           F.format_string("%.2f", F.col("probability") * 100),
                                           F.lit("%"))))
+
+
+# Stored prediction text made readable as JSON: number wrappers removed, single quotes doubled.
+_FIXED_BREAKDOWN_SQL = ("replace(regexp_replace(risk_breakdown, 'np\\.[a-z0-9_]+\\(([^()]*)\\)', '\\1', 'g'), "
+                        "'''', '\"')")
+
+RISK_ALERTS_SQL = f"""
+SELECT id, phone, level,
+  CASE WHEN level = 'High' THEN '⚠️ HIGH RISK ALERT: Please see a healthcare provider immediately. - HealthTeam'
+       ELSE '⚠️ RISK ALERT: Risk level is ' || level || '. Please follow up with your healthcare provider. - HealthTeam'
+  END AS message
+FROM (SELECT id, phone, CASE WHEN json_valid(fixed) THEN json_extract_string(fixed, '$.risk_level') END AS level
+      FROM (SELECT id, phone, {_FIXED_BREAKDOWN_SQL} AS fixed FROM mothers))
+WHERE phone IS NOT NULL AND level IS NOT NULL
+"""
+
+PROBABILITY_BREAKDOWN_SQL = f"""
+SELECT id, class, probability, class || ': ' || printf('%.2f', probability * 100) || '%' AS label
+FROM (SELECT id, unnest(map_keys(m)) AS class, unnest(map_values(m)) AS probability
+      FROM (SELECT id, json_transform(json_extract(fixed, '$.all_probabilities'), '"MAP(VARCHAR, DOUBLE)"') AS m
+            FROM (SELECT id, {_FIXED_BREAKDOWN_SQL} AS fixed FROM mothers) WHERE json_valid(fixed)))
+"""

@@ -222,3 +222,100 @@ def complete_follow_ups(follow_ups: DataFrame, mothers: DataFrame, actions: Data
 
 def feature_columns(df: DataFrame) -> list[str]:
     return [c for c in FEATURES if c in df.columns]
+
+
+# --- the same results in SQL, with the fixed insert time 2025-01-01 00:00:00 ------------------
+
+APPLY_DEFAULTS_SQL = """
+SELECT request_id, mother_id, appointment_date, appointment_type, 'Scheduled' AS status,
+  false AS reminder_sent, TIMESTAMP '2025-01-01 00:00:00' AS created_at
+FROM appointment_requests
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+SELECT request_id, len(reasons) = 0 AS accepted, reasons,
+  mother_id IS NOT NULL AND mother_id NOT IN (SELECT id FROM mothers) AS orphan
+FROM (SELECT *, list_sort(list_filter([
+    CASE WHEN appointment_date IS NULL THEN 'date_missing' END,
+    CASE WHEN appointment_type IS NOT NULL AND appointment_type NOT IN ('Antenatal', 'Postnatal')
+         THEN 'type_invalid' END], lambda x: x IS NOT NULL)) AS reasons
+      FROM appointment_requests)
+"""
+
+SCHEDULE_APPOINTMENTS_SQL = """
+WITH decided AS (
+  SELECT *, list_sort(list_filter([
+      CASE WHEN mother_id IS NULL OR mother_id NOT IN (SELECT id FROM mothers) THEN 'unknown_mother' END,
+      CASE WHEN appointment_date IS NULL THEN 'date_missing' END,
+      CASE WHEN appointment_type IS NOT NULL AND appointment_type NOT IN ('Antenatal', 'Postnatal')
+           THEN 'type_invalid' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM appointment_requests)
+SELECT request_id, len(reasons) = 0 AS accepted, reasons,
+  CASE WHEN len(reasons) = 0 THEN (SELECT coalesce(max(id), 0) FROM appointments)
+    + row_number() OVER (PARTITION BY len(reasons) = 0 ORDER BY requested_at, request_id) END
+    AS appointment_id
+FROM decided
+"""
+
+ASSIGN_IDS_SQL = """
+SELECT intake_id, (SELECT coalesce(max(id), 0) FROM mothers)
+  + row_number() OVER (ORDER BY received_at, intake_id) AS id
+FROM (SELECT DISTINCT ON (intake_id) * FROM intake_forms)
+"""
+
+CREATE_FOLLOW_UPS_SQL = """
+SELECT (SELECT coalesce(max(id), 0) FROM follow_ups)
+  + row_number() OVER (ORDER BY risk_score DESC, id) AS id, id AS mother_id,
+  CAST(1 AS BIGINT) AS vhw_id, TIMESTAMP '2025-01-01 00:00:00' AS assigned_date,
+  'Pending' AS status, 'VHW follow-up required' AS notes
+FROM mothers WHERE risk_score > 0.5
+"""
+
+COMPLETE_FOLLOW_UPS_SQL = """
+WITH resolved AS (
+  SELECT coalesce(a.mother_id, (SELECT min(m.id) FROM mothers m WHERE m.name = a.mother_name)) AS mother_id
+  FROM follow_up_actions a),
+counts AS (SELECT mother_id, count(*) AS k FROM resolved WHERE mother_id IS NOT NULL GROUP BY mother_id)
+SELECT f.id, f.mother_id, f.vhw_id, f.assigned_date,
+  CASE WHEN c.k IS NOT NULL THEN 'Completed' ELSE f.status END AS status,
+  CASE WHEN c.k IS NOT NULL THEN f.notes || repeat(' - Completed on 2025-01-01', CAST(c.k AS INTEGER))
+       ELSE f.notes END AS notes
+FROM follow_ups f LEFT JOIN counts c ON f.mother_id = c.mother_id
+"""
+
+INSERT_OR_IGNORE_SQL = """
+WITH batch AS (SELECT DISTINCT ON (intake_id) * FROM intake_forms),
+eligible AS (SELECT * FROM batch WHERE name IS NOT NULL
+             AND (phone IS NULL OR phone NOT IN (SELECT phone FROM mothers WHERE phone IS NOT NULL))),
+chosen AS (
+  SELECT intake_id FROM (SELECT intake_id, row_number() OVER (PARTITION BY phone
+                           ORDER BY received_at, intake_id) AS r FROM eligible WHERE phone IS NOT NULL)
+  WHERE r = 1
+  UNION ALL SELECT intake_id FROM eligible WHERE phone IS NULL)
+SELECT b.intake_id, c.intake_id IS NOT NULL AS inserted
+FROM batch b LEFT JOIN chosen c ON b.intake_id = c.intake_id
+"""
+
+
+def _register_sql() -> str:
+    from .cleaning import INTAKE_REASONS_SQL
+
+    return f"""
+WITH batch AS (SELECT *, {INTAKE_REASONS_SQL} AS form FROM (SELECT DISTINCT ON (intake_id) * FROM intake_forms)),
+taken AS (SELECT DISTINCT phone FROM mothers WHERE phone IS NOT NULL),
+firsts AS (
+  SELECT phone, min((received_at, intake_id)) AS first FROM batch
+  WHERE len(form) = 0 AND phone NOT IN (SELECT phone FROM taken) GROUP BY phone),
+decided AS (
+  SELECT b.intake_id, b.received_at, list_sort(list_concat(b.form, CASE WHEN b.phone IS NOT NULL AND (
+      b.phone IN (SELECT phone FROM taken) OR (f.first IS NOT NULL AND (b.received_at, b.intake_id) > f.first))
+      THEN ['duplicate_phone'] ELSE [] END)) AS reasons
+  FROM batch b LEFT JOIN firsts f ON b.phone = f.phone)
+SELECT intake_id, len(reasons) = 0 AS accepted, reasons,
+  CASE WHEN len(reasons) = 0 THEN (SELECT coalesce(max(id), 0) FROM mothers)
+    + row_number() OVER (PARTITION BY len(reasons) = 0 ORDER BY received_at, intake_id) END AS mother_id
+FROM decided
+"""
+
+
+REGISTER_MOTHERS_SQL = _register_sql()

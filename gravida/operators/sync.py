@@ -94,3 +94,28 @@ def merge_pulled(local: DataFrame, remote: DataFrame, now: dt.datetime,
                                            ntz_literal(now).alias("created_at"),
                                            F.lit("remote").alias("source"))))
     return merged, kept_local, refused
+
+
+APPEND_SYNC_LOG_SQL = f"""
+SELECT 'mothers' AS table_name, id AS record_id, TIMESTAMP '2025-01-01 00:00:00' AS sync_time,
+  'success' AS status
+FROM ({INCREMENTAL_EXTRACT_SQL})
+"""
+
+PULL_FROM_CLOUD_SQL = """
+WITH accepted AS (SELECT * FROM remote_mothers WHERE name IS NOT NULL),
+survivors AS (
+  SELECT * FROM accepted r
+  WHERE (r.id IS NULL OR r.change_seq = (SELECT max(change_seq) FROM accepted x WHERE x.id = r.id))
+    AND (r.phone IS NULL OR r.change_seq = (SELECT max(change_seq) FROM accepted x WHERE x.phone = r.phone))),
+kept AS (
+  SELECT * FROM mothers m
+  WHERE m.id NOT IN (SELECT id FROM accepted WHERE id IS NOT NULL)
+    AND (m.phone IS NULL OR m.phone NOT IN (SELECT phone FROM accepted WHERE phone IS NOT NULL))),
+top AS (SELECT max(id) AS top FROM (SELECT id FROM mothers UNION ALL SELECT id FROM accepted))
+SELECT id, name, age, phone, village, lmp, edd, risk_score, created_at, 'local' AS source FROM kept
+UNION ALL
+SELECT coalesce(id, (SELECT top FROM top) + row_number() OVER (PARTITION BY id IS NULL ORDER BY change_seq)),
+  name, age, phone, village, lmp, edd, risk_score, TIMESTAMP '2025-01-01 00:00:00', 'remote'
+FROM survivors
+"""

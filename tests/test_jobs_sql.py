@@ -4,7 +4,9 @@ import os
 
 import pytest
 
-from gravida.operators import messaging, reports, sync, worklists
+from gravida.operators import cleaning, messaging, registry, reports, sync, worklists
+from gravida.plans import cohort as cohort_jobs
+from gravida.plans import registry as registry_jobs
 from gravida.plans import reports as jobs
 from gravida.plans import sync as sync_jobs
 
@@ -32,6 +34,30 @@ CASES = [
     (jobs.registry_orphans, reports.REGISTRY_ORPHANS_SQL, False),
     (jobs.appointment_reminders, messaging.APPOINTMENT_REMINDERS_SQL, False),
     (sync_jobs.incremental_extract, sync.INCREMENTAL_EXTRACT_SQL, False),
+    (sync_jobs.append_sync_log, sync.APPEND_SYNC_LOG_SQL, False),
+    (jobs.risk_alerts, messaging.RISK_ALERTS_SQL, False),
+    (jobs.probability_breakdown, messaging.PROBABILITY_BREAKDOWN_SQL, False),
+    (cohort_jobs.parse_systolic, cleaning.PARSE_SYSTOLIC_SQL, False),
+    (cohort_jobs.clean_cohort, cleaning.CLEAN_COHORT_SQL, False),
+    (cohort_jobs.coerce_vitals, cleaning.COERCE_VITALS_SQL, False),
+    (cohort_jobs.impute_median, cleaning.IMPUTE_MEDIAN_SQL, False),
+    (cohort_jobs.standardize, cleaning.STANDARDIZE_SQL, False),
+    (cohort_jobs.label_cohort, cleaning.LABEL_COHORT_SQL, False),
+    (cohort_jobs.label_distribution, cleaning.LABEL_DISTRIBUTION_SQL, False),
+    (cohort_jobs.encode_labels, cleaning.ENCODE_LABELS_SQL, False),
+    (cohort_jobs.first_rows, cleaning.FIRST_ROWS_SQL, True),
+    (cohort_jobs.placeholder_identity, cleaning.PLACEHOLDER_IDENTITY_SQL, False),
+    (cohort_jobs.top_up_classes, cleaning.TOP_UP_CLASSES_SQL, False),
+    (cohort_jobs.align_features, cleaning.ALIGN_FEATURES_SQL, False),
+    (cohort_jobs.validate_intake, cleaning.VALIDATE_INTAKE_SQL, False),
+    (registry_jobs.apply_defaults, registry.APPLY_DEFAULTS_SQL, False),
+    (registry_jobs.check_constraints, registry.CHECK_CONSTRAINTS_SQL, False),
+    (registry_jobs.schedule_appointments, registry.SCHEDULE_APPOINTMENTS_SQL, False),
+    (registry_jobs.assign_ids, registry.ASSIGN_IDS_SQL, False),
+    (registry_jobs.create_follow_ups, registry.CREATE_FOLLOW_UPS_SQL, False),
+    (registry_jobs.complete_follow_ups, registry.COMPLETE_FOLLOW_UPS_SQL, False),
+    (registry_jobs.insert_or_ignore, registry.INSERT_OR_IGNORE_SQL, False),
+    (registry_jobs.pull_from_cloud, sync.PULL_FROM_CLOUD_SQL, False),
 ]
 
 
