@@ -10,6 +10,7 @@ from ..operators import cleaning
 from ..operators.split import fit_scaler, standardize as scale
 from ..operators.split import stratified_split as split_rows
 from ..sources.csv import export_csv
+from ..sources.tables import write_table
 from .common import load
 
 
@@ -60,7 +61,9 @@ def label_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_labels(spark: SparkSession, root: str) -> DataFrame:
-    encoded, _rejected = cleaning.encode_labels(_cohort(spark, root).select("row_id", "risk_level"))
+    """Class indices of labelled rows; the unlabelled rows are written as a rejection report."""
+    encoded, rejected = cleaning.encode_labels(_cohort(spark, root).select("row_id", "risk_level"))
+    write_table(rejected, run_dir(spark, "encode-labels"), "rejected_unlabelled")
     return encoded
 
 

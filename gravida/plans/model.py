@@ -13,7 +13,7 @@ from ..config import FEATURES, materialize, run_dir
 from ..operators import cleaning, metrics, worklists
 from ..operators.model import RiskModel, prepare_training_rows, split_accuracy
 from ..operators.split import stratified_split
-from ..sources.tables import write_table
+from ..sources.tables import publish_snapshot
 from .common import load, model_dir, risk_model, training_split
 
 
@@ -88,8 +88,8 @@ def _scored_mothers(spark: SparkSession, root: str) -> tuple[RiskModel, DataFram
 def rescore_mothers(spark: SparkSession, root: str) -> DataFrame:
     """Score every mother and write a new mothers snapshot with the new score and breakdown.
 
-    The snapshot is written to a folder of its own; Spark's committer marks it complete
-    (``_SUCCESS``) only after every part is written, so readers never see a partial one.
+    The snapshot is written as a new version and published only after the write succeeded
+    (see :func:`gravida.sources.tables.publish_snapshot`).
     """
     model, mothers, scored = _scored_mothers(spark, root)
     scored = model.with_breakdown(scored).select("id", "risk_level", "risk_score", "severity",
@@ -97,7 +97,7 @@ def rescore_mothers(spark: SparkSession, root: str) -> DataFrame:
     updated = (mothers.drop("risk_score", "risk_breakdown")
                .join(scored.select("id", "risk_score", "risk_breakdown"), "id", "left")
                .select(*mothers.columns))
-    write_table(updated, run_dir(spark, "rescore-mothers"), "mothers")
+    publish_snapshot(updated, run_dir(spark, "rescore-mothers"), "mothers")
     return scored
 
 

@@ -14,7 +14,7 @@ from ..config import materialize, run_dir
 from ..operators import cleaning, registry, sync
 from ..operators.ordering import new_keys
 from ..sources.registry import init_registry as create_registry
-from ..sources.tables import read_table, table_path, write_table
+from ..sources.tables import publish_snapshot, read_published, table_path, write_table
 from .common import AS_OF, NOW, load, risk_model
 
 INTAKE_ORDER = ["received_at", "intake_id"]
@@ -48,9 +48,11 @@ def assign_ids(spark: SparkSession, root: str) -> DataFrame:
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Check visit requests; accepted and refused requests are also written apart."""
     requests, mothers = load(spark, root, "appointment_requests", "mothers")
-    checked = registry.check_visit_constraints(requests, mothers).select(
-        "request_id", "accepted", "reasons", "orphan")
-    return checked
+    checked = materialize(registry.check_visit_constraints(requests, mothers))
+    out = run_dir(spark, "check-constraints")
+    write_table(checked.where("accepted"), out, "requests_accepted")
+    write_table(checked.where(~F.col("accepted")), out, "requests_rejected")
+    return checked.select("request_id", "accepted", "reasons", "orphan")
 
 
 def insert_or_ignore(spark: SparkSession, root: str) -> DataFrame:
@@ -107,8 +109,8 @@ def complete_follow_ups(spark: SparkSession, root: str) -> DataFrame:
     follow_ups, mothers, actions = load(spark, root, "follow_ups", "mothers", "follow_up_actions")
     updated = registry.complete_follow_ups(follow_ups, mothers, actions, AS_OF)
     out = run_dir(spark, "complete-follow-ups")
-    write_table(updated, out, "follow_ups")
-    return read_table(spark, out, "follow_ups")
+    publish_snapshot(updated, out, "follow_ups")
+    return read_published(spark, out, "follow_ups")
 
 
 def bulk_load_cohort(spark: SparkSession, root: str) -> DataFrame:
@@ -128,11 +130,11 @@ def bulk_load_cohort(spark: SparkSession, root: str) -> DataFrame:
                                                              "all_probabilities")
     new_rows = registry.mothers_rows(scored, NOW)
     out = run_dir(spark, "bulk-load")
-    write_table(mothers.unionByName(new_rows), out, "mothers")
+    publish_snapshot(mothers.unionByName(new_rows), out, "mothers")
     write_table(decided.groupBy().agg(
         F.count(F.when(F.col("inserted"), 1)).alias("inserted"),
         F.count(F.when(~F.col("inserted"), 1)).alias("ignored")), out, "summary")
-    snapshot = read_table(spark, out, "mothers")
+    snapshot = read_published(spark, out, "mothers")
     return (snapshot.join(mothers.select("id"), "id", "left_anti")
             .join(keyed.select("id", "row_id"), "id")
             .select("id", "row_id", "name", "phone", "village", "risk_score"))
@@ -146,7 +148,7 @@ def pull_from_cloud(spark: SparkSession, root: str) -> DataFrame:
     incoming = merged.where(F.col("source") == "remote").drop("source")
     snapshot = kept_local.unionByName(registry.mothers_rows(incoming, NOW))
     out = run_dir(spark, "pull-from-cloud")
-    write_table(snapshot, out, "mothers")
+    publish_snapshot(snapshot, out, "mothers")
     summary = merged.where(F.col("source") == "remote").groupBy().count() \
         .withColumnRenamed("count", "pulled") \
         .crossJoin(refused.groupBy().count().withColumnRenamed("count", "refused"))

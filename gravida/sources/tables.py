@@ -39,7 +39,43 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists"
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     """True when ``root`` holds a readable table ``name``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, path = _fs_and_path(spark, table_path(root, name))
     return bool(fs.exists(path))
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def publish_snapshot(df: DataFrame, root: str, name: str) -> str:
+    """Write a complete new version of table ``name`` under ``root`` and publish it.
+
+    The rows go to a version folder of their own; only after that write has succeeded is a
+    ``_PUBLISHED`` marker written next to it.  Readers of :func:`read_published` take the
+    newest version that carries the marker, so a failed or half-written version is never
+    read, and no version is ever overwritten.
+    """
+    import time
+    import uuid
+
+    version = f"{root}/{name}.versions/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{version}/data")
+    df.sparkSession.createDataFrame([(version,)], "version string").write.mode("errorifexists") \
+        .json(f"{version}/_PUBLISHED")
+    return f"{version}/data"
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The newest published version of table ``name`` under ``root``."""
+    fs, base = _fs_and_path(spark, f"{root}/{name}.versions")
+    versions = sorted(str(s.getPath().getName()) for s in fs.listStatus(base) if s.isDirectory())
+    for version in reversed(versions):
+        marker_fs, marker = _fs_and_path(spark, f"{root}/{name}.versions/{version}/_PUBLISHED/_SUCCESS")
+        if marker_fs.exists(marker):
+            path = f"{root}/{name}.versions/{version}/data"
+            if name in TABLES:
+                return spark.read.schema(TABLES[name]).parquet(path)
+            return spark.read.parquet(path)
+    raise FileNotFoundError(f"no published version of {name} under {root}")
