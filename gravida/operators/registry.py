@@ -127,20 +127,32 @@ def first_per_phone(df: DataFrame, order: Sequence[str], key: str, out: str = "_
             .groupBy("phone").agg(F.min(F.struct(*fields)).alias(out)))
 
 
+def _order_struct(order: Sequence[str], key: str) -> F.Column:
+    return F.struct(*[F.col(c) for c in list(order) + ([key] if key not in order else [])])
+
+
+def _taken_phones(mothers: DataFrame) -> DataFrame:
+    return (mothers.where(F.col("phone").isNotNull()).select("phone").distinct()
+            .withColumn("_taken", F.lit(True)))
+
+
 def insert_or_ignore(batch: DataFrame, mothers: DataFrame,
                      order: Sequence[str] = ("received_at", "intake_id"),
                      key: str = "intake_id") -> DataFrame:
     """Add ``inserted``: false for records with a NULL name, or whose phone is already in
-    ``mothers`` or taken by an earlier inserted record.  NULL phones never conflict."""
-    taken = mothers.where(F.col("phone").isNotNull()).select("phone").distinct() \
-        .withColumn("_taken", F.lit(True))
-    flagged = batch.join(taken, "phone", "left")
-    eligible = flagged.where(F.col("name").isNotNull() & F.col("_taken").isNull())
-    winners = first_per_phone(eligible, order, key).select(F.col(f"_first.{key}").alias(key))
-    chosen = (winners.unionByName(eligible.where(F.col("phone").isNull()).select(key))
-              .withColumn("inserted", F.lit(True)))
-    return (flagged.drop("_taken").join(chosen, key, "left")
-            .withColumn("inserted", F.coalesce("inserted", F.lit(False))))
+    ``mothers`` or taken by an earlier inserted record.  NULL phones never conflict.
+
+    The earliest named record per phone is found by a map-side ``min`` over the batch; a
+    record whose phone is already registered is skipped whatever its place, so that ``min``
+    need not look at the registry.  Both per-phone tables join the batch on the phone, so
+    the batch is shuffled once.
+    """
+    named = batch.where(F.col("name").isNotNull())
+    first = first_per_phone(named, order, key)
+    decided = batch.join(_taken_phones(mothers), "phone", "left").join(first, "phone", "left")
+    inserted = (F.col("name").isNotNull() & F.col("_taken").isNull()
+                & (F.col("phone").isNull() | (_order_struct(order, key) == F.col("_first"))))
+    return decided.withColumn("inserted", F.coalesce(inserted, F.lit(False))).drop("_taken", "_first")
 
 
 def register_decisions(batch: DataFrame, mothers: DataFrame,
@@ -150,17 +162,14 @@ def register_decisions(batch: DataFrame, mothers: DataFrame,
 
     Adds ``reasons`` (sorted): the form rules broken, plus ``duplicate_phone`` when the phone
     equals a registered mother's or that of an earlier accepted record, and ``accepted``.
+    The earliest valid record per phone is the only one that can be accepted for it; when
+    the phone is already registered none is, so the per-phone ``min`` ignores the registry.
     """
     checked = batch.withColumn("_form", intake_reasons(batch))
-    taken = mothers.where(F.col("phone").isNotNull()).select("phone").distinct() \
-        .withColumn("_taken", F.lit(True))
-    checked = checked.join(taken, "phone", "left")
-    clean = checked.where((F.size("_form") == 0) & F.col("_taken").isNull())
-    first = first_per_phone(clean, order, key)
-    checked = checked.join(first, "phone", "left")
-    me = F.struct(*[F.col(c) for c in list(order) + ([key] if key not in order else [])])
+    first = first_per_phone(checked.where(F.size("_form") == 0), order, key)
+    checked = checked.join(_taken_phones(mothers), "phone", "left").join(first, "phone", "left")
     duplicate = F.col("phone").isNotNull() & (
-        F.col("_taken").isNotNull() | (F.col("_first").isNotNull() & (me > F.col("_first"))))
+        F.col("_taken").isNotNull() | (F.col("_first").isNotNull() & (_order_struct(order, key) > F.col("_first"))))
     reasons = F.array_sort(F.concat("_form", F.when(duplicate, F.array(F.lit("duplicate_phone")))
                                     .otherwise(F.array().cast("array<string>"))))
     return (checked.withColumn("reasons", reasons)

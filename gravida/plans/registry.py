@@ -21,8 +21,9 @@ INTAKE_ORDER = ["received_at", "intake_id"]
 
 
 def _intake_once(spark: SparkSession, root: str) -> DataFrame:
+    """The intake batch with redelivered copies counted once, computed once for the job."""
     (intake,) = load(spark, root, "intake_forms")
-    return intake.dropDuplicates(["intake_id"])
+    return materialize(intake.dropDuplicates(["intake_id"]))
 
 
 def init_registry(spark: SparkSession, root: str) -> DataFrame:
