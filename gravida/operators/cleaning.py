@@ -59,9 +59,10 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                .select("kv.k", "kv.v")
                .where(F.col("v").isNotNull())
                .groupBy("k", "v").count())
-    per_column = counted.groupBy("k").agg(
-        F.percentile(F.col("v"), F.lit(0.5), F.col("count")).alias("m"))
-    return per_column.groupBy().pivot("k", list(columns)).agg(F.first("m"))
+    return counted.agg(*[
+        F.percentile(F.when(F.col("k") == c, F.col("v")), F.lit(0.5), F.col("count")).alias(c)
+        for c in columns
+    ])
 
 
 def approx_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
@@ -76,12 +77,15 @@ def approx_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000
 
 
 def fill_with(df: DataFrame, values: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill NULLs of ``columns`` from the one-row frame ``values`` (broadcast: one row)."""
-    renamed = values.select(*[F.col(c).alias(f"_fill_{c}") for c in columns])
-    joined = df.crossJoin(F.broadcast(renamed))
-    return joined.withColumns({
-        c: F.coalesce(F.col(c).cast("double"), F.col(f"_fill_{c}")) for c in columns
-    }).drop(*[f"_fill_{c}" for c in columns])
+    """Fill NULLs of ``columns`` from the one-row frame ``values``.
+
+    The row is read as one scalar subquery, run once and inlined into the projection, so
+    filling costs no join.
+    """
+    row = values.select(F.struct(*[F.col(c).cast("double").alias(c) for c in columns])).scalar()
+    return (df.withColumn("_fill", row)
+            .withColumns({c: F.coalesce(F.col(c).cast("double"), F.col("_fill")[c]) for c in columns})
+            .drop("_fill"))
 
 
 def coerce_vitals(df: DataFrame) -> DataFrame:

@@ -40,12 +40,18 @@ def classification_report(predictions: DataFrame, truth: str = "truth",
         F.count(F.lit(1)).alias("n"))
     names = spark.createDataFrame([(c, i) for i, c in enumerate(classes)], "class string, _i int")
     n = F.col("n")
-    per_class = (F.broadcast(names).crossJoin(F.broadcast(pairs))
-                 .groupBy("class", "_i").agg(
-                     F.sum(F.when((F.col("t") == F.col("class")) & (F.col("p") == F.col("class")), n)
-                           .otherwise(0)).alias("tp"),
-                     F.sum(F.when((F.col("p") == F.col("class")), n).otherwise(0)).alias("pred"),
-                     F.sum(F.when((F.col("t") == F.col("class")), n).otherwise(0)).alias("support")))
+    # each (truth, prediction) count adds to the truth's support and to the prediction's
+    # predicted count, and to both hits when they agree
+    credits = pairs.select(F.explode(F.array(
+        F.struct(F.col("t").alias("class"), F.when(F.col("t") == F.col("p"), n).otherwise(0).alias("tp"),
+                 F.lit(0).cast("long").alias("pred"), n.alias("support")),
+        F.struct(F.col("p").alias("class"), F.lit(0).cast("long").alias("tp"), n.alias("pred"),
+                 F.lit(0).cast("long").alias("support")))).alias("c")).select("c.*")
+    sums = credits.groupBy("class").agg(F.sum("tp").alias("tp"), F.sum("pred").alias("pred"),
+                                        F.sum("support").alias("support"))
+    per_class = (names.join(sums, "class", "left")
+                 .select("class", "_i", *[F.coalesce(c, F.lit(0)).alias(c)
+                                          for c in ("tp", "pred", "support")]))
 
     def ratio(a, b):
         return F.when(b > 0, a / b.cast("double")).otherwise(F.lit(0.0))

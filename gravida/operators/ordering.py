@@ -67,12 +67,10 @@ def new_keys(batch: DataFrame, existing: DataFrame | None, key: str, order: Sequ
     out = out or key
     ranked = positions(batch, order, out="_k")
     if existing is None:
-        base = batch.sparkSession.range(1).select(F.lit(0).cast("long").alias("_base"))
+        base = F.lit(0).cast("long")
     else:
-        base = existing.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("_base"))
-    return (ranked.crossJoin(F.broadcast(base))
-            .withColumn(out, F.col("_base") + F.col("_k"))
-            .drop("_base", "_k"))
+        base = existing.agg(F.coalesce(F.max(key), F.lit(0)).cast("long")).scalar()
+    return ranked.withColumn(out, base + F.col("_k")).drop("_k")
 
 
 def running_totals(df: DataFrame, order: Sequence, weights: Sequence[str],

@@ -39,13 +39,15 @@ SELECT (SELECT count(*) FROM mothers) AS total_mothers,
 def dashboard_kpis(mothers: DataFrame, appointments: DataFrame,
                    high_risk_above: float = 0.5) -> DataFrame:
     """One row: mothers, appointments, appointments with status ``Missed``, and mothers
-    scored above ``high_risk_above``.  One aggregate per table, then a 1x1 join."""
-    m = mothers.agg(F.count(F.lit(1)).alias("total_mothers"),
-                    _count_if(F.col("risk_score") > high_risk_above).alias("high_risk_mothers"))
-    a = appointments.agg(F.count(F.lit(1)).alias("total_appointments"),
-                         _count_if(F.col("status") == "Missed").alias("missed_appointments"))
-    return m.crossJoin(a).select("total_mothers", "total_appointments", "missed_appointments",
-                                 "high_risk_mothers")
+    scored above ``high_risk_above``.  One aggregate per table; the appointments figures
+    enter as one scalar subquery."""
+    a = appointments.agg(F.struct(
+        F.count(F.lit(1)).alias("total"),
+        _count_if(F.col("status") == "Missed").alias("missed"))).scalar()
+    return mothers.agg(F.count(F.lit(1)).alias("total_mothers"),
+                       _count_if(F.col("risk_score") > high_risk_above).alias("high_risk_mothers")) \
+        .select("total_mothers", a["total"].alias("total_appointments"),
+                a["missed"].alias("missed_appointments"), "high_risk_mothers")
 
 
 TABLE_COUNTS_SQL = """

@@ -75,8 +75,10 @@ def fit_scaler(df: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
 
 
 def standardize(df: DataFrame, scaler: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
-    """Replace each column by (x - mean) / scale, using the one-row ``scaler``."""
-    joined = df.crossJoin(F.broadcast(scaler))
-    return joined.withColumns({
-        c: (F.col(c).cast("double") - F.col(f"mean_{c}")) / F.col(f"scale_{c}") for c in columns
-    }).drop(*scaler.columns)
+    """Replace each column by (x - mean) / scale, using the one-row ``scaler`` (read as one
+    scalar subquery, so no join)."""
+    stats = scaler.select(F.struct(*scaler.columns)).scalar()
+    return (df.withColumn("_stats", stats)
+            .withColumns({c: (F.col(c).cast("double") - F.col("_stats")[f"mean_{c}"])
+                          / F.col("_stats")[f"scale_{c}"] for c in columns})
+            .drop("_stats"))

@@ -34,8 +34,7 @@ def sync_cutoff(sync_log: DataFrame, table: str = "mothers") -> DataFrame:
 def incremental_extract(rows: DataFrame, sync_log: DataFrame, table: str = "mothers",
                         time_col: str = "created_at") -> DataFrame:
     """Rows created strictly after the cut-off; NULL creation times never qualify."""
-    return (rows.crossJoin(F.broadcast(sync_cutoff(sync_log, table)))
-            .where(F.col(time_col) > F.col("_cutoff")).drop("_cutoff"))
+    return rows.where(F.col(time_col) > sync_cutoff(sync_log, table).scalar())
 
 
 def sync_payloads(rows: DataFrame, key: str = "id") -> DataFrame:

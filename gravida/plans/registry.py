@@ -150,8 +150,7 @@ def pull_from_cloud(spark: SparkSession, root: str) -> DataFrame:
     snapshot = kept_local.unionByName(registry.mothers_rows(incoming, NOW))
     out = run_dir(spark, "pull-from-cloud")
     publish_snapshot(snapshot, out, "mothers")
-    summary = merged.where(F.col("source") == "remote").groupBy().count() \
-        .withColumnRenamed("count", "pulled") \
-        .crossJoin(refused.groupBy().count().withColumnRenamed("count", "refused"))
+    summary = merged.where(F.col("source") == "remote").agg(F.count(F.lit(1)).alias("pulled")) \
+        .withColumn("refused", refused.agg(F.count(F.lit(1))).scalar())
     write_table(summary, out, "summary")
     return merged
