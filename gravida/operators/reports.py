@@ -391,3 +391,71 @@ def registry_orphans(mothers: DataFrame, vhws: DataFrame, appointments: DataFram
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# --- coverage and delivery planning ----------------------------------------------------------
+
+def village_key(c) -> F.Column:
+    """A village name compared loosely: spaces collapsed and trimmed, lower case."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.lower(F.trim(F.regexp_replace(col, r"\s+", " ")))
+
+
+VILLAGE_COVERAGE_SQL = r"""
+WITH m AS (SELECT lower(trim(regexp_replace(village, '\s+', ' ', 'g'))) AS v, risk_score FROM mothers),
+mv AS (SELECT v, count(*) AS mothers, count(*) FILTER (WHERE risk_score > 0.5) AS high_risk_mothers
+       FROM m WHERE v IS NOT NULL AND v <> '' GROUP BY v),
+w AS (SELECT DISTINCT id, lower(trim(regexp_replace(x, '\s+', ' ', 'g'))) AS v
+      FROM (SELECT id, unnest(string_split(assigned_villages, ',')) AS x FROM vhws)),
+wv AS (SELECT v, count(*) AS workers FROM w WHERE v <> '' GROUP BY v)
+SELECT mv.v AS village, mothers, high_risk_mothers, coalesce(workers, 0) AS workers,
+       coalesce(workers, 0) > 0 AS covered
+FROM mv LEFT JOIN wv ON mv.v = wv.v
+"""
+
+
+def village_coverage(mothers: DataFrame, vhws: DataFrame, high_risk_above: float = 0.5) -> DataFrame:
+    """Per village where mothers live: mothers, high-risk mothers, and the health workers
+    whose assigned-village list names it; ``covered`` is false where no worker is assigned.
+
+    Village names are compared loosely (case and spacing), since registrations and worker
+    lists spell them differently.  Mothers are counted per village map-side before the join,
+    so the join has one row per village on each side.
+    """
+    per_village = (mothers.select(village_key("village").alias("village"), "risk_score")
+                   .where(F.col("village").isNotNull() & (F.col("village") != ""))
+                   .groupBy("village").agg(
+                       F.count(F.lit(1)).alias("mothers"),
+                       _count_if(F.col("risk_score") > high_risk_above).alias("high_risk_mothers")))
+    assigned = (vhws.select("id", F.explode(F.split("assigned_villages", ",")).alias("v"))
+                .select("id", village_key("v").alias("village"))
+                .where(F.col("village") != "").distinct()
+                .groupBy("village").agg(F.count(F.lit(1)).alias("workers")))
+    return (per_village.join(assigned, "village", "left")
+            .select("village", "mothers", "high_risk_mothers",
+                    F.coalesce("workers", F.lit(0)).cast("long").alias("workers"))
+            .withColumn("covered", F.col("workers") > 0))
+
+
+# Days from the last menstrual period to the expected delivery date (Naegele's rule).
+GESTATION_DAYS = 280
+
+EXPECTED_DELIVERIES_SQL = """
+SELECT strftime(due, '%Y-%m') AS month, count(*) AS mothers,
+       count(*) FILTER (WHERE risk_score > 0.5) AS high_risk_mothers
+FROM (SELECT coalesce(edd, CAST(lmp + INTERVAL 280 DAY AS DATE)) AS due, risk_score FROM mothers)
+WHERE due IS NOT NULL GROUP BY 1
+"""
+
+
+def expected_deliveries(mothers: DataFrame, high_risk_above: float = 0.5) -> DataFrame:
+    """Expected deliveries per calendar month, and how many are high-risk.
+
+    The due date is the recorded ``edd``, or ``lmp`` plus 280 days when only the last
+    period is known; mothers with neither are not counted.
+    """
+    due = F.coalesce(F.col("edd"), F.date_add(F.col("lmp"), GESTATION_DAYS))
+    return (mothers.select(due.alias("due"), "risk_score").where(F.col("due").isNotNull())
+            .groupBy(F.date_format("due", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("mothers"),
+                 _count_if(F.col("risk_score") > high_risk_above).alias("high_risk_mothers")))

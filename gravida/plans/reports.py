@@ -154,3 +154,13 @@ def risk_alerts(spark: SparkSession, root: str) -> DataFrame:
 def probability_breakdown(spark: SparkSession, root: str) -> DataFrame:
     (mothers,) = load(spark, root, "mothers")
     return messaging.probability_breakdown(mothers)
+
+
+def village_coverage(spark: SparkSession, root: str) -> DataFrame:
+    mothers, vhws = load(spark, root, "mothers", "vhws")
+    return reports.village_coverage(mothers, vhws)
+
+
+def expected_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    (mothers,) = load(spark, root, "mothers")
+    return reports.expected_deliveries(mothers)

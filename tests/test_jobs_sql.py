@@ -58,6 +58,8 @@ CASES = [
     (registry_jobs.complete_follow_ups, registry.COMPLETE_FOLLOW_UPS_SQL, False),
     (registry_jobs.insert_or_ignore, registry.INSERT_OR_IGNORE_SQL, False),
     (registry_jobs.pull_from_cloud, sync.PULL_FROM_CLOUD_SQL, False),
+    (jobs.village_coverage, reports.VILLAGE_COVERAGE_SQL, False),
+    (jobs.expected_deliveries, reports.EXPECTED_DELIVERIES_SQL, False),
 ]
 
 
