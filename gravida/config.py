@@ -12,7 +12,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # The 18 model features, in the order the risk model consumes them.
@@ -129,15 +128,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
-    The rows are persisted while the checkpoint is written, so the plan runs once rather
-    than once for the count and again for the checkpoint files.  Later reads come from the
-    checkpoint, which survives the loss of any executor.
+    This cuts the lineage: later actions read the written rows instead of recomputing the
+    plan, every action sees the same rows (a plan that samples or numbers rows would
+    otherwise be re-evaluated differently), and the table survives the loss of any executor.
+    One write job, no second pass as a checkpoint of an unpersisted plan would need.
     """
-    shared_dir(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    path = run_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -110,8 +110,8 @@ def schedule_appointments(requests: DataFrame, mothers: DataFrame, appointments:
                F.lit("type_invalid")),
     )))
     decided = checked.withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0)
-    accepted = decided.where("accepted").select("request_id", "mother_id", "appointment_date",
-                                                "appointment_type", *order)
+    wanted = ["request_id", "mother_id", "appointment_date", "appointment_type"]
+    accepted = decided.where("accepted").select(*wanted, *[c for c in order if c not in wanted])
     keyed = new_keys(accepted.dropDuplicates(["request_id"]), appointments, "id", list(order))
     new_rows = apply_defaults(keyed, "appointments", now, keep=["request_id"])
     ids = new_rows.select("request_id", F.col("id").alias("appointment_id"))
@@ -177,15 +177,16 @@ def register_decisions(batch: DataFrame, mothers: DataFrame,
             .drop("_form", "_taken", "_first"))
 
 
-def mothers_rows(records: DataFrame, now: dt.datetime) -> DataFrame:
+def mothers_rows(records: DataFrame, now: dt.datetime, keep: Sequence[str] = ()) -> DataFrame:
     """Shape accepted records (an ``id``, identity, features, optional score and breakdown)
-    as mothers rows; integer features are rounded to whole numbers."""
+    as mothers rows; integer features are rounded to whole numbers.  ``keep`` lists extra
+    columns to carry along in front."""
     schema = TABLES["mothers"]
     shaped = records
     for f in schema.fields:
         if f.name in records.columns and f.dataType.typeName() in ("integer", "long") and f.name != "id":
             shaped = shaped.withColumn(f.name, F.round(F.col(f.name).cast("double")).cast(f.dataType))
-    return apply_defaults(shaped, "mothers", now)
+    return apply_defaults(shaped, "mothers", now, keep=keep)
 
 
 def create_follow_ups(mothers: DataFrame, follow_ups: DataFrame, now: dt.datetime,

@@ -92,8 +92,8 @@ def rescore_mothers(spark: SparkSession, root: str) -> DataFrame:
     (see :func:`gravida.sources.tables.publish_snapshot`).
     """
     model, mothers, scored = _scored_mothers(spark, root)
-    scored = model.with_breakdown(scored).select("id", "risk_level", "risk_score", "severity",
-                                                 "risk_breakdown")
+    scored = materialize(model.with_breakdown(scored).select(
+        "id", "risk_level", "risk_score", "severity", "risk_breakdown"))
     updated = (mothers.drop("risk_score", "risk_breakdown")
                .join(scored.select("id", "risk_score", "risk_breakdown"), "id", "left")
                .select(*mothers.columns))

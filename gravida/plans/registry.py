@@ -21,9 +21,9 @@ INTAKE_ORDER = ["received_at", "intake_id"]
 
 
 def _intake_once(spark: SparkSession, root: str) -> DataFrame:
-    """The intake batch with redelivered copies counted once, computed once for the job."""
+    """The intake batch with redelivered copies counted once."""
     (intake,) = load(spark, root, "intake_forms")
-    return materialize(intake.dropDuplicates(["intake_id"]))
+    return intake.dropDuplicates(["intake_id"])
 
 
 def init_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -129,16 +129,13 @@ def bulk_load_cohort(spark: SparkSession, root: str) -> DataFrame:
     keyed = new_keys(chosen, mothers, "id", ["row_id"])
     scored = model.with_breakdown(model.predict(keyed)).drop("risk_level", "severity",
                                                              "all_probabilities")
-    new_rows = registry.mothers_rows(scored, NOW)
+    new_rows = materialize(registry.mothers_rows(scored, NOW, keep=["row_id"]))
     out = run_dir(spark, "bulk-load")
-    publish_snapshot(mothers.unionByName(new_rows), out, "mothers")
+    publish_snapshot(mothers.unionByName(new_rows.drop("row_id")), out, "mothers")
     write_table(decided.groupBy().agg(
         F.count(F.when(F.col("inserted"), 1)).alias("inserted"),
         F.count(F.when(~F.col("inserted"), 1)).alias("ignored")), out, "summary")
-    snapshot = read_published(spark, out, "mothers")
-    return (snapshot.join(mothers.select("id"), "id", "left_anti")
-            .join(keyed.select("id", "row_id"), "id")
-            .select("id", "row_id", "name", "phone", "village", "risk_score"))
+    return new_rows.select("id", "row_id", "name", "phone", "village", "risk_score")
 
 
 def pull_from_cloud(spark: SparkSession, root: str) -> DataFrame:
