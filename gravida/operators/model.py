@@ -22,7 +22,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import materialize
@@ -99,7 +99,7 @@ class RiskModel:
                   or c in ("_features", "_probs")]
         return out.drop(*helper)
 
-    def importance_map(self) -> F.Column:
+    def importance_map(self) -> Column:
         """The 18 importances as a literal map, in model feature order."""
         return F.map_from_arrays(F.array(*[F.lit(f) for f in self.features]),
                                  F.array(*[F.lit(float(self.importances[f])) for f in self.features]))

@@ -21,11 +21,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..config import materialize, shared_dir
+from ..config import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
+def _range_partitions(df: DataFrame) -> int:
+    """Range partitions for ordering ``df``: at least the shuffle setting, and at least as
+    many as the input has, so partition size follows the data (the file scan splits input
+    by ``spark.sql.files.maxPartitionBytes``)."""
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, df.rdd.getNumPartitions())
+
+
 def positions(df: DataFrame, order: Sequence, group: Sequence[str] = (), out: str = "position",
               num_partitions: int | None = None) -> DataFrame:
     """Add ``out``, the 1-based position of each row within its group in ``order``.
@@ -34,9 +42,7 @@ def positions(df: DataFrame, order: Sequence, group: Sequence[str] = (), out: st
     distinct values (a handful of classes, or none for one global order): the offsets table
     has one row per (partition, group).
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or _range_partitions(df)
     keys = [F.col(g) for g in group] + [F.col(o) if isinstance(o, str) else o for o in order]
     ranged = materialize(df.repartitionByRange(n, *keys)
                          .sortWithinPartitions(*keys)
@@ -86,9 +92,7 @@ def running_totals(df: DataFrame, order: Sequence, weights: Sequence[str],
     import numpy as np
     import pandas as pd
 
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or _range_partitions(df)
     keys = [F.col(g) for g in group] + [F.col(o) if isinstance(o, str) else o for o in order]
     ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id()))

@@ -16,14 +16,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import COMPLETION_STAMP, FEATURES, FOLLOW_UP_NOTE
+from ..functions.parsing import ntz_literal
 from ..schemas import TABLES
 from .cleaning import intake_reasons
 from .ordering import new_keys
-from ..functions.parsing import ntz_literal
 
 # Column defaults the registry declares, applied to columns an insert omits.
 TABLE_DEFAULTS = {
@@ -71,7 +71,7 @@ def _known(df: DataFrame, key: str, targets: DataFrame, out: str = "_known") ->
             .withColumn(out, F.col("_tid").isNotNull()).drop("_tid"))
 
 
-def visit_reasons(type_col: str = "appointment_type", date_col: str = "appointment_date") -> F.Column:
+def visit_reasons(type_col: str = "appointment_type", date_col: str = "appointment_date") -> Column:
     """The appointments table's checks: a date is required and the type, when given, must be
     exactly one of the listed types."""
     return F.array_compact(F.array(
@@ -127,7 +127,7 @@ def first_per_phone(df: DataFrame, order: Sequence[str], key: str, out: str = "_
             .groupBy("phone").agg(F.min(F.struct(*fields)).alias(out)))
 
 
-def _order_struct(order: Sequence[str], key: str) -> F.Column:
+def _order_struct(order: Sequence[str], key: str) -> Column:
     return F.struct(*[F.col(c) for c in list(order) + ([key] if key not in order else [])])
 
 

@@ -13,16 +13,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..config import VITALS
 from ..functions.risk import risk_band, risk_color, risk_label, rule_points, triage_level
 from .cleaning import numeric_features
 from .ordering import broadcast_if_small
-from ..config import VITALS
 
 
-def _count_if(cond) -> F.Column:
+def _count_if(cond) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
@@ -395,7 +395,7 @@ def registry_orphans(mothers: DataFrame, vhws: DataFrame, appointments: DataFram
 
 # --- coverage and delivery planning ----------------------------------------------------------
 
-def village_key(c) -> F.Column:
+def village_key(c) -> Column:
     """A village name compared loosely: spaces collapsed and trimmed, lower case."""
     col = F.col(c) if isinstance(c, str) else c
     return F.lower(F.trim(F.regexp_replace(col, r"\s+", " ")))
