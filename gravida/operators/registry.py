@@ -185,7 +185,7 @@ def mothers_rows(records: DataFrame, now: dt.datetime, keep: Sequence[str] = ())
     shaped = records
     for f in schema.fields:
         if f.name in records.columns and f.dataType.typeName() in ("integer", "long") and f.name != "id":
-            shaped = shaped.withColumn(f.name, F.round(F.col(f.name).cast("double")).cast(f.dataType))
+            shaped = shaped.withColumn(f.name, F.round(F.col(f.name).cast("double")).try_cast(f.dataType))
     return apply_defaults(shaped, "mothers", now, keep=keep)
 
 
