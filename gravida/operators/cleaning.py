@@ -183,9 +183,14 @@ def validate_intake(df: DataFrame) -> DataFrame:
             .withColumn("valid", F.size("reasons") == 0))
 
 
-def label_cohort(clean: DataFrame) -> DataFrame:
-    """Add the rule-based ``rule_points`` (hundredths), ``rule_score`` and ``rule_level``."""
-    return (clean.withColumn("rule_points", rule_points())
+def label_cohort(clean: DataFrame, noise: str | None = None) -> DataFrame:
+    """Add the rule-based ``rule_points`` (hundredths), ``rule_score`` and ``rule_level``.
+
+    ``noise`` names an optional integer column of hundredths added to the points before
+    banding, to simulate measurement noise when labelling synthetic cohorts.
+    """
+    points = rule_points() if noise is None else (rule_points() + F.col(noise)).cast("int")
+    return (clean.withColumn("rule_points", points)
             .withColumn("rule_score", F.col("rule_points") / F.lit(100.0))
             .withColumn("rule_level", level_from_points("rule_points")))
 

@@ -66,11 +66,15 @@ class RiskModel:
         return cls(pipeline=PipelineModel.load(f"{path}/pipeline"), **meta)
 
     # --- scoring -----------------------------------------------------------------------
-    def predict(self, df: DataFrame) -> DataFrame:
+    def predict(self, df: DataFrame, legacy_labels: bool = False) -> DataFrame:
         """Add ``risk_level``, ``risk_score`` (largest probability), ``severity`` (P(High) +
         P(Critical)) and ``all_probabilities`` (Low, Medium, High, Critical) to ``df``.
 
         Features are read by name in model order; an absent or NULL feature counts as 0.
+        ``legacy_labels`` names the class indices in severity order (index 0 Low, 1 Medium,
+        2 High, 3 Critical) for both the level and the probability keys, as older stored
+        predictions did, although the indices are alphabetical; ``severity`` keeps the
+        fitted meaning.
         """
         inputs = df.withColumns({
             f"_x_{c}": (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) if c in df.columns
@@ -86,12 +90,16 @@ class RiskModel:
         scored = scored.withColumn("_probs", probs)
         top = F.array_max("_probs")
         by_name = {name: F.col("_probs")[i] for i, name in enumerate(self.classes)}
+        severity = by_name.get("High", F.lit(0.0)) + by_name.get("Critical", F.lit(0.0))
+        names = list(RISK_CLASSES) if legacy_labels else list(self.classes)
+        if legacy_labels:
+            by_name = {name: F.col("_probs")[i] for i, name in enumerate(names)}
         ordered = [c for c in RISK_CLASSES if c in by_name]
         out = scored.withColumns({
-            "risk_level": F.element_at(F.array(*[F.lit(c) for c in self.classes]),
+            "risk_level": F.element_at(F.array(*[F.lit(c) for c in names]),
                                        F.array_position("_probs", top).cast("int")),
             "risk_score": top,
-            "severity": by_name.get("High", F.lit(0.0)) + by_name.get("Critical", F.lit(0.0)),
+            "severity": severity,
             "all_probabilities": F.map_from_arrays(F.array(*[F.lit(c) for c in ordered]),
                                                    F.array(*[by_name[c] for c in ordered])),
         })

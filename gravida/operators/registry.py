@@ -64,6 +64,52 @@ def apply_defaults(df: DataFrame, table: str, now: dt.datetime,
     return df.select(*keep, *cols)
 
 
+# The checks each registry table declares: required columns, allowed values, unique phones.
+NOT_NULL = {
+    "mothers": ["name"], "vhws": ["name"], "appointments": ["appointment_date"],
+    "follow_ups": [], "notifications": [], "sync_log": [],
+}
+VALUE_LISTS = {
+    "appointments": {"appointment_type": VISIT_TYPES, "status": VISIT_STATUSES},
+    "follow_ups": {"status": TASK_STATUSES},
+    "notifications": {"priority": PRIORITIES},
+}
+UNIQUE_PHONE = {"mothers", "vhws"}
+
+
+def check_constraints(batch: DataFrame, existing: DataFrame, table: str,
+                      order: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Check rows bound for ``table`` against its declared constraints.
+
+    Adds ``reasons`` (sorted): ``<column>_missing`` for a required column that is NULL,
+    ``<column>_invalid`` for a value outside its list (NULL passes a list), and
+    ``duplicate_phone`` where phones are unique and the phone is already in ``existing`` or
+    held by an earlier row of the batch in ``order``.  Foreign keys are not checked here
+    (see :func:`gravida.operators.reports.registry_orphans`).
+
+    Returns (accepted rows, rejected rows with their reasons).
+    """
+    checks = [F.when(F.col(c).isNull(), F.lit(f"{c}_missing")) for c in NOT_NULL[table]
+              if c in batch.columns]
+    for c, allowed in VALUE_LISTS.get(table, {}).items():
+        if c in batch.columns:
+            checks.append(F.when(F.col(c).isNotNull() & ~F.col(c).isin(allowed), F.lit(f"{c}_invalid")))
+    checked = batch.withColumn("_own", F.array_compact(F.array(*checks)) if checks
+                               else F.array().cast("array<string>"))
+    if table in UNIQUE_PHONE and "phone" in batch.columns:
+        key = list(order)[-1] if order else batch.columns[0]
+        first = first_per_phone(checked.where(F.size("_own") == 0), list(order) or [key], key)
+        checked = checked.join(_taken_phones(existing), "phone", "left").join(first, "phone", "left")
+        duplicate = F.col("phone").isNotNull() & (
+            F.col("_taken").isNotNull()
+            | (F.col("_first").isNotNull() & (_order_struct(list(order) or [key], key) > F.col("_first"))))
+        checked = checked.withColumn("_own", F.concat("_own", F.when(
+            duplicate, F.array(F.lit("duplicate_phone"))).otherwise(F.array().cast("array<string>"))))
+        checked = checked.drop("_taken", "_first")
+    decided = checked.withColumn("reasons", F.array_sort("_own")).drop("_own")
+    return decided.where(F.size("reasons") == 0), decided.where(F.size("reasons") > 0)
+
+
 def _known(df: DataFrame, key: str, targets: DataFrame, out: str = "_known") -> DataFrame:
     """Add ``out``: true when ``key`` names an ``id`` of ``targets``."""
     ids = targets.select(F.col("id").alias("_tid")).where(F.col("_tid").isNotNull()).distinct()
@@ -189,6 +235,32 @@ def mothers_rows(records: DataFrame, now: dt.datetime, keep: Sequence[str] = ())
     return apply_defaults(shaped, "mothers", now, keep=keep)
 
 
+def bulk_load(cohort_raw: DataFrame, mothers: DataFrame, model, now: dt.datetime,
+              limit: int | None = None, order: str = "row_id") -> tuple[DataFrame, DataFrame]:
+    """Clean, score and stage a whole cohort file as mothers rows under placeholder identities.
+
+    Rows are taken in ``order`` (the first ``limit`` of them when a limit is given); the
+    n-th (from 0) is named ``Patient_<n>`` with phone ``+123456`` and n in at least four
+    digits.  A row is ignored when its phone is already registered (placeholder phones
+    are distinct, so no two rows of one file collide).  Present features are stored as
+    cleaned, absent ones with their clinical defaults; the score is ``model``'s prediction.
+
+    Returns (new mothers rows with ``row_id`` in front, keyed above the table's maximum id
+    in ``order``; every row with an ``inserted`` flag).
+    """
+    from .cleaning import clean_cohort, fill_clinical_defaults, first_rows, placeholder_identity
+
+    rows = first_rows(cohort_raw, limit, order) if limit is not None else cohort_raw
+    cleaned = fill_clinical_defaults(clean_cohort(rows))
+    named = placeholder_identity(cleaned, order)
+    decided = (named.join(_taken_phones(mothers), "phone", "left")
+               .withColumn("inserted", F.col("_taken").isNull()).drop("_taken"))
+    keyed = new_keys(decided.where("inserted").drop("inserted"), mothers, "id", [order])
+    scored = model.with_breakdown(model.predict(keyed)).drop("risk_level", "severity",
+                                                             "all_probabilities")
+    return mothers_rows(scored, now, keep=[order]), decided
+
+
 def create_follow_ups(mothers: DataFrame, follow_ups: DataFrame, now: dt.datetime,
                       vhw_id: int = 1, threshold: float = 0.5,
                       score_col: str = "risk_score") -> DataFrame:

@@ -119,17 +119,8 @@ def bulk_load_cohort(spark: SparkSession, root: str) -> DataFrame:
     phone is already registered are ignored.  Writes a new mothers snapshot and the
     inserted and ignored counts."""
     cohort, mothers = load(spark, root, "cohort_raw", "mothers")
-    model = risk_model(spark, root)
-    cleaned = cleaning.fill_clinical_defaults(cleaning.clean_cohort(cohort))
-    named = cleaning.placeholder_identity(cleaned)
-    taken = mothers.where(F.col("phone").isNotNull()).select("phone").distinct() \
-        .withColumn("_taken", F.lit(True))
-    decided = named.join(taken, "phone", "left").withColumn("inserted", F.col("_taken").isNull())
-    chosen = decided.where("inserted").drop("_taken", "inserted")
-    keyed = new_keys(chosen, mothers, "id", ["row_id"])
-    scored = model.with_breakdown(model.predict(keyed)).drop("risk_level", "severity",
-                                                             "all_probabilities")
-    new_rows = materialize(registry.mothers_rows(scored, NOW, keep=["row_id"]))
+    staged, decided = registry.bulk_load(cohort, mothers, risk_model(spark, root), NOW)
+    new_rows = materialize(staged)
     out = run_dir(spark, "bulk-load")
     publish_snapshot(mothers.unionByName(new_rows.drop("row_id")), out, "mothers")
     write_table(decided.groupBy().agg(

@@ -174,3 +174,20 @@ def test_merge_equals_sequential_application(spark):
     merged, _, _ = sync.merge_pulled(mothers_frame(spark, local_rows), remote_frame(spark, remote_rows), NOW)
     got = {r.id: (r.name, r.phone, r.source) for r in merged.collect()}
     assert got == table
+
+
+def test_generic_constraints(spark):
+    from gravida.schemas import APPOINTMENTS
+    existing = mothers_frame(spark, [dict(id=1, name="A", phone="p")])
+    batch = spark.createDataFrame(
+        [(1, None, "p"), (2, "B", "q"), (3, "C", "q"), (4, None, "r"), (5, "E", "r"), (6, "F", None)],
+        "k long, name string, phone string")
+    ok, bad = registry.check_constraints(batch, existing, "mothers", order=["k"])
+    assert sorted(r.k for r in ok.collect()) == [2, 5, 6]
+    assert {r.k: r.reasons for r in bad.collect()} == {
+        1: ["duplicate_phone", "name_missing"], 3: ["duplicate_phone"], 4: ["name_missing"]}
+    visits = spark.createDataFrame([(1, None, "Antenatal", "Done"), (2, dt.date(2024, 1, 1), None, None)],
+                                   "id long, appointment_date date, appointment_type string, status string")
+    ok, bad = registry.check_constraints(visits, spark.createDataFrame([], APPOINTMENTS), "appointments")
+    assert [r.id for r in ok.collect()] == [2]
+    assert bad.first().reasons == ["appointment_date_missing", "status_invalid"]
