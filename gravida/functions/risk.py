@@ -38,13 +38,17 @@ _COMPARE = {
 }
 
 
-def rule_points(prefix: str = "") -> Column:
-    """Integer sum of the rule points that hold for a row (at most 215)."""
+def rule_points(prefix: str = "", present=None) -> Column:
+    """Integer sum of the rule points that hold for a row (at most 215).
+
+    ``present`` lists the columns a frame has; a condition on an absent column adds nothing.
+    """
     terms = [
         F.when(_COMPARE[op](nan_to_null(F.col(prefix + name).cast("double")), F.lit(value)), points)
         .otherwise(0)
         for points, name, op, value in RULE_POINTS
-    ]
+        if present is None or prefix + name in present
+    ] or [F.lit(0)]
     total = terms[0]
     for term in terms[1:]:
         total = total + term

@@ -189,7 +189,8 @@ def label_cohort(clean: DataFrame, noise: str | None = None) -> DataFrame:
     ``noise`` names an optional integer column of hundredths added to the points before
     banding, to simulate measurement noise when labelling synthetic cohorts.
     """
-    points = rule_points() if noise is None else (rule_points() + F.col(noise)).cast("int")
+    base = rule_points(present=clean.columns)
+    points = base if noise is None else (base + F.col(noise)).cast("int")
     return (clean.withColumn("rule_points", points)
             .withColumn("rule_score", F.col("rule_points") / F.lit(100.0))
             .withColumn("rule_level", level_from_points("rule_points")))
