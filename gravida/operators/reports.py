@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import VITALS
+from ..config import VITALS, materialize
 from ..functions.risk import risk_band, risk_color, risk_label, rule_points, triage_level
 from .cleaning import numeric_features
 from .ordering import broadcast_if_small
@@ -369,10 +369,18 @@ SELECT 'mothers', 'assigned_vhw_id', id, assigned_vhw_id
 
 
 def orphans(facts: DataFrame, table: str, column: str, targets: DataFrame) -> DataFrame:
-    """Rows of ``facts`` whose non-NULL ``column`` names no ``id`` of ``targets``."""
-    keys = targets.select(F.col("id").alias("_target")).where(F.col("_target").isNotNull())
-    return (facts.where(F.col(column).isNotNull())
-            .join(keys, F.col(column) == F.col("_target"), "left_anti")
+    """Rows of ``facts`` whose non-NULL ``column`` names no ``id`` of ``targets``.
+
+    The referenced ids are first reduced to their distinct values (map-side), and only those
+    are compared with the target ids, so a heavily referenced id costs one row.  The
+    missing ids are usually few: when their count is checked to be small they are
+    broadcast and the fact table is filtered without being shuffled at all.
+    """
+    keys = targets.select(F.col("id").alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
+    referenced = facts.select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
+    missing = broadcast_if_small(materialize(referenced.join(keys, "_ref", "left_anti")),
+                                 max_rows=1_000_000)
+    return (facts.join(missing, F.col(column) == F.col("_ref"), "left_semi")
             .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                     F.col("id").alias("row_id"), F.col(column).alias("missing_id")))
 
