@@ -42,3 +42,28 @@ def test_expected_deliveries_uses_edd_then_lmp(spark):
     ])
     got = {r.month: (r.mothers, r.high_risk_mothers) for r in reports.expected_deliveries(mothers).collect()}
     assert got == {"2025-03": (1, 1), "2025-04": (1, 0)}
+
+
+def test_overdue_only_scheduled_before_today_with_known_mother(spark):
+    from gravida.operators import worklists
+    from gravida.schemas import APPOINTMENTS
+    today = dt.date(2024, 1, 31)
+    mothers = _mothers(spark, [dict(id=1, name="a", risk_score=0.7)])
+    visits = spark.createDataFrame([
+        (1, 1, today - dt.timedelta(days=1), "Antenatal", "Scheduled", False, None),
+        (2, 1, today, "Antenatal", "Scheduled", False, None),
+        (3, 1, today - dt.timedelta(days=1), "Antenatal", "Missed", False, None),
+        (4, 9, today - dt.timedelta(days=1), "Antenatal", "Scheduled", False, None)], APPOINTMENTS)
+    rows = worklists.overdue_appointments(visits, mothers, today).collect()
+    assert [(r.appointment_id, r.triage_level) for r in rows] == [(1, "High")]
+
+
+def test_risk_bands_and_village_averages(spark):
+    mothers = _mothers(spark, [dict(id=i, name="m", village="V", risk_score=s)
+                               for i, s in enumerate([0.39, 0.4, 0.6, 0.8, None])])
+    bands = dict(reports.risk_distribution(mothers).collect())
+    assert bands == {"Low": 2, "Medium": 1, "High": 1, "Critical": 1}
+    one = _mothers(spark, [dict(id=i, name="m", village="V", risk_score=s)
+                           for i, s in enumerate([0.6, 0.8, None])])
+    row = reports.village_risk(one).first()
+    assert (row.total_mothers, round(row.avg_risk, 9), row.high_risk_count) == (3, 0.7, 1)
