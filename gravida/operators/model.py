@@ -154,7 +154,8 @@ def fit_risk_model(train: DataFrame, rounds: int = GBT_ROUNDS, step: float = GBT
     assembler = VectorAssembler(inputCols=[f"_z_{c}" for c in FEATURES], outputCol="_features")
     prepared = train.withColumns({f"_x_{c}": F.col(c).cast("double") for c in FEATURES})
     prepared = assembler.transform(scaler.transform(prepared))
-    prepared = prepared.select("_features", *[
+    order = [c for c in ("row_id",) if c in train.columns]
+    prepared = prepared.select(*order, "_features", *[
         (F.col("label_index") == i).cast("double").alias(f"_y_{i}")
         for i in range(len(INDEXED_CLASSES))])
     # Boosting runs many small distributed jobs per round; size the training partitions to
@@ -162,7 +163,13 @@ def fit_risk_model(train: DataFrame, rounds: int = GBT_ROUNDS, step: float = GBT
     # more tasks than they have work for, and large ones still spread over the cluster.
     rows = prepared.count()
     parts = max(1, min(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION)))
-    prepared = prepared.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    # a fixed row order makes the trees' sampled split candidates, and so the model,
+    # the same on every run
+    if order:
+        prepared = prepared.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    else:
+        prepared = prepared.repartition(parts)
+    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     prepared.count()
 
     def fit(i: int):

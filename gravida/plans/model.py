@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..config import FEATURES, materialize, run_dir
 from ..operators import cleaning, metrics, worklists
-from ..operators.model import RiskModel, prepare_training_rows, split_accuracy
+from ..operators.model import RiskModel, prepare_training_rows
 from ..operators.split import stratified_split
 from ..sources.tables import publish_snapshot
 from .common import load, model_dir, risk_model, training_split
@@ -33,15 +33,19 @@ def train_risk_model(spark: SparkSession, root: str) -> DataFrame:
     split = training_split(spark, root)
     if split is None:
         split = materialize(_split_rows(spark, root))
-    test = materialize(model.predict(split.where(F.col("split").isin("test", "both"))
-                                     .withColumnRenamed("risk_level", "truth")).select(
-        "truth", "risk_level", "all_probabilities"))
+    # one scoring pass over every split row serves the accuracy table and the test reports
+    scored = materialize(model.predict(split.withColumnRenamed("risk_level", "truth")).select(
+        "split", "truth", "risk_level", "all_probabilities"))
+    test = scored.where(F.col("split").isin("test", "both"))
     path = model_dir(spark, root)
     report = metrics.classification_report(test, truth="truth", predicted="risk_level")
     auc = metrics.roc_auc_ovr(test, truth="truth", score_map="all_probabilities")
     report.write.mode("overwrite").parquet(f"{path}/evaluation/classification_report")
     auc.write.mode("overwrite").parquet(f"{path}/evaluation/roc_auc")
-    return split_accuracy(model, split)
+    sides = scored.withColumn("split", F.explode(
+        F.when(F.col("split") == "both", F.array(F.lit("train"), F.lit("test")))
+        .otherwise(F.array("split"))))
+    return metrics.model_accuracy(sides, truth="truth", predicted="risk_level")
 
 
 def _intake_once(spark: SparkSession, root: str) -> DataFrame:
