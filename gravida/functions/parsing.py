@@ -26,6 +26,7 @@ def missing_to_null(c) -> Column:
 
 
 def is_missing(c) -> Column:
+    """True when the cell is NULL or a missing-value token."""
     c = _col(c)
     return c.isNull() | c.isin(MISSING_TOKENS)
 

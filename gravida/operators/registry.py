@@ -303,6 +303,7 @@ def complete_follow_ups(follow_ups: DataFrame, mothers: DataFrame, actions: Data
 
 
 def feature_columns(df: DataFrame) -> list[str]:
+    """The model features present in ``df``, in model order."""
     return [c for c in FEATURES if c in df.columns]
 
 

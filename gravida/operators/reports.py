@@ -166,6 +166,7 @@ FROM mothers
 
 
 def triage_levels(mothers: DataFrame) -> DataFrame:
+    """Each mother's worker triage level."""
     return mothers.select("id", triage_level("risk_score").alias("triage_level"))
 
 
@@ -177,6 +178,7 @@ FROM mothers
 
 
 def risk_colors(mothers: DataFrame) -> DataFrame:
+    """Each mother's watchlist colour."""
     return mothers.select("id", risk_color("risk_score").alias("risk_color"))
 
 

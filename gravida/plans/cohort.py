@@ -20,11 +20,13 @@ def _cohort(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_systolic(spark: SparkSession, root: str) -> DataFrame:
+    """Systolic pressure and the malformed flag of every cohort row."""
     raw = _cohort(spark, root).select("row_id", "blood_pressure")
     return cleaning.parse_systolic(raw).select("row_id", "blood_pressure", "bp_malformed")
 
 
 def coerce_vitals(spark: SparkSession, root: str) -> DataFrame:
+    """The six vitals of every cohort row, numeric, gaps filled with exact medians."""
     raw = _cohort(spark, root).select("row_id", *VITALS)
     return cleaning.coerce_vitals(raw).select("row_id", *VITALS)
 
@@ -42,6 +44,7 @@ def clean_cohort_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def impute_median(spark: SparkSession, root: str) -> DataFrame:
+    """All 18 features of the cleaned cohort with gaps filled by exact medians."""
     return cleaning.clean_and_impute(_cohort(spark, root)).select("row_id", *FEATURES)
 
 
@@ -52,11 +55,13 @@ def standardize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Rule points, score and level of every cleaned cohort row, beside its file label."""
     return cleaning.label_cohort(clean_cohort(spark, root)).select(
         "row_id", "rule_points", "rule_score", "rule_level", "risk_level")
 
 
 def label_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort rows per label as stored, most frequent first."""
     return cleaning.label_distribution(_cohort(spark, root))
 
 
@@ -68,30 +73,36 @@ def encode_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    """Train or test for every labelled cohort row (exact, class-proportional test counts)."""
     labelled, _rejected = cleaning.labelled_rows(_cohort(spark, root).select("row_id", "risk_level"))
     return split_rows(labelled).select("row_id", "risk_level", "split")
 
 
 def top_up_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Relabelled copies that bring every risk class to two rows (none when no class is short)."""
     return cleaning.top_up_classes(_cohort(spark, root))
 
 
 def first_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The first 1,000 cohort rows in file order."""
     return cleaning.first_rows(_cohort(spark, root), 1000)
 
 
 def placeholder_identity(spark: SparkSession, root: str) -> DataFrame:
+    """Placeholder name, phone and village for every cohort row."""
     ids = cleaning.placeholder_identity(_cohort(spark, root).select("row_id"))
     return ids.select("row_id", "name", "phone", "village")
 
 
 def align_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 18 model features of each intake record, in model order, missing as 0."""
     (intake,) = load(spark, root, "intake_forms")
     once = intake.dropDuplicates(["intake_id"])
     return cleaning.align_features(once).select("intake_id", "features")
 
 
 def validate_intake(spark: SparkSession, root: str) -> DataFrame:
+    """The registration-form rules each intake record breaks."""
     (intake,) = load(spark, root, "intake_forms")
     once = intake.dropDuplicates(["intake_id"])
     return cleaning.validate_intake(once).select("intake_id", "valid", "reasons")

@@ -22,6 +22,7 @@ SENDER = "HealthTeam"
 
 
 def load(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """Read the named tables under ``root``."""
     return [read_table(spark, root, name) for name in names]
 
 

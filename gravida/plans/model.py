@@ -54,18 +54,21 @@ def _intake_once(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Level, confidence, severity and class probabilities of each intake record."""
     model = risk_model(spark, root)
     return model.predict(_intake_once(spark, root)).select(
         "intake_id", "risk_level", "risk_score", "severity", "all_probabilities")
 
 
 def risk_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Each intake record's prediction as the JSON text stored with a registration."""
     model = risk_model(spark, root)
     scored = model.predict(_intake_once(spark, root))
     return model.with_breakdown(scored, "breakdown").select("intake_id", "breakdown")
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """The model's importance of each of the 18 features."""
     return risk_model(spark, root).importance_table(spark)
 
 
@@ -106,6 +109,7 @@ def rescore_mothers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def severity_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Mothers whose predicted P(High) + P(Critical) exceeds one half, most severe first."""
     _model, mothers, scored = _scored_mothers(spark, root)
     people = mothers.select("id", "name", "phone", "village")
     return worklists.severity_worklist(people.join(scored.select("id", "severity"), "id"))

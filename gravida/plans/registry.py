@@ -33,6 +33,7 @@ def init_registry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Requested visits shaped as appointments rows, omitted columns from their defaults."""
     (requests,) = load(spark, root, "appointment_requests")
     given = requests.select("request_id", "mother_id", "appointment_date", "appointment_type")
     return registry.apply_defaults(given, "appointments", NOW, keep=["request_id"]).select(
@@ -41,6 +42,7 @@ def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The registry key each new intake record would get, in arrival order."""
     (mothers,) = load(spark, root, "mothers")
     batch = _intake_once(spark, root).select(*INTAKE_ORDER)
     return new_keys(batch, mothers, "id", INTAKE_ORDER).select("intake_id", "id")
@@ -88,6 +90,7 @@ def register_mothers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schedule_appointments(spark: SparkSession, root: str) -> DataFrame:
+    """Decide visit requests; accepted visits and refused requests are written apart."""
     requests, mothers, appointments = load(spark, root, "appointment_requests", "mothers",
                                            "appointments")
     decisions, new_rows = registry.schedule_appointments(requests, mothers, appointments, NOW)
@@ -99,6 +102,7 @@ def schedule_appointments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_follow_ups(spark: SparkSession, root: str) -> DataFrame:
+    """New pending tasks for every mother above 0.5, appended to a new table."""
     mothers, follow_ups = load(spark, root, "mothers", "follow_ups")
     tasks = registry.create_follow_ups(mothers, follow_ups, NOW)
     out = run_dir(spark, "create-follow-ups")
@@ -107,6 +111,7 @@ def create_follow_ups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def complete_follow_ups(spark: SparkSession, root: str) -> DataFrame:
+    """Apply completion requests and publish the new follow_ups version."""
     follow_ups, mothers, actions = load(spark, root, "follow_ups", "mothers", "follow_up_actions")
     updated = registry.complete_follow_ups(follow_ups, mothers, actions, AS_OF)
     out = run_dir(spark, "complete-follow-ups")

@@ -16,11 +16,13 @@ from .common import AS_OF, NOW, SENDER, load
 
 
 def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline counts for the dashboard."""
     mothers, appointments = load(spark, root, "mothers", "appointments")
     return reports.dashboard_kpis(mothers, appointments)
 
 
 def recent_mothers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten newest registrations."""
     (mothers,) = load(spark, root, "mothers")
     return reports.recent_mothers(mothers)
 
@@ -50,86 +52,103 @@ def overdue_appointments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pending_follow_ups(spark: SparkSession, root: str) -> DataFrame:
+    """Pending tasks with the mother's contacts, newest first."""
     follow_ups, mothers = load(spark, root, "follow_ups", "mothers")
     return worklists.pending_follow_ups(follow_ups, mothers)
 
 
 def risk_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Mothers per analytics risk band."""
     (mothers,) = load(spark, root, "mothers")
     return reports.risk_distribution(mothers)
 
 
 def attendance_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments per visit type and status."""
     (appointments,) = load(spark, root, "appointments")
     return reports.attendance_summary(appointments)
 
 
 def village_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Mothers, mean stored score and high-risk mothers per village."""
     (mothers,) = load(spark, root, "mothers")
     return reports.village_risk(mothers)
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of each registry table."""
     names = ["mothers", "vhws", "appointments", "follow_ups", "notifications"]
     return reports.table_counts(dict(zip(names, load(spark, root, *names))))
 
 
 def mother_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Id, name and phone of every mother."""
     (mothers,) = load(spark, root, "mothers")
     return reports.mother_directory(mothers)
 
 
 def verify_registration(spark: SparkSession, root: str) -> DataFrame:
+    """For each submitted intake name, how many mothers carry it."""
     intake, mothers = load(spark, root, "intake_forms", "mothers")
     return reports.verify_registration(intake, mothers)
 
 
 def risk_label(spark: SparkSession, root: str) -> DataFrame:
+    """Each mother's stored score and its right-closed level."""
     (mothers,) = load(spark, root, "mothers")
     return reports.risk_labels(mothers)
 
 
 def triage_level(spark: SparkSession, root: str) -> DataFrame:
+    """Each mother's triage level."""
     (mothers,) = load(spark, root, "mothers")
     return reports.triage_levels(mothers)
 
 
 def risk_color(spark: SparkSession, root: str) -> DataFrame:
+    """Each mother's watchlist colour."""
     (mothers,) = load(spark, root, "mothers")
     return reports.risk_colors(mothers)
 
 
 def rule_risk_score(spark: SparkSession, root: str) -> DataFrame:
+    """Rule points and score of each mother from her stored features."""
     (mothers,) = load(spark, root, "mothers")
     return reports.rule_risk_scores(mothers)
 
 
 def vhw_caseload(spark: SparkSession, root: str) -> DataFrame:
+    """Follow-up tasks per worker by status."""
     follow_ups, vhws = load(spark, root, "follow_ups", "vhws")
     return reports.vhw_caseload(follow_ups, vhws)
 
 
 def village_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """Attended, missed and overdue visits and the attendance rate per village."""
     appointments, mothers = load(spark, root, "appointments", "mothers")
     return reports.village_attendance(appointments, mothers, AS_OF)
 
 
 def approx_village_risk_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of stored scores per village."""
     (mothers,) = load(spark, root, "mothers")
     return reports.approx_village_risk_quantiles(mothers)
 
 
 def approx_distinct_mothers(spark: SparkSession, root: str) -> DataFrame:
+    """Visits and approximate distinct mothers per month."""
     (appointments,) = load(spark, root, "appointments")
     return reports.approx_distinct_mothers(appointments)
 
 
 def approx_vital_medians(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate medians of the six cleaned vitals."""
     (cohort,) = load(spark, root, "cohort_raw")
     return reports.approx_vital_medians(cohort)
 
 
 def registry_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """References to missing mothers or workers across the registry."""
     tables = load(spark, root, "mothers", "vhws", "appointments", "follow_ups", "notifications")
     return reports.registry_orphans(*tables)
 
@@ -147,20 +166,24 @@ def appointment_reminders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alert text for each mother with a phone and a readable stored prediction."""
     (mothers,) = load(spark, root, "mothers")
     return messaging.risk_alerts(mothers, SENDER)
 
 
 def probability_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per-class probabilities from each mother's stored prediction, with labels."""
     (mothers,) = load(spark, root, "mothers")
     return messaging.probability_breakdown(mothers)
 
 
 def village_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Villages with mothers and the workers assigned to them."""
     mothers, vhws = load(spark, root, "mothers", "vhws")
     return reports.village_coverage(mothers, vhws)
 
 
 def expected_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Expected deliveries per month and how many are high-risk."""
     (mothers,) = load(spark, root, "mothers")
     return reports.expected_deliveries(mothers)

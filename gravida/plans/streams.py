@@ -15,6 +15,7 @@ from .common import NOW, load, risk_model
 
 
 def stream_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """Register the intake table as a stream, run twice from one checkpoint; committed decisions."""
     (mothers,) = load(spark, root, "mothers")
     model = risk_model(spark, root)
     work = run_dir(spark, "stream-registrations")
@@ -25,6 +26,7 @@ def stream_registrations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Ship the mothers table as a stream, run twice from one checkpoint; shipped payloads."""
     work = run_dir(spark, "stream-sync")
     for _run in range(2):
         sync.stream_sync(spark, root, f"{work}/out", f"{work}/checkpoint", NOW,

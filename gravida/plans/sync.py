@@ -12,11 +12,13 @@ from .common import AS_OF, NOW, load
 
 
 def incremental_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Mothers created after the last logged sync of the mothers table."""
     mothers, log = load(spark, root, "mothers", "sync_log")
     return sync.incremental_extract(mothers, log)
 
 
 def sync_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """JSON payload of each extracted mothers row."""
     return sync.sync_payloads(incremental_extract(spark, root))
 
 

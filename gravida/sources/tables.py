@@ -19,6 +19,7 @@ from ..schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives under ``root``."""
     return os.path.join(root, f"{name}.parquet")
 
 

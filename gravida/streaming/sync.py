@@ -20,6 +20,7 @@ from ..schemas import MOTHERS
 
 
 def ship_batch(batch: DataFrame, batch_id: int, out: str, now: dt.datetime) -> None:
+    """Ship one micro-batch: payloads, sync_log rows and the count, under ``batch_id=N``."""
     rows = materialize(batch)
     sync.sync_payloads(rows).write.mode("overwrite").parquet(f"{out}/outgoing/batch_id={batch_id}")
     sync.sync_log_rows(rows, now).write.mode("overwrite").parquet(
