@@ -59,10 +59,10 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                .select("kv.k", "kv.v")
                .where(F.col("v").isNotNull())
                .groupBy("k", "v").count())
-    return counted.agg(*[
-        F.percentile(F.when(F.col("k") == c, F.col("v")), F.lit(0.5), F.col("count")).alias(c)
-        for c in columns
-    ])
+    # one percentile per column, spread over tasks by column, then pivoted into one row
+    per_column = counted.groupBy("k").agg(
+        F.percentile(F.col("v"), F.lit(0.5), F.col("count")).alias("m"))
+    return per_column.groupBy().pivot("k", list(columns)).agg(F.first("m"))
 
 
 def approx_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
