@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import materialize, run_dir
-from ..operators import cleaning, registry, sync
+from ..operators import registry, sync
 from ..operators.ordering import new_keys
 from ..sources.registry import init_registry as create_registry
 from ..sources.tables import publish_snapshot, read_published, table_path, write_table

@@ -1,7 +1,6 @@
 """Cleaning operators on small built rows, odd rows included."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from gravida.config import FEATURES
 from gravida.operators import cleaning

@@ -4,7 +4,6 @@ import itertools
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from gravida.operators import metrics
 

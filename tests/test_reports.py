@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from gravida.operators import reports
 from gravida.schemas import MOTHERS, VHWS

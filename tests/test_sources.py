@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from gravida.schemas import COHORT_RAW
 from gravida.sources.csv import export_csv, read_cohort_csv, read_exported

@@ -1,7 +1,5 @@
 """Exact stratified split and standardisation."""
 
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
