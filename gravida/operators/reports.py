@@ -370,36 +370,47 @@ SELECT 'mothers', 'assigned_vhw_id', id, assigned_vhw_id
 """
 
 
-def orphans(facts: DataFrame, table: str, column: str, targets: DataFrame) -> DataFrame:
-    """Rows of ``facts`` whose non-NULL ``column`` names no ``id`` of ``targets``.
-
-    The referenced ids are first reduced to their distinct values (map-side), and only those
-    are compared with the target ids, so a heavily referenced id costs one row.  The
-    missing ids are usually few: when their count is checked to be small they are
-    broadcast and the fact table is filtered without being shuffled at all.
-    """
+def missing_references(facts: DataFrame, table: str, column: str, targets: DataFrame) -> DataFrame:
+    """Distinct non-NULL values of ``column`` that name no ``id`` of ``targets``, tagged with
+    the table and column.  Values are reduced to distinct ids map-side first, so a heavily
+    referenced id costs one row."""
     keys = targets.select(F.col("id").alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
     referenced = facts.select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-    missing = broadcast_if_small(materialize(referenced.join(keys, "_ref", "left_anti")),
-                                 max_rows=1_000_000)
-    return (facts.join(missing, F.col(column) == F.col("_ref"), "left_semi")
+    return (referenced.join(keys, "_ref", "left_anti")
+            .select(F.lit(table).alias("_table"), F.lit(column).alias("_column"), "_ref"))
+
+
+def referencing_rows(facts: DataFrame, table: str, column: str, missing: DataFrame) -> DataFrame:
+    """The rows of ``facts`` whose ``column`` is among the ``missing`` ids of that table."""
+    ids = missing.where((F.col("_table") == table) & (F.col("_column") == column)).select("_ref")
+    return (facts.join(ids, F.col(column) == F.col("_ref"), "left_semi")
             .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                     F.col("id").alias("row_id"), F.col(column).alias("missing_id")))
 
 
 def registry_orphans(mothers: DataFrame, vhws: DataFrame, appointments: DataFrame,
                      follow_ups: DataFrame, notifications: DataFrame) -> DataFrame:
-    """Every reference to a missing mother or worker; reported, never refused."""
-    parts = [
-        orphans(appointments, "appointments", "mother_id", mothers),
-        orphans(follow_ups, "follow_ups", "mother_id", mothers),
-        orphans(follow_ups, "follow_ups", "vhw_id", vhws),
-        orphans(notifications, "notifications", "user_id", mothers),
-        orphans(mothers, "mothers", "assigned_vhw_id", vhws),
+    """Every reference to a missing mother or worker; reported, never refused.
+
+    The missing ids of all five references are found from distinct ids and written once;
+    when their number is checked to be small they are broadcast, so the fact tables are
+    filtered in place rather than shuffled.
+    """
+    references = [
+        (appointments, "appointments", "mother_id", mothers),
+        (follow_ups, "follow_ups", "mother_id", mothers),
+        (follow_ups, "follow_ups", "vhw_id", vhws),
+        (notifications, "notifications", "user_id", mothers),
+        (mothers, "mothers", "assigned_vhw_id", vhws),
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+    found = missing_references(*references[0])
+    for ref in references[1:]:
+        found = found.unionByName(missing_references(*ref))
+    missing = broadcast_if_small(materialize(found), max_rows=1_000_000)
+    out = None
+    for facts, table, column, _targets in references:
+        part = referencing_rows(facts, table, column, missing)
+        out = part if out is None else out.unionByName(part)
     return out
 
 
