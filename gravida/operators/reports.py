@@ -480,3 +480,37 @@ def expected_deliveries(mothers: DataFrame, high_risk_above: float = 0.5) -> Dat
             .groupBy(F.date_format("due", "yyyy-MM").alias("month"))
             .agg(F.count(F.lit(1)).alias("mothers"),
                  _count_if(F.col("risk_score") > high_risk_above).alias("high_risk_mothers")))
+
+
+WORKER_BACKLOG_SQL = """
+SELECT f.vhw_id, v.name AS vhw_name, count(*) AS pending,
+  count(*) FILTER (WHERE f.assigned_date >= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 7 DAY) AS under_week,
+  count(*) FILTER (WHERE f.assigned_date < TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 7 DAY
+                     AND f.assigned_date >= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 30 DAY) AS under_month,
+  count(*) FILTER (WHERE f.assigned_date < TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 30 DAY) AS older,
+  min(f.assigned_date) AS oldest_assigned
+FROM follow_ups f LEFT JOIN vhws v ON f.vhw_id = v.id
+WHERE f.status = 'Pending'
+GROUP BY f.vhw_id, v.name
+"""
+
+
+def worker_backlog(follow_ups: DataFrame, vhws: DataFrame, now: dt.datetime) -> DataFrame:
+    """Pending tasks per health worker by age at ``now``: assigned within the last week,
+    within the last 30 days, or earlier (a NULL assignment date counts in ``pending`` only),
+    with the oldest assignment, to rebalance caseloads.  Counted per worker map-side."""
+    from ..functions.parsing import ntz_literal
+
+    at = ntz_literal(now)
+    assigned = F.col("assigned_date")
+    week, month = F.expr("INTERVAL 7 DAYS"), F.expr("INTERVAL 30 DAYS")
+    counts = (follow_ups.where(F.col("status") == "Pending").groupBy("vhw_id").agg(
+        F.count(F.lit(1)).alias("pending"),
+        _count_if(assigned >= at - week).alias("under_week"),
+        _count_if((assigned < at - week) & (assigned >= at - month)).alias("under_month"),
+        _count_if(assigned < at - month).alias("older"),
+        F.min(assigned).alias("oldest_assigned")))
+    names = broadcast_if_small(vhws.select(F.col("id").alias("vhw_id"), F.col("name").alias("vhw_name")))
+    return (counts.join(names, "vhw_id", "left")
+            .select("vhw_id", "vhw_name", "pending", "under_week", "under_month", "older",
+                    "oldest_assigned"))

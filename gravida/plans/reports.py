@@ -187,3 +187,9 @@ def expected_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Expected deliveries per month and how many are high-risk."""
     (mothers,) = load(spark, root, "mothers")
     return reports.expected_deliveries(mothers)
+
+
+def worker_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Pending tasks per worker by age on the reporting date."""
+    follow_ups, vhws = load(spark, root, "follow_ups", "vhws")
+    return reports.worker_backlog(follow_ups, vhws, NOW)

@@ -60,6 +60,7 @@ CASES = [
     (registry_jobs.pull_from_cloud, sync.PULL_FROM_CLOUD_SQL, False),
     (jobs.village_coverage, reports.VILLAGE_COVERAGE_SQL, False),
     (jobs.expected_deliveries, reports.EXPECTED_DELIVERIES_SQL, False),
+    (jobs.worker_backlog, reports.WORKER_BACKLOG_SQL, False),
 ]
 
 
