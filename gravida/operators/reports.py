@@ -514,3 +514,30 @@ def worker_backlog(follow_ups: DataFrame, vhws: DataFrame, now: dt.datetime) ->
     return (counts.join(names, "vhw_id", "left")
             .select("vhw_id", "vhw_name", "pending", "under_week", "under_month", "older",
                     "oldest_assigned"))
+
+
+REMINDER_COVERAGE_SQL = """
+SELECT m.village, count(*) AS upcoming,
+  count(*) FILTER (WHERE a.reminder_sent) AS reminded,
+  count(*) FILTER (WHERE m.phone IS NULL OR m.phone = '') AS unreachable
+FROM appointments a JOIN mothers m ON a.mother_id = m.id
+WHERE a.status = 'Scheduled' AND a.appointment_date >= DATE '2025-01-01'
+GROUP BY m.village
+"""
+
+
+def reminder_coverage(appointments: DataFrame, mothers: DataFrame, as_of: dt.date) -> DataFrame:
+    """Upcoming scheduled visits per village (as stored; NULL is a group): how many, how
+    many already reminded, and how many belong to mothers without a phone to reach.
+
+    Visits are counted per mother before the join, so the join has one row per mother."""
+    upcoming = (appointments
+                .where((F.col("status") == "Scheduled") & (F.col("appointment_date") >= F.lit(as_of)))
+                .groupBy("mother_id").agg(F.count(F.lit(1)).alias("upcoming"),
+                                          _count_if(F.col("reminder_sent")).alias("reminded")))
+    people = mothers.select(F.col("id").alias("mother_id"), "village",
+                            (F.col("phone").isNull() | (F.col("phone") == "")).alias("_no_phone"))
+    return (upcoming.join(people, "mother_id").groupBy("village").agg(
+        F.sum("upcoming").cast("long").alias("upcoming"),
+        F.sum("reminded").cast("long").alias("reminded"),
+        F.sum(F.when(F.col("_no_phone"), F.col("upcoming")).otherwise(0)).cast("long").alias("unreachable")))

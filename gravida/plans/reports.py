@@ -193,3 +193,9 @@ def worker_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Pending tasks per worker by age on the reporting date."""
     follow_ups, vhws = load(spark, root, "follow_ups", "vhws")
     return reports.worker_backlog(follow_ups, vhws, NOW)
+
+
+def reminder_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Upcoming visits per village: reminded, and reachable by phone."""
+    appointments, mothers = load(spark, root, "appointments", "mothers")
+    return reports.reminder_coverage(appointments, mothers, AS_OF)

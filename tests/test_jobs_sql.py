@@ -61,6 +61,7 @@ CASES = [
     (jobs.village_coverage, reports.VILLAGE_COVERAGE_SQL, False),
     (jobs.expected_deliveries, reports.EXPECTED_DELIVERIES_SQL, False),
     (jobs.worker_backlog, reports.WORKER_BACKLOG_SQL, False),
+    (jobs.reminder_coverage, reports.REMINDER_COVERAGE_SQL, False),
 ]
 
 
