@@ -31,7 +31,10 @@ def _range_partitions(df: DataFrame) -> int:
     many as the input has, so partition size follows the data (the file scan splits input
     by ``spark.sql.files.maxPartitionBytes``)."""
     configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, df.rdd.getNumPartitions())
+    try:
+        return max(configured, df.rdd.getNumPartitions())
+    except Exception:  # sessions without RDD access (Spark Connect) keep the setting
+        return configured
 
 
 def positions(df: DataFrame, order: Sequence, group: Sequence[str] = (), out: str = "position",
