@@ -23,18 +23,22 @@ from pyspark.sql import types as T
 
 from ..config import materialize
 
+_PARTITION_BYTES = 128 << 20
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def _range_partitions(df: DataFrame) -> int:
-    """Range partitions for ordering ``df``: at least the shuffle setting, and at least as
-    many as the input has, so partition size follows the data (the file scan splits input
-    by ``spark.sql.files.maxPartitionBytes``)."""
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        return max(configured, df.rdd.getNumPartitions())
-    except Exception:  # sessions without RDD access (Spark Connect) keep the setting
-        return configured
+    """Range partitions for ordering ``df``: at least the shuffle setting, and more where the
+    tables it reads are larger than that many scan partitions.
+
+    Sizes come from the optimizer's estimate of each table, so nothing runs to find them.
+    """
+    conf = df.sparkSession.conf
+    configured = int(conf.get("spark.sql.shuffle.partitions"))
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    known = sum(size for size in sizes if size < 1 << 60)  # a leaf of unknown size claims to be endless
+    return max(configured, -(-known // _PARTITION_BYTES))
 
 
 def positions(df: DataFrame, order: Sequence, group: Sequence[str] = (), out: str = "position",
