@@ -9,9 +9,11 @@ Jobs are the functions of ``gravida.plans``; ``python -m gravida --list`` names
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
+from .config import drop_stages
 from .plans import cohort, model, registry, reports, streams, sync
 
 _MODULES = [cohort, model, registry, reports, streams, sync]
@@ -34,6 +36,10 @@ def main(argv=None, spark=None) -> int:
     parser.add_argument("input", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, help="reporting date")
+    parser.add_argument("--now", type=dt.datetime.fromisoformat, help="time stamped on new rows")
+    parser.add_argument("--target", help="registry that a job changes and later jobs read")
+    parser.add_argument("--retrain", action="store_true", default=None, help="train the risk model again")
     parser.add_argument("--list", action="store_true", help="name the available jobs")
     args = parser.parse_args(argv)
     available = jobs()
@@ -45,13 +51,17 @@ def main(argv=None, spark=None) -> int:
     if spark is None:
         from .config import build_session
         spark = build_session(app_name=f"gravida-{args.job}")
-    result = available[args.job](spark, args.input)
+    given = {k: v for k in ("as_of", "now", "target", "retrain") if (v := getattr(args, k)) is not None}
+    if unknown := set(given) - set(inspect.signature(available[args.job]).parameters):
+        parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
+    result = available[args.job](spark, args.input, **given)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         from .sources.csv import export_csv
         export_csv(result, args.output)
     else:
         getattr(writer, args.format)(args.output)
+    drop_stages(spark)
     return 0
 
 

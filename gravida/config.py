@@ -127,6 +127,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+_STAGES: list[str] = []
+
+
+def drop_stages(spark: SparkSession) -> None:
+    """Delete the intermediate tables that this process wrote, once no DataFrame needs them."""
+    while _STAGES:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_STAGES.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
@@ -137,5 +147,6 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_dir(spark, "stage")
+    _STAGES.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

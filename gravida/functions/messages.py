@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Message templates; <sender> is the signing team.
-REMINDER_TEMPLATE = "Reminder: Your {type} visit is on {date}. Please attend. - {sender}"
 URGENT_ALERT_TEMPLATE = "⚠️ HIGH RISK ALERT: Please see a healthcare provider immediately. - {sender}"
 GENERAL_ALERT_TEMPLATE = ("⚠️ RISK ALERT: Risk level is {level}. Please follow up with your "
                           "healthcare provider. - {sender}")

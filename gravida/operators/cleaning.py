@@ -65,17 +65,6 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return per_column.groupBy().pivot("k", list(columns)).agg(F.first("m"))
 
 
-def approx_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
-    """One row holding an approximate median of each column (rank error about 1/accuracy).
-
-    For very large cohorts: a fixed-size sketch per column and partition, merged map-side.
-    """
-    return df.agg(*[
-        F.percentile_approx(nan_to_null(F.col(c).cast("double")), 0.5, accuracy).alias(c)
-        for c in columns
-    ])
-
-
 def fill_with(df: DataFrame, values: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill NULLs of ``columns`` from the one-row frame ``values``.
 
@@ -183,15 +172,9 @@ def validate_intake(df: DataFrame) -> DataFrame:
             .withColumn("valid", F.size("reasons") == 0))
 
 
-def label_cohort(clean: DataFrame, noise: str | None = None) -> DataFrame:
-    """Add the rule-based ``rule_points`` (hundredths), ``rule_score`` and ``rule_level``.
-
-    ``noise`` names an optional integer column of hundredths added to the points before
-    banding, to simulate measurement noise when labelling synthetic cohorts.
-    """
-    base = rule_points(present=clean.columns)
-    points = base if noise is None else (base + F.col(noise)).cast("int")
-    return (clean.withColumn("rule_points", points)
+def label_cohort(clean: DataFrame) -> DataFrame:
+    """Add the rule-based ``rule_points`` (hundredths), ``rule_score`` and ``rule_level``."""
+    return (clean.withColumn("rule_points", rule_points(present=clean.columns))
             .withColumn("rule_score", F.col("rule_points") / F.lit(100.0))
             .withColumn("rule_level", level_from_points("rule_points")))
 

@@ -63,18 +63,14 @@ class RiskModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
         meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
-        return cls(pipeline=PipelineModel.load(f"{path}/pipeline"), **meta)
+        return cls(pipeline=PipelineModel.read().session(spark).load(f"{path}/pipeline"), **meta)
 
     # --- scoring -----------------------------------------------------------------------
-    def predict(self, df: DataFrame, legacy_labels: bool = False) -> DataFrame:
+    def predict(self, df: DataFrame) -> DataFrame:
         """Add ``risk_level``, ``risk_score`` (largest probability), ``severity`` (P(High) +
         P(Critical)) and ``all_probabilities`` (Low, Medium, High, Critical) to ``df``.
 
         Features are read by name in model order; an absent or NULL feature counts as 0.
-        ``legacy_labels`` names the class indices in severity order (index 0 Low, 1 Medium,
-        2 High, 3 Critical) for both the level and the probability keys, as older stored
-        predictions did, although the indices are alphabetical; ``severity`` keeps the
-        fitted meaning.
         """
         inputs = df.withColumns({
             f"_x_{c}": (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) if c in df.columns
@@ -91,12 +87,9 @@ class RiskModel:
         top = F.array_max("_probs")
         by_name = {name: F.col("_probs")[i] for i, name in enumerate(self.classes)}
         severity = by_name.get("High", F.lit(0.0)) + by_name.get("Critical", F.lit(0.0))
-        names = list(RISK_CLASSES) if legacy_labels else list(self.classes)
-        if legacy_labels:
-            by_name = {name: F.col("_probs")[i] for i, name in enumerate(names)}
         ordered = [c for c in RISK_CLASSES if c in by_name]
         out = scored.withColumns({
-            "risk_level": F.element_at(F.array(*[F.lit(c) for c in names]),
+            "risk_level": F.element_at(F.array(*[F.lit(c) for c in self.classes]),
                                        F.array_position("_probs", top).cast("int")),
             "risk_score": top,
             "severity": severity,
@@ -144,7 +137,6 @@ def _scaler_statement(means: dict[str, float], scales: dict[str, float]) -> str:
 def fit_risk_model(train: DataFrame, rounds: int = GBT_ROUNDS, step: float = GBT_STEP,
                    depth: int = GBT_DEPTH, seed: int = MODEL_SEED) -> RiskModel:
     """Fit the one-against-rest boosted model on ``train`` (features and ``label_index``)."""
-    spark = train.sparkSession
     stats_row = train.agg(*[x for c in FEATURES for x in (
         F.avg(F.col(c)).alias(f"m_{c}"), F.stddev_pop(F.col(c)).alias(f"s_{c}"))]).first()
     means = {c: float(stats_row[f"m_{c}"] or 0.0) for c in FEATURES}
@@ -158,15 +150,11 @@ def fit_risk_model(train: DataFrame, rounds: int = GBT_ROUNDS, step: float = GBT
     prepared = prepared.select(*order, "_features", *[
         (F.col("label_index") == i).cast("double").alias(f"_y_{i}")
         for i in range(len(INDEXED_CLASSES))])
-    # Boosting runs many small distributed jobs per round; size the training partitions to
-    # the data (about ROWS_PER_PARTITION rows each) so small cohorts are not split into
-    # more tasks than they have work for, and large ones still spread over the cluster.
-    rows = prepared.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION)))
-    # a fixed row order makes the trees' sampled split candidates, and so the model,
-    # the same on every run
+    # The partitions and the order in them depend on the rows alone, never on the cluster: the
+    # trees' sampled split candidates, and so the model, are the same on every run.
+    parts = max(1, -(-prepared.count() // ROWS_PER_PARTITION))
     if order:
-        prepared = prepared.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+        prepared = prepared.repartition(parts, *order).sortWithinPartitions(*order)
     else:
         prepared = prepared.repartition(parts)
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import COMPLETION_STAMP, FEATURES, FOLLOW_UP_NOTE
+from ..config import COMPLETION_STAMP, FOLLOW_UP_NOTE
 from ..functions.parsing import ntz_literal
 from ..schemas import TABLES
 from .cleaning import intake_reasons
@@ -111,8 +111,10 @@ def check_constraints(batch: DataFrame, existing: DataFrame, table: str,
 
 
 def _known(df: DataFrame, key: str, targets: DataFrame, out: str = "_known") -> DataFrame:
-    """Add ``out``: true when ``key`` names an ``id`` of ``targets``."""
-    ids = targets.select(F.col("id").alias("_tid")).where(F.col("_tid").isNotNull()).distinct()
+    """Add ``out``: true when ``key`` names an ``id`` of ``targets``, where ids are unique.
+
+    The ids are joined as they are: Spark can then split a key that a tenth of ``df`` shares."""
+    ids = targets.select(F.col("id").alias("_tid")).where(F.col("_tid").isNotNull())
     return (df.join(ids, df[key] == ids["_tid"], "left")
             .withColumn(out, F.col("_tid").isNotNull()).drop("_tid"))
 
@@ -236,11 +238,10 @@ def mothers_rows(records: DataFrame, now: dt.datetime, keep: Sequence[str] = ())
 
 
 def bulk_load(cohort_raw: DataFrame, mothers: DataFrame, model, now: dt.datetime,
-              limit: int | None = None, order: str = "row_id") -> tuple[DataFrame, DataFrame]:
+              order: str = "row_id") -> tuple[DataFrame, DataFrame]:
     """Clean, score and stage a whole cohort file as mothers rows under placeholder identities.
 
-    Rows are taken in ``order`` (the first ``limit`` of them when a limit is given); the
-    n-th (from 0) is named ``Patient_<n>`` with phone ``+123456`` and n in at least four
+    Rows are taken in ``order``; the n-th (from 0) is named ``Patient_<n>`` with phone ``+123456`` and n in at least four
     digits.  A row is ignored when its phone is already registered (placeholder phones
     are distinct, so no two rows of one file collide).  Present features are stored as
     cleaned, absent ones with their clinical defaults; the score is ``model``'s prediction.
@@ -248,10 +249,9 @@ def bulk_load(cohort_raw: DataFrame, mothers: DataFrame, model, now: dt.datetime
     Returns (new mothers rows with ``row_id`` in front, keyed above the table's maximum id
     in ``order``; every row with an ``inserted`` flag).
     """
-    from .cleaning import clean_cohort, fill_clinical_defaults, first_rows, placeholder_identity
+    from .cleaning import clean_cohort, fill_clinical_defaults, placeholder_identity
 
-    rows = first_rows(cohort_raw, limit, order) if limit is not None else cohort_raw
-    cleaned = fill_clinical_defaults(clean_cohort(rows))
+    cleaned = fill_clinical_defaults(clean_cohort(cohort_raw))
     named = placeholder_identity(cleaned, order)
     decided = (named.join(_taken_phones(mothers), "phone", "left")
                .withColumn("inserted", F.col("_taken").isNull()).drop("_taken"))
@@ -302,11 +302,6 @@ def complete_follow_ups(follow_ups: DataFrame, mothers: DataFrame, actions: Data
         .otherwise(F.col("notes")).alias("notes"))
 
 
-def feature_columns(df: DataFrame) -> list[str]:
-    """The model features present in ``df``, in model order."""
-    return [c for c in FEATURES if c in df.columns]
-
-
 # --- the same results in SQL, with the fixed insert time 2025-01-01 00:00:00 ------------------
 
 APPLY_DEFAULTS_SQL = """

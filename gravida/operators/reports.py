@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import VITALS, materialize
 from ..functions.risk import risk_band, risk_color, risk_label, rule_points, triage_level
 from .cleaning import numeric_features
-from .ordering import broadcast_if_small
+from .ordering import broadcast_if_small, positions
 
 
 def _count_if(cond) -> Column:
@@ -541,3 +541,37 @@ def reminder_coverage(appointments: DataFrame, mothers: DataFrame, as_of: dt.dat
         F.sum("upcoming").cast("long").alias("upcoming"),
         F.sum("reminded").cast("long").alias("reminded"),
         F.sum(F.when(F.col("_no_phone"), F.col("upcoming")).otherwise(0)).cast("long").alias("unreachable")))
+
+
+def risk_mix_by_month(mothers: DataFrame) -> DataFrame:
+    """``month, risk_level, count, share``: mothers per month of registration and analytics band,
+    and the band's share of the month.  Mothers without a time form a month of NULL."""
+    score = F.col("risk_score")
+    level = F.when(score >= 0.8, "Critical").when(score >= 0.6, "High").when(score >= 0.4, "Medium").otherwise("Low")
+    counted = mothers.groupBy(F.date_format("created_at", "yyyy-MM").alias("month"), level.alias("risk_level")).count()
+    return counted.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("month")))
+
+
+def care_timeline(mothers: DataFrame, appointments: DataFrame, follow_ups: DataFrame,
+                  notifications: DataFrame) -> DataFrame:
+    """``mother_id, kind, source_id, happened_at, status, position``: the events of each registered
+    mother by time (unknown times last), kind and id.
+
+    Places are taken in one global order and counted from each mother's first event, so a mother
+    with a large share of all events does not end up in one task.
+    """
+    def events(df: DataFrame, kind: str, mother: str, time: str, status: str | None) -> DataFrame:
+        return df.select(F.col(mother).alias("mother_id"), F.lit(kind).alias("kind"), F.col("id").alias("source_id"),
+                         F.col(time).cast("timestamp_ntz").alias("happened_at"),
+                         (F.col(status) if status else F.lit(None).cast("string")).alias("status"))
+
+    others = events(appointments, "visit", "mother_id", "appointment_date", "status") \
+        .unionByName(events(follow_ups, "follow_up", "mother_id", "assigned_date", "status")) \
+        .unionByName(events(notifications, "message", "user_id", "created_at", "status"))
+    known = mothers.select(F.col("id").alias("_id"))
+    every = others.join(known, F.col("mother_id") == F.col("_id")).drop("_id") \
+        .unionByName(events(mothers, "registration", "id", "created_at", None))
+    placed = positions(every, ["mother_id", F.asc_nulls_last("happened_at"), "kind", "source_id"], out="_place")
+    firsts = placed.groupBy(F.col("mother_id").alias("_mother")).agg(F.min("_place").alias("_first"))
+    return placed.join(firsts, F.col("mother_id") == F.col("_mother")).select(
+        "mother_id", "kind", "source_id", "happened_at", "status", (F.col("_place") - F.col("_first") + 1).alias("position"))

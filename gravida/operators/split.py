@@ -8,7 +8,6 @@ range-partitioned ranking, so the result is the same whatever the partitioning.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -28,14 +27,13 @@ def split_plan(counts: dict[str, int]) -> tuple[str, int, dict[str, int] | None]
     classes = len(counts)
     if n < 10 or classes < 2:
         return "both", n, None
-    share = 0.5 if n < 20 else 0.2
-    t = math.ceil(share * n)
+    parts = 2 if n < 20 else 5  # one part of so many is for testing
+    t = -(-n // parts)
     if min(counts.values()) < 2 or t < classes or n - t < classes:
         return "plain", t, None
-    exact = {c: share * k for c, k in counts.items()}
-    quotas = {c: math.floor(v) for c, v in exact.items()}
+    quotas = {c: k // parts for c, k in counts.items()}
     left = t - sum(quotas.values())
-    by_remainder = sorted(exact, key=lambda c: (-(exact[c] - quotas[c]), c))
+    by_remainder = sorted(counts, key=lambda c: (-(counts[c] % parts), c))
     for c in by_remainder[:left]:
         quotas[c] += 1
     return "stratified", t, quotas

@@ -18,13 +18,6 @@ from .ordering import new_keys
 
 EPOCH = dt.datetime(1970, 1, 1)
 
-INCREMENTAL_EXTRACT_SQL = """
-SELECT * FROM mothers
-WHERE created_at > (SELECT coalesce(max(sync_time), TIMESTAMP '1970-01-01 00:00:00')
-                    FROM sync_log WHERE table_name = 'mothers')
-"""
-
-
 def sync_cutoff(sync_log: DataFrame, table: str = "mothers") -> DataFrame:
     """One row: the latest logged sync time of ``table`` (any status), or 1970-01-01."""
     return (sync_log.where(F.col("table_name") == table)
@@ -41,7 +34,8 @@ def sync_payloads(rows: DataFrame, key: str = "id") -> DataFrame:
     """``record_id`` and ``payload``: JSON of every column by name, NULL written as null."""
     return rows.select(F.col(key).alias("record_id"),
                        F.to_json(F.struct(*[F.col(c) for c in rows.columns]),
-                                 {"ignoreNullFields": "false"}).alias("payload"))
+                                 {"ignoreNullFields": "false",
+                                  "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("payload"))
 
 
 def sync_log_rows(rows: DataFrame, now: dt.datetime, table: str = "mothers",
@@ -95,12 +89,6 @@ def merge_pulled(local: DataFrame, remote: DataFrame, now: dt.datetime,
     return merged, kept_local, refused
 
 
-APPEND_SYNC_LOG_SQL = f"""
-SELECT 'mothers' AS table_name, id AS record_id, TIMESTAMP '2025-01-01 00:00:00' AS sync_time,
-  'success' AS status
-FROM ({INCREMENTAL_EXTRACT_SQL})
-"""
-
 PULL_FROM_CLOUD_SQL = """
 WITH accepted AS (SELECT * FROM remote_mothers WHERE name IS NOT NULL),
 survivors AS (

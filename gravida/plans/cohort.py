@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..config import FEATURES, VITALS, run_dir
+from ..config import FEATURES, VITALS, materialize, run_dir
 from ..operators import cleaning
 from ..operators.split import fit_scaler, standardize as scale
 from ..operators.split import stratified_split as split_rows
@@ -37,7 +37,7 @@ def clean_cohort(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_cohort_file(spark: SparkSession, root: str) -> DataFrame:
     """Clean the raw cohort and write it as CSV with a header under the shared folder."""
-    cleaned = clean_cohort(spark, root)
+    cleaned = materialize(clean_cohort(spark, root))
     export_csv(cleaned, f"{run_dir(spark, 'clean-cohort')}/csv")
     return cleaned
 

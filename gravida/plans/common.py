@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import shared_dir
 from ..operators.model import RiskModel, split_accuracy, train_risk_model
-from ..sources.tables import read_table
+from ..sources.tables import published_folders, read_table, table_path
 
 # Jobs are pinned to one reporting date and one insert time, so that reruns over the same
 # tables give the same rows; pass other values for live runs.
@@ -31,8 +31,14 @@ _SPLITS: dict[str, DataFrame] = {}
 
 
 def model_dir(spark: SparkSession, root: str) -> str:
-    """Folder of the model trained on ``root``'s cohort, under the shared folder."""
+    """Folder of the model trained on ``root``'s present cohort, under the shared folder."""
     digest = hashlib.sha1(os.path.abspath(root).encode() if "://" not in root else root.encode())
+    # A changed cohort has other files, and so another model.
+    for folder in published_folders(spark, root, "cohort_raw") or [table_path(root, "cohort_raw")]:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        for name, size, time in sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files):
+            digest.update(f"{name} {size} {time}".encode())
     return f"{shared_dir(spark)}/models/risk-{digest.hexdigest()[:16]}"
 
 
@@ -42,13 +48,13 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def risk_model(spark: SparkSession, root: str) -> RiskModel:
-    """The risk model for ``root``'s cohort: loaded when a saved bundle exists, otherwise
-    trained once on ``cohort_raw`` and saved.  A missing cohort is an error."""
+def risk_model(spark: SparkSession, root: str, retrain: bool = False) -> RiskModel:
+    """The risk model for ``root``'s cohort: loaded when a saved bundle exists, otherwise (or to
+    ``retrain``) trained on ``cohort_raw`` and saved.  A missing cohort is an error."""
     path = model_dir(spark, root)
-    if path in _MODELS:
+    if path in _MODELS and not retrain:
         return _MODELS[path]
-    if _complete(spark, path):
+    if _complete(spark, path) and not retrain:
         model = RiskModel.load(spark, path)
     else:
         (cohort,) = load(spark, root, "cohort_raw")

@@ -13,7 +13,7 @@ from ..config import FEATURES, materialize, run_dir
 from ..operators import cleaning, metrics, worklists
 from ..operators.model import RiskModel, prepare_training_rows
 from ..operators.split import stratified_split
-from ..sources.tables import publish_snapshot
+from ..sources.tables import open_registry, publish_snapshot
 from .common import load, model_dir, risk_model, training_split
 
 
@@ -23,13 +23,15 @@ def _split_rows(spark: SparkSession, root: str) -> DataFrame:
     return stratified_split(materialize(labelled))
 
 
-def train_risk_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train (once) and evaluate the risk model: rows and accuracy per split.
+def train_risk_model(spark: SparkSession, root: str, retrain: bool = False) -> DataFrame:
+    """Train and evaluate the risk model: rows and accuracy per split.
+
+    A model of the same cohort is trained again only to ``retrain``.
 
     Also writes the test-set classification report and one-against-rest AUCs next to the
     saved model bundle.
     """
-    model = risk_model(spark, root)
+    model = risk_model(spark, root, retrain)
     split = training_split(spark, root)
     if split is None:
         split = materialize(_split_rows(spark, root))
@@ -86,33 +88,20 @@ def top_risk_factors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
                           .alias("position")).orderBy("position"))
 
 
-def _scored_mothers(spark: SparkSession, root: str) -> tuple[RiskModel, DataFrame, DataFrame]:
-    (mothers,) = load(spark, root, "mothers")
+def rescore_mothers(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Score every mother and publish mothers with the new score and breakdown."""
+    target = open_registry(spark, root, target or run_dir(spark, "rescore-mothers"))
+    (mothers,) = load(spark, target, "mothers")
     model = risk_model(spark, root)
-    return model, mothers, model.predict(mothers.select("id", *FEATURES))
-
-
-def rescore_mothers(spark: SparkSession, root: str) -> DataFrame:
-    """Score every mother and write a new mothers snapshot with the new score and breakdown.
-
-    The snapshot is written as a new version and published only after the write succeeded
-    (see :func:`gravida.sources.tables.publish_snapshot`).
-    """
-    model, mothers, scored = _scored_mothers(spark, root)
-    scored = materialize(model.with_breakdown(scored).select(
-        "id", "risk_level", "risk_score", "severity", "risk_breakdown"))
-    updated = (mothers.drop("risk_score", "risk_breakdown")
-               .join(scored.select("id", "risk_score", "risk_breakdown"), "id", "left")
-               .select(*mothers.columns))
-    publish_snapshot(updated, run_dir(spark, "rescore-mothers"), "mothers")
-    return scored
+    scored = materialize(model.with_breakdown(model.predict(mothers)))
+    publish_snapshot(scored.select(*mothers.columns), target, "mothers")
+    return scored.select("id", "risk_level", "risk_score", "severity", "risk_breakdown")
 
 
 def severity_worklist(spark: SparkSession, root: str) -> DataFrame:
     """Mothers whose predicted P(High) + P(Critical) exceeds one half, most severe first."""
-    _model, mothers, scored = _scored_mothers(spark, root)
-    people = mothers.select("id", "name", "phone", "village")
-    return worklists.severity_worklist(people.join(scored.select("id", "severity"), "id"))
+    (mothers,) = load(spark, root, "mothers")
+    return worklists.severity_worklist(risk_model(spark, root).predict(mothers))
 
 
 def rule_model_agreement(spark: SparkSession, root: str) -> DataFrame:

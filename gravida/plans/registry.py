@@ -1,22 +1,35 @@
 """Registry write jobs: registration, bulk load, visits, follow-ups and merges.
 
-Every job reads the input folder and writes what it changes to a new folder under the
-session's shared folder: appended rows as a table of their own, replaced tables as a whole
-new snapshot.  The folder being read is never written.  Each job returns its decisions.
+Every job takes its requests from the input folder, and reads and changes the tables of a target
+registry, where the next job finds the changes.  The target starts from the input folder's
+tables (:func:`gravida.sources.tables.open_registry`); without one, a new target is made under the
+session's shared folder.  The input folder is never written.  Each job returns its decisions and
+keeps refused records and counts in the target's ``reports`` folder.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import materialize, run_dir
-from ..operators import registry, sync
+from ..operators import registry, reports, sync
 from ..operators.ordering import new_keys
 from ..sources.registry import init_registry as create_registry
-from ..sources.tables import publish_snapshot, read_published, table_path, write_table
+from ..sources.tables import append_rows, open_registry, publish_snapshot, read_table, write_table
 from .common import AS_OF, NOW, load, risk_model
 
+
+
+def _target(spark: SparkSession, root: str, target: str | None, job: str) -> tuple[str, str]:
+    """The target registry, and a new folder in it for this run's reports."""
+    target = open_registry(spark, root, target or run_dir(spark, job))
+    return target, f"{target}/reports/{job}-{uuid.uuid4().hex[:12]}"
+
+
 INTAKE_ORDER = ["received_at", "intake_id"]
 
 
@@ -32,11 +45,11 @@ def init_registry(spark: SparkSession, root: str) -> DataFrame:
     return create_registry(spark, run_dir(spark, "registry"), seed_vhws=vhws)
 
 
-def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
+def apply_defaults(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
     """Requested visits shaped as appointments rows, omitted columns from their defaults."""
     (requests,) = load(spark, root, "appointment_requests")
     given = requests.select("request_id", "mother_id", "appointment_date", "appointment_type")
-    return registry.apply_defaults(given, "appointments", NOW, keep=["request_id"]).select(
+    return registry.apply_defaults(given, "appointments", now, keep=["request_id"]).select(
         "request_id", "mother_id", "appointment_date", "appointment_type", "status",
         "reminder_sent", "created_at")
 
@@ -58,91 +71,102 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     return checked.select("request_id", "accepted", "reasons", "orphan")
 
 
-def insert_or_ignore(spark: SparkSession, root: str) -> DataFrame:
+def insert_or_ignore(spark: SparkSession, root: str, target: str | None = None,
+                     now: dt.datetime = NOW) -> DataFrame:
     """Insert intake records, skipping nameless ones and taken phones; appends the inserted
     records as mothers rows and writes the inserted and skipped counts."""
-    (mothers,) = load(spark, root, "mothers")
+    target, out = _target(spark, root, target, "insert-or-ignore")
+    (mothers,) = load(spark, target, "mothers")
     batch = _intake_once(spark, root)
     decided = materialize(registry.insert_or_ignore(batch, mothers, INTAKE_ORDER))
     inserted = new_keys(decided.where("inserted"), mothers, "id", INTAKE_ORDER)
-    out = run_dir(spark, "insert-or-ignore")
-    write_table(registry.mothers_rows(inserted, NOW), out, "mothers_appended")
+    append_rows(registry.mothers_rows(inserted, now), target, "mothers")
     write_table(decided.groupBy().agg(
         F.count(F.when(F.col("inserted"), 1)).alias("inserted"),
         F.count(F.when(~F.col("inserted"), 1)).alias("skipped")), out, "summary")
     return decided.select("intake_id", "inserted")
 
 
-def register_mothers(spark: SparkSession, root: str) -> DataFrame:
-    """Validate, score and append intake records; refused ones go to a quarantine table."""
-    (mothers,) = load(spark, root, "mothers")
+def register_mothers(spark: SparkSession, root: str, target: str | None = None,
+                     now: dt.datetime = NOW) -> DataFrame:
+    """Validate, score and append intake records; refused ones go to a quarantine
+    table, and references to missing mothers or workers to an orphan report."""
+    target, out = _target(spark, root, target, "register-mothers")
+    (mothers,) = load(spark, target, "mothers")
     model = risk_model(spark, root)
     decided = materialize(registry.register_decisions(_intake_once(spark, root), mothers,
                                                       INTAKE_ORDER))
     accepted = new_keys(decided.where("accepted"), mothers, "id", INTAKE_ORDER)
+    accepted = materialize(accepted)
     scored = model.with_breakdown(model.predict(accepted))
-    out = run_dir(spark, "register-mothers")
-    write_table(registry.mothers_rows(scored, NOW), out, "mothers_appended")
+    append_rows(registry.mothers_rows(scored, now), target, "mothers")
     write_table(decided.where(~F.col("accepted")), out, "intake_quarantine")
+    tables = load(spark, target, "mothers", "vhws", "appointments", "follow_ups", "notifications")
+    write_table(reports.registry_orphans(*tables), out, "orphans")
     ids = accepted.select("intake_id", F.col("id").alias("mother_id"))
     return (decided.join(ids, "intake_id", "left")
             .select("intake_id", "accepted", "reasons", "mother_id"))
 
 
-def schedule_appointments(spark: SparkSession, root: str) -> DataFrame:
+def schedule_appointments(spark: SparkSession, root: str, target: str | None = None,
+                          now: dt.datetime = NOW) -> DataFrame:
     """Decide visit requests; accepted visits and refused requests are written apart."""
-    requests, mothers, appointments = load(spark, root, "appointment_requests", "mothers",
-                                           "appointments")
-    decisions, new_rows = registry.schedule_appointments(requests, mothers, appointments, NOW)
+    target, out = _target(spark, root, target, "schedule-appointments")
+    (requests,) = load(spark, root, "appointment_requests")
+    mothers, appointments = load(spark, target, "mothers", "appointments")
+    decisions, new_rows = registry.schedule_appointments(requests, mothers, appointments, now)
     decisions = materialize(decisions)
-    out = run_dir(spark, "schedule-appointments")
-    write_table(new_rows, out, "appointments_appended")
+    append_rows(new_rows, target, "appointments")
     write_table(decisions.where(~F.col("accepted")), out, "requests_refused")
     return decisions
 
 
-def create_follow_ups(spark: SparkSession, root: str) -> DataFrame:
-    """New pending tasks for every mother above 0.5, appended to a new table."""
-    mothers, follow_ups = load(spark, root, "mothers", "follow_ups")
-    tasks = registry.create_follow_ups(mothers, follow_ups, NOW)
-    out = run_dir(spark, "create-follow-ups")
-    write_table(tasks, out, "follow_ups_appended")
-    return spark.read.parquet(table_path(out, "follow_ups_appended"))
+def create_follow_ups(spark: SparkSession, root: str, target: str | None = None,
+                      now: dt.datetime = NOW) -> DataFrame:
+    """New pending tasks for every mother above 0.5, appended to the table."""
+    target, _ = _target(spark, root, target, "create-follow-ups")
+    mothers, follow_ups = load(spark, target, "mothers", "follow_ups")
+    tasks = registry.create_follow_ups(mothers, follow_ups, now)
+    return spark.read.schema(tasks.schema).parquet(append_rows(tasks, target, "follow_ups"))
 
 
-def complete_follow_ups(spark: SparkSession, root: str) -> DataFrame:
+def complete_follow_ups(spark: SparkSession, root: str, target: str | None = None,
+                        as_of: dt.date = AS_OF) -> DataFrame:
     """Apply completion requests and publish the new follow_ups version."""
-    follow_ups, mothers, actions = load(spark, root, "follow_ups", "mothers", "follow_up_actions")
-    updated = registry.complete_follow_ups(follow_ups, mothers, actions, AS_OF)
-    out = run_dir(spark, "complete-follow-ups")
-    publish_snapshot(updated, out, "follow_ups")
-    return read_published(spark, out, "follow_ups")
+    target, _ = _target(spark, root, target, "complete-follow-ups")
+    follow_ups, mothers = load(spark, target, "follow_ups", "mothers")
+    (actions,) = load(spark, root, "follow_up_actions")
+    updated = registry.complete_follow_ups(follow_ups, mothers, actions, as_of)
+    publish_snapshot(updated, target, "follow_ups")
+    return read_table(spark, target, "follow_ups")
 
 
-def bulk_load_cohort(spark: SparkSession, root: str) -> DataFrame:
+def bulk_load_cohort(spark: SparkSession, root: str, target: str | None = None,
+                     now: dt.datetime = NOW) -> DataFrame:
     """Clean, score and insert the whole cohort under placeholder identities; rows whose
-    phone is already registered are ignored.  Writes a new mothers snapshot and the
+    phone is already registered are ignored.  Appends to mothers and writes the
     inserted and ignored counts."""
-    cohort, mothers = load(spark, root, "cohort_raw", "mothers")
-    staged, decided = registry.bulk_load(cohort, mothers, risk_model(spark, root), NOW)
+    target, out = _target(spark, root, target, "bulk-load")
+    (cohort,), (mothers,) = load(spark, root, "cohort_raw"), load(spark, target, "mothers")
+    staged, decided = registry.bulk_load(cohort, mothers, risk_model(spark, root), now)
     new_rows = materialize(staged)
-    out = run_dir(spark, "bulk-load")
-    publish_snapshot(mothers.unionByName(new_rows.drop("row_id")), out, "mothers")
+    append_rows(new_rows.drop("row_id"), target, "mothers")
     write_table(decided.groupBy().agg(
         F.count(F.when(F.col("inserted"), 1)).alias("inserted"),
         F.count(F.when(~F.col("inserted"), 1)).alias("ignored")), out, "summary")
     return new_rows.select("id", "row_id", "name", "phone", "village", "risk_score")
 
 
-def pull_from_cloud(spark: SparkSession, root: str) -> DataFrame:
+def pull_from_cloud(spark: SparkSession, root: str, target: str | None = None,
+                    now: dt.datetime = NOW) -> DataFrame:
     """Merge pulled records into a new mothers snapshot; writes pulled and refused counts."""
-    mothers, remote = load(spark, root, "mothers", "remote_mothers")
-    merged, kept_local, refused = sync.merge_pulled(mothers, remote, NOW)
+    target, out = _target(spark, root, target, "pull-from-cloud")
+    (mothers,), (remote,) = load(spark, target, "mothers"), load(spark, root, "remote_mothers")
+    merged, kept_local, refused = sync.merge_pulled(mothers, remote, now)
     merged = materialize(merged)
     incoming = merged.where(F.col("source") == "remote").drop("source")
-    snapshot = kept_local.unionByName(registry.mothers_rows(incoming, NOW))
-    out = run_dir(spark, "pull-from-cloud")
-    publish_snapshot(snapshot, out, "mothers")
+    snapshot = kept_local.unionByName(registry.mothers_rows(incoming, now))
+    publish_snapshot(snapshot, target, "mothers")
     summary = merged.where(F.col("source") == "remote").agg(F.count(F.lit(1)).alias("pulled")) \
         .withColumn("refused", refused.agg(F.count(F.lit(1))).scalar())
     write_table(summary, out, "summary")

@@ -7,14 +7,25 @@ CSV under the session's shared folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..config import run_dir
+from ..config import materialize, run_dir
 from ..operators import messaging, reports, worklists
 from ..sources.csv import export_csv
+from ..sources.tables import append_rows, open_registry, publish_snapshot
 from .common import AS_OF, NOW, SENDER, load
 
 
+def _exported(worklist: DataFrame, name: str, *order) -> DataFrame:
+    """``worklist``, computed once, exported as CSV and returned in ``order``."""
+    once = materialize(worklist).orderBy(*order)
+    export_csv(once, f"{run_dir(worklist.sparkSession, name)}/csv")
+    return once
+
+
 def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Headline counts for the dashboard."""
     mothers, appointments = load(spark, root, "mothers", "appointments")
@@ -31,24 +42,21 @@ def high_risk_worklist(spark: SparkSession, root: str) -> DataFrame:
     """Top twenty mothers above 0.5 with triage level; also exported as CSV."""
     (mothers,) = load(spark, root, "mothers")
     out = reports.high_risk_worklist(mothers)
-    export_csv(out, f"{run_dir(spark, 'high-risk-worklist')}/csv")
-    return out
+    return _exported(out, "high-risk-worklist", F.desc("risk_score"), "id")
 
 
 def risk_watchlist(spark: SparkSession, root: str) -> DataFrame:
     """Every mother above 0.4 with due date and colour; also exported as CSV."""
     (mothers,) = load(spark, root, "mothers")
     out = reports.risk_watchlist(mothers)
-    export_csv(out, f"{run_dir(spark, 'risk-watchlist')}/csv")
-    return out
+    return _exported(out, "risk-watchlist", F.desc("risk_score"), "id")
 
 
-def overdue_appointments(spark: SparkSession, root: str) -> DataFrame:
+def overdue_appointments(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Overdue visits with contacts and triage level; also exported as CSV."""
     appointments, mothers = load(spark, root, "appointments", "mothers")
-    out = worklists.overdue_appointments(appointments, mothers, AS_OF)
-    export_csv(out, f"{run_dir(spark, 'overdue-appointments')}/csv")
-    return out
+    out = worklists.overdue_appointments(appointments, mothers, as_of)
+    return _exported(out, "overdue-appointments", F.desc_nulls_last("risk_score"), "appointment_id")
 
 
 def pending_follow_ups(spark: SparkSession, root: str) -> DataFrame:
@@ -123,10 +131,10 @@ def vhw_caseload(spark: SparkSession, root: str) -> DataFrame:
     return reports.vhw_caseload(follow_ups, vhws)
 
 
-def village_attendance(spark: SparkSession, root: str) -> DataFrame:
+def village_attendance(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Attended, missed and overdue visits and the attendance rate per village."""
     appointments, mothers = load(spark, root, "appointments", "mothers")
-    return reports.village_attendance(appointments, mothers, AS_OF)
+    return reports.village_attendance(appointments, mothers, as_of)
 
 
 def approx_village_risk_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -153,15 +161,18 @@ def registry_orphans(spark: SparkSession, root: str) -> DataFrame:
     return reports.registry_orphans(*tables)
 
 
-def appointment_reminders(spark: SparkSession, root: str) -> DataFrame:
-    """Reminders for upcoming visits, appended to a copy of the outbox as pending messages."""
-    from ..sources.tables import write_table
-
-    appointments, mothers, notifications = load(spark, root, "appointments", "mothers",
+def appointment_reminders(spark: SparkSession, root: str, target: str | None = None,
+                          as_of: dt.date = AS_OF, now: dt.datetime = NOW) -> DataFrame:
+    """Reminders for upcoming visits, appended to the outbox as pending messages."""
+    target = open_registry(spark, root, target or run_dir(spark, "appointment-reminders"))
+    appointments, mothers, notifications = load(spark, target, "appointments", "mothers",
                                                 "notifications")
-    reminders = messaging.appointment_reminders(appointments, mothers, AS_OF, SENDER)
-    out = run_dir(spark, "appointment-reminders")
-    write_table(messaging.outbox_rows(reminders, notifications, NOW), out, "notifications_appended")
+    reminders = materialize(messaging.appointment_reminders(appointments, mothers, as_of, SENDER))
+    append_rows(messaging.outbox_rows(reminders, notifications, now), target, "notifications")
+    # A visit is reminded once: the next run passes over it.
+    sent = reminders.select(F.col("appointment_id").alias("id"), F.lit(True).alias("_sent"))
+    publish_snapshot(appointments.join(sent, "id", "left").withColumn(
+        "reminder_sent", F.coalesce("_sent", "reminder_sent")).select(*appointments.columns), target, "appointments")
     return reminders.select("appointment_id", "phone", "message")
 
 
@@ -189,13 +200,30 @@ def expected_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return reports.expected_deliveries(mothers)
 
 
-def worker_backlog(spark: SparkSession, root: str) -> DataFrame:
+def worker_backlog(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
     """Pending tasks per worker by age on the reporting date."""
     follow_ups, vhws = load(spark, root, "follow_ups", "vhws")
-    return reports.worker_backlog(follow_ups, vhws, NOW)
+    return reports.worker_backlog(follow_ups, vhws, now)
 
 
-def reminder_coverage(spark: SparkSession, root: str) -> DataFrame:
+def reminder_coverage(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Upcoming visits per village: reminded, and reachable by phone."""
     appointments, mothers = load(spark, root, "appointments", "mothers")
-    return reports.reminder_coverage(appointments, mothers, AS_OF)
+    return reports.reminder_coverage(appointments, mothers, as_of)
+
+
+def visit_gaps(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Mothers who wait more than four weeks from their last attended to their next visit."""
+    appointments, mothers = load(spark, root, "appointments", "mothers")
+    return worklists.visit_gaps(appointments, mothers, as_of)
+
+
+def risk_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Registrations per month and risk band, with the band's share of the month."""
+    (mothers,) = load(spark, root, "mothers")
+    return reports.risk_mix_by_month(mothers)
+
+
+def care_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Every registration, visit, task and message of each mother, in order."""
+    return reports.care_timeline(*load(spark, root, "mothers", "appointments", "follow_ups", "notifications"))

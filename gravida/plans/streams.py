@@ -2,33 +2,38 @@
 
 Each job streams the folder's table files through its checkpoint, then restarts from the
 same checkpoint once more; the second run finds nothing new, which is the exactly-once
-behaviour a scheduled job relies on.  The result is read from what the stream committed.
+behaviour a scheduled job relies on.  A later run with the same ``work`` folder goes on from there.  The result is read from what the stream committed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import run_dir
+from ..sources.tables import stream_source
 from ..streaming import registrations, sync
 from .common import NOW, load, risk_model
 
 
-def stream_registrations(spark: SparkSession, root: str) -> DataFrame:
+def stream_registrations(spark: SparkSession, root: str, work: str | None = None,
+                         now: dt.datetime = NOW) -> DataFrame:
     """Register the intake table as a stream, run twice from one checkpoint; committed decisions."""
     (mothers,) = load(spark, root, "mothers")
     model = risk_model(spark, root)
-    work = run_dir(spark, "stream-registrations")
+    work = work or run_dir(spark, "stream-registrations")
+    source, glob = stream_source(spark, root, "intake_forms")
     for _run in range(2):
-        registrations.stream_registrations(spark, root, mothers, f"{work}/out", f"{work}/checkpoint",
-                                           model, NOW, file_glob="intake_forms.parquet")
+        registrations.stream_registrations(spark, source, mothers, f"{work}/out", f"{work}/checkpoint",
+                                           model, now, file_glob=glob)
     return registrations.decisions(spark, f"{work}/out")
 
 
-def stream_sync(spark: SparkSession, root: str) -> DataFrame:
+def stream_sync(spark: SparkSession, root: str, work: str | None = None, now: dt.datetime = NOW) -> DataFrame:
     """Ship the mothers table as a stream, run twice from one checkpoint; shipped payloads."""
-    work = run_dir(spark, "stream-sync")
+    work = work or run_dir(spark, "stream-sync")
+    source, glob = stream_source(spark, root, "mothers")
     for _run in range(2):
-        sync.stream_sync(spark, root, f"{work}/out", f"{work}/checkpoint", NOW,
-                         file_glob="mothers.parquet")
+        sync.stream_sync(spark, source, f"{work}/out", f"{work}/checkpoint", now, file_glob=glob)
     return sync.shipped(spark, f"{work}/out")

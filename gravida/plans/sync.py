@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import materialize, run_dir
 from ..operators import sync, worklists
 from ..sources.csv import export_csv, read_exported
-from ..sources.tables import read_table, write_table
+from ..sources.tables import append_rows, open_registry, read_table, write_table
 from .common import AS_OF, NOW, load
 
 
@@ -22,37 +25,36 @@ def sync_payloads(spark: SparkSession, root: str) -> DataFrame:
     return sync.sync_payloads(incremental_extract(spark, root))
 
 
-def append_sync_log(spark: SparkSession, root: str) -> DataFrame:
-    """Log one successful sync per extracted record in a copy of the log; also writes the
-    number of rows appended."""
-    rows = sync.sync_log_rows(incremental_extract(spark, root), NOW)
-    out = run_dir(spark, "append-sync-log")
-    write_table(rows, out, "sync_log_appended")
-    appended = read_table(spark, out, "sync_log_appended")
-    write_table(appended.groupBy().count().withColumnRenamed("count", "appended"), out, "summary")
-    return appended
+def append_sync_log(spark: SparkSession, root: str, target: str | None = None,
+                    now: dt.datetime = NOW) -> DataFrame:
+    """Log one successful sync per extracted record; returns the rows appended to the log."""
+    target = open_registry(spark, root, target or run_dir(spark, "append-sync-log"))
+    rows = sync.sync_log_rows(incremental_extract(spark, target), now)
+    return spark.read.schema(rows.schema).parquet(append_rows(rows, target, "sync_log"))
+
 
+def sync_to_cloud(spark: SparkSession, root: str, target: str | None = None,
+                  now: dt.datetime = NOW) -> DataFrame:
+    """Ship the mothers registered since the last sync as payloads and log each of them.
 
-def sync_to_cloud(spark: SparkSession, root: str) -> DataFrame:
-    """Extract, build payloads, and log each shipped record (appended log rows and the
-    number synced are written to a new folder)."""
-    extracted = materialize(incremental_extract(spark, root))
-    out = run_dir(spark, "sync-to-cloud")
-    payloads = sync.sync_payloads(extracted)
-    write_table(payloads, out, "outgoing")
-    write_table(sync.sync_log_rows(extracted, NOW), out, "sync_log_appended")
-    write_table(extracted.groupBy().count().withColumnRenamed("count", "records_synced"), out,
-                "summary")
-    return spark.read.parquet(f"{out}/outgoing.parquet")
+    Payloads are written for delivery to the target registry's ``reports`` folder before the log
+    says that they were shipped.
+    """
+    target = open_registry(spark, root, target or run_dir(spark, "sync-to-cloud"))
+    extracted = materialize(incremental_extract(spark, target))
+    out = f"{target}/reports/sync-to-cloud-{uuid.uuid4().hex[:12]}"
+    write_table(sync.sync_payloads(extracted), out, "outgoing")
+    append_rows(sync.sync_log_rows(extracted, now), target, "sync_log")
+    return read_table(spark, out, "outgoing")
 
 
 EXPORT_COLUMNS = ["appointment_id", "mother_id", "name", "phone", "village", "risk_score",
                   "appointment_date", "appointment_type", "triage_level"]
 
 
-def export_csv_job(spark: SparkSession, root: str) -> DataFrame:
+def export_csv_job(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Write the overdue-visit worklist as a CSV folder and read it back as text."""
     appointments, mothers = load(spark, root, "appointments", "mothers")
-    overdue = worklists.overdue_appointments(appointments, mothers, AS_OF)
+    overdue = worklists.overdue_appointments(appointments, mothers, as_of)
     path = export_csv(overdue, f"{run_dir(spark, 'export-overdue')}/csv")
     return read_exported(spark, path, EXPORT_COLUMNS)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +57,15 @@ def read_cohort_csv(spark: SparkSession, path: str, schema: T.StructType = COHOR
     return raw.select(*cols)
 
 
+def plain_decimal(value: Column) -> Column:
+    """A double as text in its shortest exact decimal form, without an exponent where 38 digits
+    (18 of them after the point) can hold it."""
+    text = value.cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    exact = digits.try_cast("double") == value
+    return F.when(text.contains("E") & exact, digits).otherwise(text)
+
+
 def export_csv(df: DataFrame, path: str, partitions: int | None = None) -> str:
     """Write ``df`` as a CSV folder with a header line; returns the folder.
 
@@ -64,10 +73,13 @@ def export_csv(df: DataFrame, path: str, partitions: int | None = None) -> str:
     large worklist is written in parallel.
     """
     out = df.coalesce(partitions) if partitions else df
+    out = out.withColumns({f.name: plain_decimal(F.col(f.name)) for f in df.schema
+                           if isinstance(f.dataType, T.DoubleType)})
     (out.write.options(**_CSV_OPTIONS)
      .option("nullValue", "").option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("dateFormat", "yyyy-MM-dd").mode("errorifexists").csv(path))
+     .option("dateFormat", "yyyy-MM-dd").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+     .mode("errorifexists").csv(path))
     return path
 
 

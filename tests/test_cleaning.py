@@ -119,10 +119,3 @@ def test_align_features_zero_for_missing(spark):
     df = spark.createDataFrame([(1, 30, None)], "intake_id long, age int, bmi double")
     features = cleaning.align_features(df).first().features
     assert len(features) == 18 and features[0] == 30.0 and features[1:] == [0.0] * 17
-
-
-def test_label_cohort_with_noise_column(spark):
-    df = spark.createDataFrame([(1, 141.0, 36.0, 0), (2, 141.0, 36.0, 1), (3, None, None, -5)],
-                               "row_id long, blood_pressure double, age double, noise int")
-    got = {r.row_id: (r.rule_points, r.rule_level) for r in cleaning.label_cohort(df, noise="noise").collect()}
-    assert got == {1: (30, "Low"), 2: (31, "Medium"), 3: (-5, "Low")}

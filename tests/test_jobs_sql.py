@@ -4,17 +4,14 @@ import os
 
 import pytest
 
-from gravida.operators import cleaning, messaging, registry, reports, sync, worklists
+from gravida.operators import cleaning, messaging, registry, reports, sync
 from gravida.plans import cohort as cohort_jobs
 from gravida.plans import registry as registry_jobs
 from gravida.plans import reports as jobs
-from gravida.plans import sync as sync_jobs
 
 from .sqlcheck import duck, ordered_prefix, same_rows
 
 CASES = [
-    (jobs.overdue_appointments, worklists.OVERDUE_APPOINTMENTS_SQL, True),
-    (jobs.pending_follow_ups, worklists.PENDING_FOLLOW_UPS_SQL, True),
     (jobs.dashboard_kpis, reports.DASHBOARD_KPIS_SQL, False),
     (jobs.table_counts, reports.TABLE_COUNTS_SQL, False),
     (jobs.recent_mothers, reports.RECENT_MOTHERS_SQL, True),
@@ -33,8 +30,6 @@ CASES = [
     (jobs.verify_registration, reports.VERIFY_REGISTRATION_SQL, False),
     (jobs.registry_orphans, reports.REGISTRY_ORPHANS_SQL, False),
     (jobs.appointment_reminders, messaging.APPOINTMENT_REMINDERS_SQL, False),
-    (sync_jobs.incremental_extract, sync.INCREMENTAL_EXTRACT_SQL, False),
-    (sync_jobs.append_sync_log, sync.APPEND_SYNC_LOG_SQL, False),
     (jobs.risk_alerts, messaging.RISK_ALERTS_SQL, False),
     (jobs.probability_breakdown, messaging.PROBABILITY_BREAKDOWN_SQL, False),
     (cohort_jobs.parse_systolic, cleaning.PARSE_SYSTOLIC_SQL, False),

@@ -73,17 +73,3 @@ def test_breakdown_round_trip(spark, trained):
     assert list(parsed) == ["risk_level", "risk_score", "all_probabilities", "feature_importance"]
     assert parsed["risk_score"] == row.risk_score and parsed["all_probabilities"] == row.all_probabilities
     assert parsed["feature_importance"] == model.importances
-
-
-def test_legacy_labels_rename_by_index(spark, trained):
-    model, _ = trained
-    df = spark.createDataFrame([(1, *[0.0] * len(FEATURES))],
-                               "k long, " + ", ".join(f"{c} double" for c in FEATURES))
-    fitted = model.predict(df).first()
-    legacy = model.predict(df, legacy_labels=True).first()
-    # class indices are alphabetical (Critical, High, Low, Medium); legacy names read them
-    # in severity order (Low, Medium, High, Critical)
-    rename = {"Critical": "Low", "High": "Medium", "Low": "High", "Medium": "Critical"}
-    assert legacy.risk_level == rename[fitted.risk_level]
-    assert {rename[k]: v for k, v in fitted.all_probabilities.items()} == legacy.all_probabilities
-    assert legacy.severity == fitted.severity and legacy.risk_score == fitted.risk_score
