@@ -48,6 +48,7 @@ class RiskModel:
     importances: dict[str, float] = field(default_factory=dict)
     means: dict[str, float] = field(default_factory=dict)
     scales: dict[str, float] = field(default_factory=dict)
+    training_rows: int = 0
 
     # --- persistence -------------------------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> None:
@@ -56,7 +57,7 @@ class RiskModel:
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
         meta = json.dumps({"classes": self.classes, "features": self.features,
                            "importances": self.importances, "means": self.means,
-                           "scales": self.scales})
+                           "scales": self.scales, "training_rows": self.training_rows})
         spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").text(
             f"{path}/metadata")
 
@@ -152,7 +153,8 @@ def fit_risk_model(train: DataFrame, rounds: int = GBT_ROUNDS, step: float = GBT
         for i in range(len(INDEXED_CLASSES))])
     # The partitions and the order in them depend on the rows alone, never on the cluster: the
     # trees' sampled split candidates, and so the model, are the same on every run.
-    parts = max(1, -(-prepared.count() // ROWS_PER_PARTITION))
+    rows = prepared.count()
+    parts = max(1, -(-rows // ROWS_PER_PARTITION))
     if order:
         prepared = prepared.repartition(parts, *order).sortWithinPartitions(*order)
     else:
@@ -182,7 +184,8 @@ def fit_risk_model(train: DataFrame, rounds: int = GBT_ROUNDS, step: float = GBT
     total = sum(importance) or 1.0
     importances = {c: importance[j] / total for j, c in enumerate(FEATURES)}
     pipeline = PipelineModel(stages=[scaler, assembler, *models])
-    return RiskModel(pipeline=pipeline, importances=importances, means=means, scales=scales)
+    return RiskModel(pipeline=pipeline, importances=importances, means=means, scales=scales,
+                     training_rows=rows)
 
 
 def train_risk_model(cohort_raw: DataFrame, rounds: int = GBT_ROUNDS,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import ntz_literal
@@ -30,12 +30,32 @@ def incremental_extract(rows: DataFrame, sync_log: DataFrame, table: str = "moth
     return rows.where(F.col(time_col) > sync_cutoff(sync_log, table).scalar())
 
 
+def payload_text(columns: list[str]) -> Column:
+    """JSON text of the named columns, NULL written as null."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false",
+                                          "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+
+
 def sync_payloads(rows: DataFrame, key: str = "id") -> DataFrame:
-    """``record_id`` and ``payload``: JSON of every column by name, NULL written as null."""
-    return rows.select(F.col(key).alias("record_id"),
-                       F.to_json(F.struct(*[F.col(c) for c in rows.columns]),
-                                 {"ignoreNullFields": "false",
-                                  "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("payload"))
+    """``record_id`` and ``payload``: JSON of every column by name."""
+    return rows.select(F.col(key).alias("record_id"), payload_text(rows.columns).alias("payload"))
+
+
+def missed_records(rows: DataFrame, sync_log: DataFrame, table: str = "mothers", key: str = "id",
+                   time_col: str = "created_at") -> DataFrame:
+    """Rows that :func:`incremental_extract` will never ship again although no attempt succeeded.
+
+    They are not newer than the cut-off, or have no creation time.  ``record_id``, ``reason``
+    (``failed`` after attempts, else ``never_tried``), ``last_tried`` and ``payload``.
+    """
+    tries = sync_log.where(F.col("table_name") == table).groupBy(F.col("record_id").alias("_record")).agg(
+        F.max("sync_time").alias("_tried"), F.bool_or(F.col("status") == "success").alias("_done"))
+    passed_over = F.col(time_col).isNull() | (F.col(time_col) <= sync_cutoff(sync_log, table).scalar())
+    return rows.where(passed_over).join(tries, F.col(key) == F.col("_record"), "left") \
+        .where(~F.coalesce("_done", F.lit(False))).select(
+            F.col(key).alias("record_id"),
+            F.when(F.col("_record").isNull(), "never_tried").otherwise("failed").alias("reason"),
+            F.col("_tried").alias("last_tried"), payload_text(rows.columns).alias("payload"))
 
 
 def sync_log_rows(rows: DataFrame, now: dt.datetime, table: str = "mothers",

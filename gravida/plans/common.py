@@ -54,10 +54,14 @@ def risk_model(spark: SparkSession, root: str, retrain: bool = False) -> RiskMod
     path = model_dir(spark, root)
     if path in _MODELS and not retrain:
         return _MODELS[path]
+    return saved_model(spark, path, read_table(spark, root, "cohort_raw"), retrain)
+
+
+def saved_model(spark: SparkSession, path: str, cohort: DataFrame, retrain: bool = False) -> RiskModel:
+    """The model saved in ``path``; without one, or to ``retrain``, trained on ``cohort`` and saved there."""
     if _complete(spark, path) and not retrain:
         model = RiskModel.load(spark, path)
     else:
-        (cohort,) = load(spark, root, "cohort_raw")
         model, split = train_risk_model(cohort)
         model.save(spark, path)
         _SPLITS[path] = split
@@ -76,5 +80,5 @@ def forget_models() -> None:
     _SPLITS.clear()
 
 
-__all__ = ["AS_OF", "NOW", "SENDER", "load", "risk_model", "model_dir", "forget_models",
+__all__ = ["AS_OF", "NOW", "SENDER", "load", "risk_model", "saved_model", "model_dir", "forget_models",
            "training_split", "split_accuracy"]

@@ -6,6 +6,8 @@ every scoring job loads that bundle (see :func:`gravida.plans.common.risk_model`
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from ..operators import cleaning, metrics, worklists
 from ..operators.model import RiskModel, prepare_training_rows
 from ..operators.split import stratified_split
 from ..sources.tables import open_registry, publish_snapshot
-from .common import load, model_dir, risk_model, training_split
+from .common import load, model_dir, risk_model, saved_model, training_split
 
 
 def _split_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -132,3 +134,27 @@ def model_round_trip(spark: SparkSession, root: str) -> DataFrame:
                                    lambda k: F.abs(F.col("_a")[k] - F.col("_b")[k])))
     return (before.join(after, "intake_id")
             .select("intake_id", "level_before", "level_after", diff.alias("max_prob_diff")))
+
+
+def refresh_risk_model(spark: SparkSession, root: str, retrain: bool = False) -> DataFrame:
+    """The model of the whole cohort beside the one from before the last source file arrived.
+
+    Both are judged on the last file's rows that the refreshed model was not trained on.  Saved
+    models are reused while the cohort stays the same, except to ``retrain``.
+    """
+    (cohort,) = load(spark, root, "cohort_raw")
+    models = {"refreshed": risk_model(spark, root, retrain)}
+    split = training_split(spark, root)
+    if split is None:
+        split = _split_rows(spark, root)
+    last = cohort.agg(F.max("source_file")).first()[0]
+    earlier = cohort.where(F.col("source_file") != last)
+    if not earlier.isEmpty():
+        models["previous"] = saved_model(spark, f"{model_dir(spark, root)}/previous", earlier, retrain)
+    judged = materialize(split.where(F.col("split").isin("test", "both") & (F.col("source_file") == last))
+                         .withColumnRenamed("risk_level", "truth"))
+    figures = [m.predict(judged).agg(
+        F.lit(name).alias("model"), F.lit(m.training_rows).cast("long").alias("training_rows"),
+        F.count("*").alias("test_rows"), F.avg((F.col("risk_level") == F.col("truth")).cast("double")).alias("accuracy"))
+        for name, m in models.items()]
+    return reduce(DataFrame.unionByName, figures)

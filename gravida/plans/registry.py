@@ -21,7 +21,7 @@ from ..operators.ordering import new_keys
 from ..sources.registry import init_registry as create_registry
 from ..sources.tables import append_rows, open_registry, publish_snapshot, read_table, write_table
 from .common import AS_OF, NOW, load, risk_model
-
+from .sync import sync_to_cloud
 
 
 def _target(spark: SparkSession, root: str, target: str | None, job: str) -> tuple[str, str]:
@@ -171,3 +171,34 @@ def pull_from_cloud(spark: SparkSession, root: str, target: str | None = None,
         .withColumn("refused", refused.agg(F.count(F.lit(1))).scalar())
     write_table(summary, out, "summary")
     return merged
+
+
+UPDATE_TIME = dt.datetime(2025, 1, 15)
+
+
+def registry_update(spark: SparkSession, root: str, target: str | None = None,
+                    now: dt.datetime = UPDATE_TIME) -> DataFrame:
+    """Register arrivals, book requested visits, ship changes and merge the upstream copy.
+
+    Each step works on the registry as the step before left it.  One row per mother afterwards:
+    where her record comes from, whether this run shipped it, the visits it booked for her, and
+    how many of her visits are overdue.
+    """
+    target, _ = _target(spark, root, target, "registry-update")
+    registered = materialize(register_mothers(spark, root, target, now).where("accepted")
+                             .select(F.col("mother_id").alias("id"), F.lit(True).alias("_new")))
+    booked = schedule_appointments(spark, root, target, now).where("accepted") \
+        .select(F.col("appointment_id").alias("id"), F.lit(True).alias("_booked"))
+    shipped = sync_to_cloud(spark, root, target, now).select(F.col("record_id").alias("id")).distinct() \
+        .withColumn("_shipped", F.lit(True))
+    merged = pull_from_cloud(spark, root, target, now)
+    overdue = (F.col("status") == "Scheduled") & (F.col("appointment_date") < F.lit(now.date()))
+    visits = read_table(spark, target, "appointments").select("id", "mother_id", "status", "appointment_date") \
+        .join(booked, "id", "left").groupBy(F.col("mother_id").alias("id")) \
+        .agg(F.count("_booked").alias("_booked"), F.count_if(overdue).alias("_overdue"))
+    return merged.join(registered, "id", "left").join(shipped, "id", "left").join(visits, "id", "left").select(
+        "id", "name", "phone", "village",
+        F.when((F.col("source") == "local") & F.col("_new"), "intake").otherwise(F.col("source")).alias("source"),
+        F.coalesce("_shipped", F.lit(False)).alias("shipped"),
+        F.coalesce("_booked", F.lit(0)).cast("long").alias("booked"),
+        F.coalesce("_overdue", F.lit(0)).cast("long").alias("overdue"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import materialize, run_dir
-from ..operators import messaging, reports, worklists
+from ..operators import messaging, monitoring, reports, worklists
 from ..sources.csv import export_csv
 from ..sources.tables import append_rows, open_registry, publish_snapshot
 from .common import AS_OF, NOW, SENDER, load
@@ -227,3 +227,13 @@ def risk_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
 def care_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Every registration, visit, task and message of each mother, in order."""
     return reports.care_timeline(*load(spark, root, "mothers", "appointments", "follow_ups", "notifications"))
+
+
+def duplicate_mothers(spark: SparkSession, root: str) -> DataFrame:
+    """Mothers who share name, village and age with another record, by group."""
+    return monitoring.duplicate_mothers(*load(spark, root, "mothers"))
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per risk feature, how registered mothers differ from the training cohort."""
+    return monitoring.feature_drift(*load(spark, root, "cohort_raw", "mothers"))

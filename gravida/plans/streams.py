@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import run_dir
 from ..sources.tables import stream_source
-from ..streaming import registrations, sync
+from ..streaming import deliveries, registrations, sync
 from .common import NOW, load, risk_model
 
 
@@ -37,3 +37,12 @@ def stream_sync(spark: SparkSession, root: str, work: str | None = None, now: dt
     for _run in range(2):
         sync.stream_sync(spark, source, f"{work}/out", f"{work}/checkpoint", now, file_glob=glob)
     return sync.shipped(spark, f"{work}/out")
+
+
+def stream_device_deliveries(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Deliveries per field device from the intake table as a stream, run twice from one checkpoint."""
+    work = work or run_dir(spark, "stream-device-deliveries")
+    source, glob = stream_source(spark, root, "intake_forms")
+    for _run in range(2):
+        deliveries.stream_deliveries(spark, source, f"{work}/out", f"{work}/checkpoint", file_glob=glob)
+    return deliveries.device_report(spark, f"{work}/out")

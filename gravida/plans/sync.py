@@ -48,6 +48,21 @@ def sync_to_cloud(spark: SparkSession, root: str, target: str | None = None,
     return read_table(spark, out, "outgoing")
 
 
+def resync_missed_mothers(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Ship the mothers that :func:`sync_to_cloud` passes over for good, and log each of them.
+
+    The log dates them at the present cut-off, so newer mothers still wait for the ordinary sync.
+    """
+    target = open_registry(spark, root, target or run_dir(spark, "resync-missed-mothers"))
+    mothers, log = load(spark, target, "mothers", "sync_log")
+    out = f"{target}/reports/resync-missed-mothers-{uuid.uuid4().hex[:12]}"
+    write_table(sync.missed_records(mothers, log), out, "outgoing")
+    missed = read_table(spark, out, "outgoing")
+    cutoff = sync.sync_cutoff(log).first()[0]
+    append_rows(sync.sync_log_rows(missed, cutoff, key="record_id"), target, "sync_log")
+    return missed
+
+
 EXPORT_COLUMNS = ["appointment_id", "mother_id", "name", "phone", "village", "risk_score",
                   "appointment_date", "appointment_type", "triage_level"]
 
