@@ -3,7 +3,8 @@
 Several simple judges look at every text and call it good, call it bad or abstain.  Expectation-
 maximisation over how often each combination of calls occurs estimates how reliable each judge
 is, and so how likely a text is good given its calls.  Those likelihoods train a linear scorer
-over hashed byte trigrams, which then judges every text, also where all judges abstain.
+over hashed byte trigrams and the distances at which words recur, which then judges every text,
+also where all judges abstain.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from .shingles import word_hashes
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
 BUCKETS = 2048
+GAPS = 8  # distances at which words recur: 1, 2-3, 4-7 ... words back
 SAMPLE = 8000  # texts that the scorer is trained on
 FALSE_ALARMS = 0.002  # judges are so strict that each complains about this share of good texts at most
 
@@ -86,13 +88,19 @@ def estimate(counts: dict[int, int], judges: int = 6, rounds: int = 100) -> dict
 
 
 def features(text: str) -> np.ndarray:
-    """Square roots of the shares of hashed byte trigrams: a vector of length one, or zero for
-    texts of fewer than three bytes."""
+    """Square roots of the shares of hashed byte trigrams, then of the shares of words that last
+    occurred at each distance; zero for texts of fewer than three bytes."""
+    out = np.zeros(BUCKETS + GAPS, np.float32)
     raw = np.frombuffer(text.encode(), np.uint8).astype(np.uint32)
-    if len(raw) < 3:
-        return np.zeros(BUCKETS, np.float32)
-    grams = (raw[:-2] << 16 | raw[1:-1] << 8 | raw[2:]) * np.uint32(2654435761)
-    return np.sqrt(np.bincount(grams >> np.uint32(21), minlength=BUCKETS) / len(grams)).astype(np.float32)
+    if len(raw) >= 3:
+        grams = (raw[:-2] << 16 | raw[1:-1] << 8 | raw[2:]) * np.uint32(2654435761)
+        out[:BUCKETS] = np.bincount(grams >> np.uint32(21), minlength=BUCKETS) / len(grams)
+        words = word_hashes(text)
+        order = np.argsort(words, kind="stable")
+        back = np.diff(order)[np.diff(words[order]) == 0]
+        level = np.minimum(np.log2(back).astype(int), GAPS - 1)
+        out[BUCKETS:] = np.bincount(level, minlength=GAPS) / max(len(words), 1)
+    return np.sqrt(out)
 
 
 def fit(x: np.ndarray, y: np.ndarray, steps: int = 300, rate: float = 20.0, decay: float = 1e-5) -> np.ndarray:
@@ -139,9 +147,9 @@ def classify(docs: DataFrame, sample: int = SAMPLE, threshold: float = 0.3, key:
     drawn = rows.where(F.xxhash64(key) <= F.lit(chosen)).mapInArrow(learn, "x binary, y double") \
         .limit(sample).toArrow() if chosen is not None else None
     if drawn is None:
-        weights = np.zeros(BUCKETS + 1, np.float32)
+        weights = np.zeros(BUCKETS + GAPS + 1, np.float32)
     else:
-        x = np.frombuffer(b"".join(drawn.column("x").to_pylist()), np.float32).reshape(-1, BUCKETS)
+        x = np.frombuffer(b"".join(drawn.column("x").to_pylist()), np.float32).reshape(-1, BUCKETS + GAPS)
         weights = fit(x, drawn.column("y").to_numpy().astype(np.float32))
 
     schema = T.StructType([rows.schema[0], T.StructField("weak_label", T.DoubleType()),

@@ -76,8 +76,16 @@ def test_estimate_finds_the_reliable_judge():
 def test_classifier_agrees_with_hand_labels(spark, data_root):
     root = os.path.join(data_root, "sf0.1")
     judged = weak_labels.classify(read_table(spark, root, "documents")).join(read_table(spark, root, "labels"), "doc_id").toPandas()
-    assert judged[judged.quality == 1].kept.mean() > 0.97
-    assert judged[judged.quality == 0].kept.mean() < 0.25
+    assert judged[judged.quality == 1].kept.mean() > 0.99
+    assert judged[judged.quality == 0].kept.mean() < 0.05
+
+
+def test_features_see_words_that_recur():
+    gaps = lambda text: (weak_labels.features(text)[weak_labels.BUCKETS:] ** 2).round(3).tolist()
+    assert gaps("one two three four") == [0] * 8
+    assert gaps("a A a b") == [0.5] + [0] * 7
+    assert gaps("one two one two") == [0, 0.5] + [0] * 6
+    assert gaps("x") == gaps("") == gaps(" \n  ") == [0] * 8
 
 
 def test_classifier_on_odd_rows(spark):
