@@ -19,7 +19,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..config import materialize
 
@@ -91,61 +90,26 @@ def running_totals(df: DataFrame, order: Sequence, weights: Sequence[str],
     """Add ``cum_<w>`` for each weight column: the inclusive running sum of ``w`` within each
     group, in ``order``.
 
-    Rows are range-partitioned on (group, order) and sorted; each task sums its own rows with
-    NumPy over Arrow batches, carrying the total from one batch to the next; the totals of
-    earlier partitions are then added from a table of one row per (partition, group).  No
-    task ever holds more than its range of rows, however large a group is.
+    Rows are cut into ranges of (group, order) and summed inside each range; the totals of
+    earlier ranges are then added from a table of one row per (range, group).  No task ever
+    holds more than its range of rows, however large a group is.
     """
-    import numpy as np
-    import pandas as pd
-
     n = num_partitions or _range_partitions(df)
-    keys = [F.col(g) for g in group] + [F.col(o) if isinstance(o, str) else o for o in order]
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_part", F.spark_partition_id()))
-    group = list(group)
-    weights = list(weights)
-    cum_fields = [T.StructField(f"_local_{w}", T.DoubleType(), False) for w in weights]
-    schema = T.StructType(ranged.schema.fields + cum_fields)
-
-    def local_sums(batches):
-        carry: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(**{f"_local_{w}": pd.Series(dtype="float64") for w in weights})
-                continue
-            keys_frame = pdf[group].astype(object).where(pdf[group].notna(), None) if group else None
-            out = {}
-            for w in weights:
-                values = pdf[w].fillna(0).to_numpy(dtype="float64")
-                if not group:
-                    sums = np.cumsum(values) + carry.get(((), w), 0.0)
-                    carry[((), w)] = float(sums[-1])
-                else:
-                    sums = np.empty(len(values))
-                    labels = [tuple(r) for r in keys_frame.itertuples(index=False, name=None)]
-                    codes, uniques = pd.factorize(pd.Series(labels, dtype=object))
-                    for code, label in enumerate(uniques):
-                        idx = np.flatnonzero(codes == code)
-                        part = np.cumsum(values[idx]) + carry.get((label, w), 0.0)
-                        sums[idx] = part
-                        carry[(label, w)] = float(part[-1])
-                out[f"_local_{w}"] = sums
-            yield pdf.assign(**out)
-
-    local = materialize(ranged.mapInPandas(local_sums, schema))
+    order = [F.col(o) if isinstance(o, str) else o for o in order]
+    ranged = materialize(df.repartitionByRange(n, *map(F.col, group), *order)
+                         .withColumn("_part", F.spark_partition_id()))
     gkeys = [f"_g{i}" for i in range(len(group))]
-    totals = local.groupBy(F.col("_part").alias("_spart"),
-                           *[F.col(g).alias(k) for g, k in zip(group, gkeys)]).agg(
-        *[F.sum(w).cast("double").alias(f"_t_{w}") for w in weights])
-    win = Window.partitionBy(*gkeys).orderBy("_spart").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(F.col("_part").alias("_spart"), *[F.col(g).alias(k) for g, k in zip(group, gkeys)]) \
+        .agg(*[F.sum(F.col(w).cast("double")).alias(f"_t_{w}") for w in weights])
+    earlier = Window.partitionBy(*gkeys).orderBy("_spart").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_spart", *gkeys, *[
-        F.coalesce(F.sum(f"_t_{w}").over(win), F.lit(0.0)).alias(f"_o_{w}") for w in weights])
-    cond = [F.col("_part") == F.col("_spart")] + [F.col(g).eqNullSafe(F.col(k))
-                                                  for g, k in zip(group, gkeys)]
-    joined = local.join(F.broadcast(offsets), cond, "inner")
-    return joined.select(*df.columns, *[(F.col(f"_local_{w}") + F.col(f"_o_{w}")).alias(f"cum_{w}")
-                                        for w in weights])
+        F.coalesce(F.sum(f"_t_{w}").over(earlier), F.lit(0.0)).alias(f"_o_{w}") for w in weights])
+    cond = [F.col("_part") == F.col("_spart")] + [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, gkeys)]
+    inside = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.coalesce(F.sum(F.col(w).cast("double")).over(inside), F.lit(0.0)).alias(f"_local_{w}")
+                                 for w in weights])
+    return local.join(F.broadcast(offsets), cond).select(
+        *df.columns, *[(F.col(f"_local_{w}") + F.col(f"_o_{w}")).alias(f"cum_{w}") for w in weights])
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from gravida.config import FEATURES
+from gravida.operators import cleaning
 from gravida.plans import model, registry, reports, streams, sync
 from gravida.schemas import TABLES
 from gravida.sources.tables import read_table, table_path, write_table
@@ -89,3 +90,34 @@ def test_refreshed_and_previous_model_are_judged_on_the_same_rows(spark, data_ro
     assert first["previous"][1] < first["refreshed"][1]
     assert first["previous"][2] == first["refreshed"][2] > 0
     assert {r.model: tuple(r) for r in model.refresh_risk_model(spark, scratch, retrain=True).collect()} == first
+
+
+def test_approximate_reports_keep_their_error_bounds(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    mothers, visits, cohort = (read_table(spark, root, n) for n in ("mothers", "appointments", "cohort_raw"))
+
+    def off(values, guess, share):
+        """How many places ``guess`` lies from the wanted one among the sorted values."""
+        return max(0, (values < guess).sum() + 1 - share * len(values), share * len(values) - (values <= guess).sum())
+
+    scores = mothers.select("village", "risk_score").toPandas()
+    rows = reports.approx_village_risk_quantiles(spark, root).collect()
+    assert len(rows) == scores.village.nunique(dropna=False)
+    for r in rows:
+        own = scores[scores.village.isna() if r.village is None else scores.village == r.village].risk_score.dropna()
+        assert r.mothers == len(own)
+        if len(own):
+            assert off(own, r.p50, 0.5) <= 0.01 * len(own) + 1 and off(own, r.p90, 0.9) <= 0.01 * len(own) + 1
+
+    exact = visits.groupBy(F.date_format("appointment_date", "yyyy-MM")).agg(F.count("*"), F.count_distinct("mother_id"))
+    exact = {m: (n, d) for m, n, d in exact.collect()}
+    errors = []
+    for r in reports.approx_distinct_mothers(spark, root).collect():
+        assert r.visits == exact[r.month][0]
+        errors.append(abs(r.mothers / exact[r.month][1] - 1))
+    assert len(errors) == len(exact) and sum(e <= 0.02 for e in errors) >= 0.95 * len(errors)
+
+    vitals = cleaning.numeric_features(cohort).toPandas()
+    for r in reports.approx_vital_medians(spark, root).collect():
+        own = vitals[r.column_name].dropna()
+        assert r.n == len(own) and off(own, r.median, 0.5) <= 0.001 * len(own) + 1
