@@ -11,8 +11,8 @@
 4. Each candidate group is compared on full shingle sets, and the links that hold give the
    components.
 
-Buckets and groups above a fixed size are cut into blocks, and each pair of blocks is a task
-of its own, so no task holds a group whole and no pair goes uncompared.
+Buckets and groups above a fixed size are cut into blocks, so no task holds one whole.  Blocks are
+compared with each other only where their members are not connected yet (:func:`link_groups`).
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ WIDTH = POSITIONS // CHUNKS
 DISTANCE = 20  # bytes in which the signatures of a candidate pair may differ
 BUCKET_ROWS = 50_000  # signatures of a bucket that one task compares
 GROUP_SHINGLES = 4_000_000  # shingles of a candidate group that one task compares
+BRIDGES = 16  # members of a larger bucket or group that all its tasks compare
 
 
 def describe(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -74,16 +75,48 @@ def bucket_keys(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "signature").mapInArrow(run, "node long, bucket long")
 
 
-def in_blocks(rows: DataFrame, group: str, blocks: F.Column) -> DataFrame:
-    """``rows`` dealt out by ``group`` and sorted, with ``lo`` and ``hi``.
+def link_groups(members: DataFrame, groups: DataFrame, group: str, limit: int,
+                attach: Callable[[DataFrame], DataFrame], compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links ``a``, ``b`` that connect the near members of each group as all near pairs would.
 
-    A group of several ``blocks`` is dealt out as every pair of its blocks, by hash of the node.
+    ``members`` holds ``node``, ``group`` and the member's weight ``n``; ``groups`` holds ``group``
+    and its ``weight``.  ``attach`` keeps the columns that ``compare`` looks at and adds missing ones.
+
+    A group above ``limit`` is cut into blocks.  First each block is compared alone, together with
+    a few bridges: members that every block gets.  That connects a group of near copies as a
+    whole, at a cost in proportion to its size.  Then only members outside the largest connected
+    part of their group are compared with the rest of it.
     """
-    own = F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int")
-    return rows.withColumn("_blocks", blocks.cast("int")).withColumn("_own", own) \
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))) \
-        .select(*rows.columns, F.least("_own", "_other").alias("lo"), F.greatest("_own", "_other").alias("hi")) \
-        .repartition(group, "lo", "hi").sortWithinPartitions(group, "lo", "hi")
+    def block(blocks: F.Column) -> F.Column:
+        return F.pmod(F.xxhash64("node"), blocks)
+
+    def search(placed: DataFrame) -> DataFrame:
+        return compare(attach(placed).repartition(group, "lo", "hi").sortWithinPartitions(group, "lo", "hi"))
+
+    blocks = F.ceil(F.col("weight") / limit)
+    # Heavier members are more often bridges, so their expected number is BRIDGES in any group.
+    bridge = F.pmod(F.xxhash64("node", F.lit("bridge")), F.ceil(F.col("weight") / F.col("n") / BRIDGES)) == 0
+    homes = F.when(bridge, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(block(blocks)))
+    links = search(members.join(groups, group).withColumn("lo", F.explode(homes)).withColumn("hi", F.col("lo")))
+
+    large = groups.where(F.col("weight") > limit)
+    if large.isEmpty():
+        return links
+    links = materialize(links)
+    parts = materialize(members.join(large.select(group), group).join(
+        connected_components(links).withColumnRenamed("root", "_part"), "node", "left")
+        .withColumn("_part", F.coalesce("_part", "node")))
+    sizes = parts.groupBy(group, "_part").agg(F.sum("n").alias("w")).groupBy(group).agg(
+        F.max(F.struct("w", "_part")).alias("main"), F.sum("w").alias("all"))
+    open_groups = sizes.where(F.col("all") > F.col("main.w")).select(
+        group, F.col("main._part").alias("_main"), F.ceil(F.col("main.w") / limit).alias("_settled"),
+        F.ceil((F.col("all") - F.col("main.w")) / limit).alias("_loose"))
+    # Loose blocks come first in the numbering and meet all blocks; settled ones meet loose ones only.
+    loose, zero = F.col("_part") != F.col("_main"), F.lit(0).cast("long")
+    own = F.when(loose, block(F.col("_loose"))).otherwise(F.col("_loose") + block(F.col("_settled")))
+    others = F.sequence(zero, F.col("_loose") - 1 + F.when(loose, F.col("_settled")).otherwise(zero))
+    placed = parts.join(open_groups, group).withColumn("_own", own).withColumn("_other", F.explode(others))
+    return links.union(search(placed.withColumns({"lo": F.least("_own", "_other"), "hi": F.greatest("_own", "_other")})))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -206,17 +239,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
         F.min(key).alias("first"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n")))
 
     keys = bucket_keys(nodes)
-    shared = keys.join(keys.groupBy("bucket").agg(F.count("node").alias("members")).where("members > 1"), "bucket") \
-        .join(nodes.select("node", "signature"), "node")
-    near = near_signatures(in_blocks(shared, "bucket", F.ceil(F.col("members") / bucket_rows)))
-
-    groups = connected_components(near)
-    sized = groups.join(nodes.select("node", "first", "n"), "node")
-    weights = sized.groupBy("root").agg(F.sum("n").alias("weight"))
-    members = sized.join(weights, "root").select("node", "root", "weight", F.col("first").alias("_first"))
-    texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")) \
-        .join(members, F.col("_key").eqNullSafe(F.col("_first"))).drop("_key", "_first")
-    links = similar_texts(in_blocks(texts, "root", F.ceil(F.col("weight") / group_shingles)), percent)
+    buckets = materialize(keys.groupBy("bucket").agg(F.count("node").alias("weight")).where("weight > 1"))
+    near = link_groups(keys.withColumn("n", F.lit(1)), buckets, "bucket", bucket_rows,
+                       lambda rows: rows.join(nodes.select("node", "signature"), "node")
+                       .select("bucket", "lo", "hi", "node", "signature"), near_signatures)
+
+    members = materialize(connected_components(near).join(nodes.select("node", F.col("first").alias("_first"), "n"), "node"))
+    groups = materialize(members.groupBy("root").agg(F.sum("n").alias("weight")))
+    texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"))
+    links = link_groups(members, groups, "root", group_shingles,
+                        lambda rows: texts.join(rows, F.col("_key").eqNullSafe(F.col("_first")))
+                        .select("root", "lo", "hi", "text"),
+                        lambda rows: similar_texts(rows, percent))
 
     linked = connected_components(links)
     placed = rows.join(linked, "node", "left").select(

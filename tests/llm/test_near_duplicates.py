@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from gravida.llm.components import connected_components
-from gravida.llm.near_duplicates import link_tree, near_duplicates
+from gravida.llm.near_duplicates import link_groups, link_tree, near_duplicates
 from gravida.llm.shingles import shingle_set
 
 SCHEMA = "doc_id long, text string, node string"
@@ -56,6 +56,29 @@ def test_components_equal_all_pairs(spark, rows, limits):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+@pytest.mark.parametrize("near, sizes, most", [
+    (lambda a, b: True, [400], 2 * 400),
+    # One tight part, and pairs that only a comparison across blocks can find.
+    (lambda a, b: b < 360 or a >= 360 and a // 2 == b // 2, [2] * 20 + [360], 4 * 400),
+])
+def test_large_groups_are_linked_whole_but_not_pair_by_pair(spark, near, sizes, most):
+    looked_at = []
+
+    def compare(rows):
+        tasks = {}
+        for r in rows.collect():
+            tasks.setdefault((r.lo, r.hi), []).append(r.node)
+        looked_at.extend(len(nodes) for nodes in tasks.values())
+        links = [(a, b) for nodes in tasks.values() for a in nodes for b in nodes if a < b and near(a, b)]
+        return spark.createDataFrame(links, "a long, b long")
+
+    members = spark.createDataFrame([(i, 0, 1) for i in range(400)], "node long, root long, n long")
+    groups = spark.createDataFrame([(0, 400)], "root long, weight long")
+    links = link_groups(members, groups, "root", 40, lambda rows: rows.select("root", "lo", "hi", "node"), compare)
+    assert sorted(r["count"] for r in connected_components(links).groupBy("root").count().collect()) == sizes
+    assert sum(looked_at) < most
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c d e f", None), (5, "a b c d e f", None), (5, "a b c d e f", None), (None, None, None), (7, None, None)]
     got = sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()), key=str)
