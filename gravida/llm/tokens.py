@@ -72,9 +72,8 @@ class LibraryEncoder:
         return np.asarray(self._encode(text), dtype=np.uint32)
 
 
-def _stable(data: bytes, places: np.ndarray) -> np.ndarray:
-    """Those ``places`` that hold a space followed by an ASCII letter or digit."""
-    raw = np.frombuffer(data, np.uint8)
+def _stable(raw: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Those ``places`` of the bytes ``raw`` that hold a space followed by an ASCII letter or digit."""
     places = places[places + 1 < len(raw)]
     after = raw[places + 1]
     visible = ((after | 32) >= 97) & ((after | 32) <= 122) & (after < 128) \
@@ -85,6 +84,7 @@ def _stable(data: bytes, places: np.ndarray) -> np.ndarray:
 def encode_chunked(encoder, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> np.ndarray:
     """Ids of ``text``, encoded in chunks of ``chunk`` bytes that overlap by ``overlap``."""
     data = text.encode()
+    raw = np.frombuffer(data, np.uint8)
 
     def piece(begin: int, end: int) -> tuple[np.ndarray, np.ndarray, int]:
         while end < len(data) and data[end] & 0xC0 == 0x80:  # not inside a character
@@ -105,7 +105,7 @@ def encode_chunked(encoder, text: str, chunk: int = CHUNK, overlap: int = OVERLA
                 ids, starts, end = piece(begin, end + max(chunk, end - begin))
                 break
             next_ids, next_starts, next_end = piece(at, end + chunk)
-            common = _stable(data[:end], np.intersect1d(starts, next_starts, assume_unique=True))
+            common = _stable(raw[:end], np.intersect1d(starts, next_starts, assume_unique=True))
             if len(common):
                 splice = common[-1]
                 out.append(ids[starts < splice])
