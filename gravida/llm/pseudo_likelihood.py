@@ -4,9 +4,11 @@ A small network predicts each word from the two words on either side of it, and
 score is the sum of the log-probabilities of its words.  Unlike a left-to-right model, every
 word is judged with both sides in view.
 
-The vocabulary is counted over the whole corpus: the most frequent words have ids of their own,
-all others share ids by hash.  An id is two digits in base 64, and the network predicts the
-first digit, then the second given the first, so a prediction costs 128 outputs and not 4,096.
+The vocabulary is every word of the corpus with its count.  The network predicts ids: the most
+frequent words have ids of their own, all others share ids by hash.  An id is two digits in base
+64, and the network predicts the first digit, then the second given the first, so a prediction
+costs 128 outputs and not 4,096.  A word that shares its id gets the id's probability times its
+own part of the id's occurrences, so the probabilities of all words add up to one.
 
 Training runs where the data is.  The corpus is dealt into shares; in each round every task
 trains its own copy of the network on its part of one share, and the copies are averaged,
@@ -29,7 +31,8 @@ from ..config import materialize
 
 SIDE = 64
 IDS = SIDE * SIDE
-SHARED = 256  # ids for words outside the vocabulary
+SHARED = 256  # ids that stand for more than one word
+KNOWN = 1 << 18  # words whose counts every task holds; those of rarer words are joined
 EDGE = IDS - 1  # stands before the first and after the last word
 SPAN = 2  # words in view on each side
 WIDTH = 16
@@ -63,14 +66,48 @@ def unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
 
 
 class Vocabulary(dict):
-    """Ids of the frequent words; other words get a shared id by hash."""
+    """Places of the known words in order of frequency; other words have negative places by hash.
+
+    ``words`` are the known words with their counts, ``totals`` the occurrences of all words by hash.
+    """
+
+    def __init__(self, words: list[tuple[str, int]], totals: dict[int, int]):
+        words = sorted(words, key=lambda w: (-w[1], w[0]))
+        super().__init__((w, i) for i, (w, _) in enumerate(words))
+        own = EDGE - SHARED
+        shared = np.array([totals.get(i, 0) for i in range(SHARED)], np.int64)
+        for word, n in words[:own]:
+            shared[self.bucket(word)] -= n
+        part = np.log(np.maximum(shared, 1))
+        buckets = np.array([self.bucket(w) for w, _ in words[own:]], np.int64)
+        # Both arrays end with the entries of the negative places.
+        self.id = np.concatenate([np.arange(min(own, len(words))), own + buckets, own + np.arange(SHARED)]).astype(np.int16)
+        self.part = np.concatenate([np.zeros(min(own, len(words))),
+                                    np.log([n for _, n in words[own:]]) - part[buckets], -part])
+
+    @staticmethod
+    def bucket(word: str) -> int:
+        return zlib.crc32(word.encode()) % SHARED
 
     def __missing__(self, word: str) -> int:
-        return EDGE - SHARED + zlib.crc32(word.encode()) % SHARED
+        return self.bucket(word) - SHARED
 
-    def ids(self, text: str) -> np.ndarray:
+    def __reduce__(self) -> tuple:
+        return _restore, (dict(self), self.id, self.part)
+
+    def code(self, text: str) -> tuple[bytes, float, list[str]]:
+        """The ids of a text's words, the sum of the logarithms of their parts of their ids, and
+        the words whose counts that sum still lacks."""
         words = text.lower().split()
-        return np.fromiter(map(self.__getitem__, words), np.int16, len(words))
+        places = np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+        return self.id[places].tobytes(), float(self.part[places].sum()), [words[i] for i in np.flatnonzero(places < 0)]
+
+
+def _restore(places: dict[str, int], ids: np.ndarray, part: np.ndarray) -> Vocabulary:
+    out = Vocabulary.__new__(Vocabulary)
+    out.update(places)
+    out.id, out.part = ids, part
+    return out
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -142,8 +179,8 @@ def lines(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
         start = end
 
 
-def vocabulary(rows: DataFrame) -> Vocabulary:
-    """The most frequent words of all texts (column ``_text``), ties in order of the word."""
+def count_words(rows: DataFrame) -> DataFrame:
+    """Every ``word`` of all texts (column ``_text``) and how often it occurs, ``n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
 
@@ -160,9 +197,18 @@ def vocabulary(rows: DataFrame) -> Vocabulary:
                     yield flush()
         yield flush()
 
-    top = rows.select("_text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")) \
-        .orderBy(F.desc("n"), "word").limit(EDGE - SHARED).collect()
-    return Vocabulary({r["word"]: i for i, r in enumerate(top)})
+    return materialize(rows.select("_text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def least_count(counts: DataFrame, known: int) -> int:
+    """The smallest count that at most ``known`` words reach."""
+    least, reached = 1 << 62, 0
+    for n, words in sorted(map(tuple, counts.groupBy("n").count().collect()), reverse=True):
+        reached += words
+        if reached > known:
+            break
+        least = n
+    return least
 
 
 def train(coded: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
@@ -192,7 +238,7 @@ def train(coded: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     return flat
 
 
-def score(docs: DataFrame, rounds: int = ROUNDS, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score(docs: DataFrame, rounds: int = ROUNDS, key: str = "doc_id", text: str = "text", known: int = KNOWN) -> DataFrame:
     """One row per input row: ``key``, ``n_words``, ``log_likelihood`` (sum over the words, in nats)
     and ``mean_log_likelihood`` (NULL without words).
 
@@ -200,16 +246,26 @@ def score(docs: DataFrame, rounds: int = ROUNDS, key: str = "doc_id", text: str
     the same on every run over the same files with the same split sizes.
     """
     rows = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    known = vocabulary(rows)
-    schema = T.StructType([rows.schema[0], T.StructField("ids", T.BinaryType())])
+    counts = count_words(rows)
+    least = least_count(counts, known)
+    totals = counts.groupBy(F.crc32(F.col("word").cast("binary")) % SHARED).agg(F.sum("n")).collect()
+    words = Vocabulary([tuple(r) for r in counts.where(F.col("n") >= least).select("word", "n").collect()],
+                       {int(bucket): n for bucket, n in totals})
+    schema = T.StructType([rows.schema[0], T.StructField("ids", T.BinaryType()), T.StructField("_part", T.DoubleType()),
+                           T.StructField("_rare", T.ArrayType(T.StringType()))])
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            coded = [words.code(t.as_py()) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([known.ids(t.as_py()).tobytes() for t in batch.column(1)], pa.binary())],
-                names=[key, "ids"])
-
-    coded = materialize(rows.mapInArrow(code, schema).withColumn("share", F.pmod(F.xxhash64("ids"), F.lit(rounds))))
+                [batch.column(0), *(pa.array([c[i] for c in coded], t) for i, t in
+                                    enumerate((pa.binary(), pa.float64(), pa.list_(pa.string()))))], names=schema.names)
+
+    coded = materialize(rows.mapInArrow(code, schema).withColumns({
+        "share": F.pmod(F.xxhash64("ids"), F.lit(rounds)), "_row": F.monotonically_increasing_id()}))
+    # Summed as whole numbers, so the order of the words does not matter.
+    rare = coded.select(F.col("_row").alias("_of"), F.explode("_rare").alias("word")).join(counts.where(F.col("n") < least), "word") \
+        .groupBy("_of").agg((F.sum(F.round(F.log("n") * (1 << 32)).cast("long")) / (1 << 32)).alias("_counts"))
     flat = train(coded, rounds)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,10 +280,13 @@ def score(docs: DataFrame, rounds: int = ROUNDS, key: str = "doc_id", text: str
                 sums.append(running[ends] - running[ends - counts])
                 words.append(counts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.concatenate(words), pa.int64()), pa.array(np.concatenate(sums))]
-                if words else [batch.column(0), pa.array([], pa.int64()), pa.array([], pa.float64())],
-                names=[key, "n_words", "log_likelihood"])
-
-    result = T.StructType([rows.schema[0], T.StructField("n_words", T.LongType()), T.StructField("log_likelihood", T.DoubleType())])
-    return coded.select(key, "ids").mapInArrow(judge, result).withColumn(
-        "mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+                [*batch.columns[:3], pa.array(np.concatenate(words), pa.int64()), pa.array(np.concatenate(sums))]
+                if words else [*batch.columns[:3], pa.array([], pa.int64()), pa.array([], pa.float64())],
+                names=result.names)
+
+    result = T.StructType([rows.schema[0], coded.schema["_row"], coded.schema["_part"],
+                           T.StructField("n_words", T.LongType()), T.StructField("log_likelihood", T.DoubleType())])
+    return coded.select(key, "_row", "_part", "ids").mapInArrow(judge, result) \
+        .join(rare, F.col("_row") == F.col("_of"), "left") \
+        .select(key, "n_words", (F.col("log_likelihood") + F.col("_part") + F.coalesce("_counts", F.lit(0.0))).alias("log_likelihood")) \
+        .withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

@@ -8,6 +8,7 @@ from gravida.llm import pseudo_likelihood as pll
 from gravida.llm import shards, warc
 
 import numpy as np
+import pytest
 
 
 def test_archives_give_back_the_pages(spark):
@@ -78,6 +79,17 @@ def test_network_predicts_structure(spark):
     assert pll.score(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+@pytest.mark.parametrize("limits", [{}, {"known": 4000}])
+def test_rare_words_are_told_apart_by_their_counts(spark, limits):
+    often, *seldom = [w for w in (f"r{i}" for i in range(200_000)) if zlib.crc32(w.encode()) % pll.SHARED == 7][:500]
+    texts = [" ".join(f"w{i}" for i in range(pll.EDGE - pll.SHARED))] * 6 + [often] * 5 + seldom
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.log_likelihood for r in pll.score(docs, **limits).collect()}
+    assert len(got) == len(texts)
+    assert abs(got[6] - got[11] - np.log(5)) < 1e-6
+    assert abs(got[11] - got[12]) < 1e-6
+
+
 def test_probabilities_add_up_to_one():
     p = pll.unpack(pll.initial())
     line = np.zeros(5, np.int64) + 70
