@@ -3,8 +3,9 @@
 Words become templates: numbers, names and quantities with a unit turn into typed placeholders,
 all other words are compared in lower case without punctuation.  Windows of eight template words
 are joined by hash with those of the benchmark.  Along one alignment of a document with an item,
-each placeholder value of the item must always stand for the same value in the document;
-otherwise the match is a coincidence of form.
+most names must stand for the same name in the document each time; otherwise the match is a
+coincidence of form, and windows with a name that changes its meaning do not count.  Equal numbers
+may be separate parameters of an item, so each may change alone.
 """
 
 from __future__ import annotations
@@ -49,10 +50,10 @@ def window_hashes(words: Column) -> Column:
 
 def windows(text: Column) -> Column:
     """The windows of a text that hold enough plain words, as structs: ``hash``, place ``at`` and
-    ``values``, per word a hash of what the placeholder stands for (0 for plain words)."""
+    ``values``, per word a hash of the name (0 for plain words, 1 for numbers and quantities)."""
     def cut(words: Column) -> Column:
         values = F.transform(words, lambda w: F.when(kind(w).isNull(), F.lit(0).cast("long"))
-                             .otherwise(F.xxhash64(w)))
+                             .when(w.startswith("@"), F.xxhash64(w)).otherwise(F.lit(1).cast("long")))
         return let(values, lambda v: F.filter(F.transform(window_hashes(words), lambda h, i: F.struct(
             h.alias("hash"), i.alias("at"), F.slice(v, i + 1, WINDOW).alias("values"))), enough))
 
@@ -62,6 +63,26 @@ def windows(text: Column) -> Column:
     return let(plain_words(text), cut)
 
 
+def held(places: Column, names: Column) -> Column:
+    """The windows (by their place in the item) of one alignment that count as held.
+
+    ``names`` has a struct for each name of the item: its place ``at``, the name ``q`` and what
+    stands there in the document, ``d``.  Each name means what it stands for most often.
+    """
+    def judge(votes: Column) -> Column:
+        meant = F.filter(votes, lambda v, i: ~F.exists(F.slice(votes, 1, i), lambda u: u["q"] == v["q"]))
+        return let(F.filter(names, lambda s: ~F.exists(meant, lambda v: (v["q"] == s["q"]) & (v["d"] == s["d"]))), keep)
+
+    def keep(wrong: Column) -> Column:
+        return F.when(2 * F.size(wrong) < F.size(names), places).otherwise(F.filter(places, lambda at: ~F.exists(
+            wrong, lambda s: s["at"].between(at, at + (WINDOW - 1)))))
+
+    votes = F.transform(F.array_distinct(F.transform(names, lambda s: F.struct(s["q"].alias("q"), s["d"].alias("d")))),
+                        lambda p: F.struct((-F.size(F.filter(names, lambda s: (s["q"] == p["q"]) & (s["d"] == p["d"])))).alias("n"),
+                                           p["q"].alias("q"), p["d"].alias("d")))
+    return F.when(F.size(names) == 0, places).otherwise(let(F.array_sort(votes), judge))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                item: str = "item_id", item_text: str = "text") -> DataFrame:
     """Pairs (``key``, ``item``) where the document holds at least half of the item's windows,
@@ -83,12 +104,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
         .select("_key", F.explode(windows(F.col("_text"))).alias("w")) \
         .select("_key", "w.hash", "w.at", "w.values") \
         .join(questions, F.col("hash") == F.col("_hash"))
-    pairs = F.filter(F.arrays_zip(F.col("_values").alias("q"), F.col("values").alias("d")),
-                     lambda p: p["q"] != 0)
+    names = F.filter(F.transform("_values", lambda q, i: F.struct(
+        (F.col("_at") + i).alias("at"), q.alias("q"), F.get("values", i).alias("d"))), lambda s: ~s["q"].isin(0, 1))
     aligned = found.groupBy("_key", "_item", "_total", (F.col("at") - F.col("_at")).alias("shift")).agg(
-        F.collect_set("_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-    same = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["q"])))
-    return aligned.where(same).groupBy("_key", "_item", "_total") \
+        F.collect_set("_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(names))).alias("names"))
+    return aligned.withColumn("places", held(F.col("places"), F.col("names"))).groupBy("_key", "_item", "_total") \
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n")) \
         .select(F.col("_key").alias(key), F.col("_item").alias(item), (F.col("n") / F.col("_total")).alias("share")) \
         .where(F.col("share") >= LEAST_SHARE)
