@@ -1,8 +1,9 @@
 """Benchmark questions in a corpus, also with other numbers, names and units.
 
 Words become templates: numbers, names and quantities with a unit turn into typed placeholders,
-all other words are compared in lower case without punctuation.  Windows of eight template words
-are joined by hash with those of the benchmark.  Along one alignment of a document with an item,
+all other words are compared in lower case without punctuation.  Windows of eight words are joined
+by hash with those of the benchmark, both as templates and as the plain words in lower case, which
+finds exact copies of any words and in any case; a shorter item is one window.  Along one alignment of a document with an item,
 most names must stand for the same name in the document each time; otherwise the match is a
 coincidence of form, and windows with a name that changes its meaning do not count.  Equal numbers
 may be separate parameters of an item, so each may change alone.
@@ -10,6 +11,9 @@ may be separate parameters of an item, so each may change alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,29 +46,46 @@ def kind(word: Column) -> Column:
         word.rlike(rf"^[0-9]+({'|'.join(UNITS)})$"), "<quantity>")).when(word.startswith("@"), "<name>")
 
 
-def window_hashes(words: Column) -> Column:
-    """A hash of each run of eight template words."""
-    return let(F.transform(words, lambda w: F.xxhash64(F.coalesce(kind(w), w))), lambda h: F.transform(
-        indexes(F.size(h) - (WINDOW - 1)), lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(WINDOW)])))
+def plain(word: Column) -> Column:
+    """A word of :func:`plain_words` without the mark of names."""
+    return F.ltrim(word, F.lit("@"))
+
+
+def window_hashes(words: Column, width: int, form: Callable[[Column], Column]) -> Column:
+    """A hash of each run of ``width`` words in the given form."""
+    return let(F.transform(words, lambda w: F.xxhash64(form(w))), lambda h: F.transform(
+        indexes(F.size(h) - (width - 1)), lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(width)])))
+
+
+def template(word: Column) -> Column:
+    return F.coalesce(kind(word), word)
+
 
+def item_windows(words: Column, width: int) -> Column:
+    """The windows of an item as structs: place ``at``, ``names`` (per word a hash of the name, NULL
+    for other words), ``open`` (whether enough plain words let it match as a template) and
+    ``hashes`` of the forms that may match."""
+    def cut(templates: Column) -> Column:
+        return let(window_hashes(words, width, plain), lambda exact: F.transform(exact, lambda h, i: let(
+            F.slice(words, i + 1, width), lambda own: let(
+                F.size(F.filter(own, lambda w: kind(w).isNull())) >= LEAST_LITERALS, lambda enough: F.struct(
+                    i.alias("at"), F.transform(own, lambda w: F.when(w.startswith("@"), F.xxhash64(plain(w)))).alias("names"),
+                    enough.alias("open"),
+                    F.array_distinct(F.when(enough, F.array(h, F.get(templates, i))).otherwise(F.array(h))).alias("hashes"))))))
 
-def windows(text: Column) -> Column:
-    """The windows of a text that hold enough plain words, as structs: ``hash``, place ``at`` and
-    ``values``, per word a hash of the name (0 for plain words, 1 for numbers and quantities)."""
-    def cut(words: Column) -> Column:
-        values = F.transform(words, lambda w: F.when(kind(w).isNull(), F.lit(0).cast("long"))
-                             .when(w.startswith("@"), F.xxhash64(w)).otherwise(F.lit(1).cast("long")))
-        return let(values, lambda v: F.filter(F.transform(window_hashes(words), lambda h, i: F.struct(
-            h.alias("hash"), i.alias("at"), F.slice(v, i + 1, WINDOW).alias("values"))), enough))
+    return let(window_hashes(words, width, template), cut)
 
-    def enough(window: Column) -> Column:
-        return F.size(F.filter(window["values"], lambda v: v == 0)) >= LEAST_LITERALS
 
-    return let(plain_words(text), cut)
+def text_windows(words: Column, width: int) -> Column:
+    """The windows of a document in both forms, as structs: ``hash``, place ``at`` and ``values``, a
+    hash of each word."""
+    return let(F.transform(words, lambda w: F.xxhash64(plain(w))), lambda values: F.concat(*[
+        F.transform(window_hashes(words, width, form), lambda h, i: F.struct(
+            h.alias("hash"), i.alias("at"), F.slice(values, i + 1, width).alias("values"))) for form in (template, plain)]))
 
 
 def held(places: Column, names: Column) -> Column:
-    """The windows (by their place in the item) of one alignment that count as held.
+    """The windows of one alignment (structs with their place ``at`` in the item) that count as held.
 
     ``names`` has a struct for each name of the item: its place ``at``, the name ``q`` and what
     stands there in the document, ``d``.  Each name means what it stands for most often.
@@ -74,8 +95,8 @@ def held(places: Column, names: Column) -> Column:
         return let(F.filter(names, lambda s: ~F.exists(meant, lambda v: (v["q"] == s["q"]) & (v["d"] == s["d"]))), keep)
 
     def keep(wrong: Column) -> Column:
-        return F.when(2 * F.size(wrong) < F.size(names), places).otherwise(F.filter(places, lambda at: ~F.exists(
-            wrong, lambda s: s["at"].between(at, at + (WINDOW - 1)))))
+        return F.when(2 * F.size(wrong) < F.size(names), places).otherwise(F.filter(places, lambda p: ~F.exists(
+            wrong, lambda s: s["at"].between(p["at"], p["at"] + (WINDOW - 1)))))
 
     votes = F.transform(F.array_distinct(F.transform(names, lambda s: F.struct(s["q"].alias("q"), s["d"].alias("d")))),
                         lambda p: F.struct((-F.size(F.filter(names, lambda s: (s["q"] == p["q"]) & (s["d"] == p["d"])))).alias("n"),
@@ -85,30 +106,41 @@ def held(places: Column, names: Column) -> Column:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                item: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Pairs (``key``, ``item``) where the document holds at least half of the item's windows,
-    and that ``share``.
+    """Pairs (``key``, ``item``) where the document holds at least half of the item's windows, or
+    of those that other parameters leave recognisable, and that ``share``.
 
-    Items of fewer than eight words, NULL texts and NULL keys match nothing.  Repeated rows count
-    once.
+    Texts without words and NULL keys match nothing.  Repeated rows count once.
     """
-    questions = benchmark.select(F.col(item).alias("_item"), windows(F.col(item_text)).alias("w")) \
-        .where(F.col("_item").isNotNull()).select("_item", F.size("w").alias("_total"), F.explode("w").alias("q")) \
-        .select("_item", "_total", F.col("q.hash").alias("_hash"), F.col("q.at").alias("_at"),
-                F.col("q.values").alias("_values"))
+    items = materialize(benchmark.where(F.col(item).isNotNull()).select(
+        F.col(item).alias("_item"), plain_words(F.col(item_text)).alias("_words")).where(F.size("_words") > 0))
+    width = F.least(F.size("_words"), F.lit(WINDOW))
+    widths = sorted(r[0] for r in items.select(width).distinct().collect()) or [WINDOW]
+    questions = reduce(DataFrame.union, [
+        items.where(width == n).select("_item", item_windows(F.col("_words"), n).alias("w")) for n in widths]) \
+        .select("_item", F.size("w").alias("_total"), F.size(F.filter("w", lambda w: w["open"])).alias("_total_open"),
+                F.explode("w").alias("q")) \
+        .select("_item", "_total", "_total_open", F.col("q.at").alias("_at"), F.col("q.open").alias("_open"),
+                F.col("q.names").alias("_names"), F.explode("q.hashes").alias("_hash"))
     questions = broadcast_if_small(materialize(questions), 1_000_000)
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     # Hashes alone find the documents that share any window; only those are looked at closely.
-    touched = rows.select("_key", F.explode(let(plain_words(F.col("_text")), window_hashes)).alias("hash")) \
+    touched = rows.select("_key", F.explode(let(plain_words(F.col("_text")), lambda words: F.concat(*[
+        window_hashes(words, n, form) for n in widths for form in (template, plain)]))).alias("hash")) \
         .join(questions, F.col("hash") == F.col("_hash"), "left_semi").select("_key").distinct()
     found = rows.join(broadcast_if_small(materialize(touched), 1_000_000), "_key", "left_semi") \
-        .select("_key", F.explode(windows(F.col("_text"))).alias("w")) \
+        .select("_key", F.explode(let(plain_words(F.col("_text")), lambda words: F.concat(*[
+            text_windows(words, n) for n in widths]))).alias("w")) \
         .select("_key", "w.hash", "w.at", "w.values") \
         .join(questions, F.col("hash") == F.col("_hash"))
-    names = F.filter(F.transform("_values", lambda q, i: F.struct(
-        (F.col("_at") + i).alias("at"), q.alias("q"), F.get("values", i).alias("d"))), lambda s: ~s["q"].isin(0, 1))
-    aligned = found.groupBy("_key", "_item", "_total", (F.col("at") - F.col("_at")).alias("shift")).agg(
-        F.collect_set("_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(names))).alias("names"))
-    return aligned.withColumn("places", held(F.col("places"), F.col("names"))).groupBy("_key", "_item", "_total") \
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n")) \
-        .select(F.col("_key").alias(key), F.col("_item").alias(item), (F.col("n") / F.col("_total")).alias("share")) \
+    names = F.filter(F.transform("_names", lambda q, i: F.struct(
+        (F.col("_at") + i).alias("at"), q.alias("q"), F.get("values", i).alias("d"))), lambda s: s["q"].isNotNull())
+    one = ["_key", "_item", "_total", "_total_open"]
+    aligned = found.groupBy(*one, (F.col("at") - F.col("_at")).alias("shift")).agg(
+        F.collect_set(F.struct(F.col("_at").alias("at"), F.col("_open").alias("open"))).alias("places"),
+        F.array_distinct(F.flatten(F.collect_set(names))).alias("names"))
+    places = F.array_distinct(F.flatten(F.collect_list("places")))
+    return aligned.withColumn("places", held(F.col("places"), F.col("names"))).groupBy(*one).agg(places.alias("places")) \
+        .select(F.col("_key").alias(key), F.col("_item").alias(item), F.greatest(
+            F.size("places") / F.col("_total"),
+            F.try_divide(F.size(F.filter("places", lambda p: p["open"])), F.col("_total_open"))).alias("share")) \
         .where(F.col("share") >= LEAST_SHARE)
