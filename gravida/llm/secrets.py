@@ -19,6 +19,14 @@ from pyspark.sql import functions as F
 
 from ..config import materialize
 
+_KEY_NAME = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_BREAK = r"(?:\s|\\[nr])++"  # also line breaks written as \n, as in JSON
+# A private key from its first line to its END line.  If that is missing, the key ends with its
+# base64 lines, of which the last may be short and a checksum may follow.
+PRIVATE_KEY = (rf"-----BEGIN {_KEY_NAME}(?:(?:(?!-----BEGIN )[\s\S])*?-----END {_KEY_NAME}"
+               rf"|(?:{_BREAK}[A-Za-z-]+: [^\r\n]*+)*(?:{_BREAK}[A-Za-z0-9+/=]{{40,}}+)+"
+               rf"(?:{_BREAK}[A-Za-z0-9+/]++=*+(?=\s*?(?:[\r\n]|\Z)))?(?:{_BREAK}=[A-Za-z0-9+/]{{4}}(?=\s|\Z))?)?")
+
 # Kinds of secrets in the order they are listed at equal starts: the pattern, the group whose
 # length counts, and the least length.  Matches are leftmost and do not overlap within a kind.
 RULES = {
@@ -26,7 +34,7 @@ RULES = {
                r"([A-Za-z0-9+/_.=-]+)", 2, 12),
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]+", 0, 16),
-    "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0),
+    "private_key": (PRIVATE_KEY, 0, 0),
     "github": (r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
     "slack": (r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
 }
