@@ -17,6 +17,9 @@ from gravida.llm.queries import byte_bpe
 from gravida.sources.tables import read_table
 
 
+SIMILAR = 80  # percent of shared shingles from which two documents are near duplicates
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules."""
     trusted = quality_rules.trusted_keys(read_table(spark, root, "labels"))
@@ -30,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Rows that repeat an id stay or go together.
     """
-    dropped = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
+    dropped = near_duplicates.near_duplicates(docs, SIMILAR).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
     return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
 
 

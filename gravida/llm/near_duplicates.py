@@ -4,8 +4,9 @@
    equal sets are one node from here on, so copies cost nothing further.
 2. Signatures are cut into 8 chunks of 6 bytes.  Two signatures that differ in at most 15 bytes
    have a chunk that differs in at most one, so each chunk is indexed six times, leaving out one
-   byte each time: all such pairs meet in a bucket.  A pair at the similarity threshold misses
-   every bucket about six times in a million.
+   byte each time: all such pairs meet in a bucket.  A pair with a similarity of 85% misses every
+   bucket about six times in a million.  Lower thresholds leave out two bytes each time and
+   allow signatures to differ more, which keeps misses as rare down to 80%.
 3. Inside a bucket, signatures are compared and near ones linked, as a tree: a group of near
    copies yields as many links as members, never all pairs.  Linked nodes form candidate groups.
 4. Each candidate group is compared on full shingle sets, and the links that hold give the
@@ -18,6 +19,7 @@ compared with each other only where their members are not connected yet (:func:`
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ from .shingles import POSITIONS, set_id, shingle_set, signature
 CHUNKS = 8
 WIDTH = POSITIONS // CHUNKS
 DISTANCE = 20  # bytes in which the signatures of a candidate pair may differ
+WIDE_BELOW = 85  # percent of similarity under which the index is wider
+WIDE_DISTANCE = 24
 BUCKET_ROWS = 50_000  # signatures of a bucket that one task compares
 GROUP_SHINGLES = 4_000_000  # shingles of a candidate group that one task compares
 BRIDGES = 16  # members of a larger bucket or group that all its tasks compare
@@ -56,18 +60,20 @@ def describe(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
-def bucket_keys(nodes: DataFrame) -> DataFrame:
-    """``node`` and ``bucket``: one row per chunk and left-out byte."""
+def bucket_keys(nodes: DataFrame, spare: int = 1) -> DataFrame:
+    """``node`` and ``bucket``: one row per chunk and choice of ``spare`` left-out bytes."""
+    choices = list(combinations(range(WIDTH), spare))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             node = batch.column("node").to_numpy()
             chunks = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8) \
                 .reshape(len(node), CHUNKS, WIDTH).astype(np.int64)
             for chunk in range(CHUNKS):
-                for out in range(WIDTH):
-                    key = np.full(len(node), chunk * WIDTH + out, np.int64)
+                for number, out in enumerate(choices):
+                    key = np.full(len(node), chunk * len(choices) + number, np.int64)
                     for i in range(WIDTH):
-                        if i != out:
+                        if i not in out:
                             key = (key << 8) | chunks[:, chunk, i]
                     yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(key)],
                                                      names=["node", "bucket"])
@@ -164,8 +170,8 @@ def link_tree(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator
             left = left[~hit]
 
 
-def near_signatures(shared: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between near signatures of the same bucket."""
+def near_signatures(shared: DataFrame, distance: int = DISTANCE) -> DataFrame:
+    """Links ``a``, ``b`` between signatures of the same bucket that differ in at most ``distance`` bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ["bucket", "lo", "hi"]):
             nodes = table.column("node").to_numpy()
@@ -173,11 +179,11 @@ def near_signatures(shared: DataFrame) -> DataFrame:
             ends = np.append(starts[1:], len(nodes))
             # First all rows against the first of their group; most groups are settled by that.
             head = np.repeat(starts, ends - starts)
-            near = (marks != marks[head]).sum(axis=1) <= DISTANCE
+            near = (marks != marks[head]).sum(axis=1) <= distance
             links = [np.stack([nodes[head[near]], nodes[near]])]
             for g in np.flatnonzero(np.minimum.reduceat(near, starts) == 0):
                 own, ids = marks[starts[g]:ends[g]], nodes[starts[g]:ends[g]]
-                tree = list(link_tree(len(ids), lambda i, others: (own[others] != own[i]).sum(axis=1) <= DISTANCE))
+                tree = list(link_tree(len(ids), lambda i, others: (own[others] != own[i]).sum(axis=1) <= distance))
                 if tree:
                     links.append(ids[np.array(tree).T])
             a, b = np.concatenate(links, axis=1)
@@ -238,11 +244,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
     nodes = materialize(rows.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.min(key).alias("first"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n")))
 
-    keys = bucket_keys(nodes)
+    wide = percent < WIDE_BELOW
+    keys = bucket_keys(nodes, 2 if wide else 1)
     buckets = materialize(keys.groupBy("bucket").agg(F.count("node").alias("weight")).where("weight > 1"))
     near = link_groups(keys.withColumn("n", F.lit(1)), buckets, "bucket", bucket_rows,
                        lambda rows: rows.join(nodes.select("node", "signature"), "node")
-                       .select("bucket", "lo", "hi", "node", "signature"), near_signatures)
+                       .select("bucket", "lo", "hi", "node", "signature"),
+                       lambda rows: near_signatures(rows, WIDE_DISTANCE if wide else DISTANCE))
 
     members = materialize(connected_components(near).join(nodes.select("node", F.col("first").alias("_first"), "n"), "node"))
     groups = materialize(members.groupBy("root").agg(F.sum("n").alias("weight")))
