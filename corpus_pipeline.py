@@ -28,19 +28,34 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     return quality_rules.measure(own, ratios).where("kept").select("row.*")
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for each row, ``_row``: ids may be missing or repeated.
+
+    Written once, so that every later step sees the same keys.
+    """
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The numbered ``rows`` whose keys are not in ``dropped``, a table of one column."""
+    return rows.join(dropped.toDF("_dropped"), F.col("_row") == F.col("_dropped"), "left_anti").drop("_row")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Rows that repeat an id stay or go together.
+    A missing id counts as the largest; of rows with the same id, one stays.
     """
-    dropped = near_duplicates.near_duplicates(docs, SIMILAR).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    rows = number_rows(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    judged = near_duplicates.near_duplicates(rows.select(order.alias("_order"), "text"), SIMILAR, key="_order")
+    return without(rows, judged.where(~F.col("kept")).select("_order._row"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, root, "benchmark"))
-    return docs.join(leaks.select(F.col("doc_id").alias("_leak")), F.col("doc_id") == F.col("_leak"), "left_anti")
+    rows = number_rows(docs)
+    return without(rows, decontamination.find_leaks(rows, read_table(spark, root, "benchmark"), key="_row").select("_row"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

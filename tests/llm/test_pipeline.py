@@ -13,3 +13,15 @@ def test_near_copies_from_four_fifths_are_dropped(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
     got = {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()}
     assert got == {i for i in range(80) if i % 4 != 3}
+
+
+def test_rows_are_judged_one_by_one_whatever_their_ids(spark, scratch):
+    text, leak = words(0, 60), words(500, 30)
+    rows = [(5, text), (5, text), (None, text), (7, text), (7, words(100, 60)), (None, words(200, 60)), (None, leak), (7, leak + " end")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([rows[0], rows[4], rows[5], rows[7]], key=str)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    got = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(rows[:6], key=str)
