@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..config import run_dir
 from ..sources.tables import read_table
 from . import decontamination, near_duplicates as near, packing, pseudo_likelihood, quality_rules, secrets, shards
-from . import token_counts, warc, weak_labels
+from . import token_counts, warc, weak_labels, whitening
 
 
 def byte_bpe() -> str:
@@ -85,3 +85,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     by_doc = leaks.groupBy(F.col("doc_id").alias("_doc")).agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     return docs.select("doc_id").join(by_doc, F.col("doc_id") == F.col("_doc"), "left").select(
         "doc_id", F.coalesce("item_ids", F.array()).alias("item_ids"), F.col("_doc").isNull().alias("kept"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding along the four main directions, scaled to the same variance."""
+    found = whitening.whiten(read_table(spark, root, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
