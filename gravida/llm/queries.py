@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ..config import run_dir
 from ..sources.tables import read_table
-from . import decontamination, near_duplicates as near, packing, pseudo_likelihood, quality_rules, secrets, shards
-from . import token_counts, warc, weak_labels, whitening
+from . import decontamination, near_duplicates as near, packing, pseudo_likelihood, quality_rules, repeats
+from . import secrets, shards, token_counts, warc, weak_labels, whitening
 
 
 def byte_bpe() -> str:
@@ -91,3 +91,9 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Every usable embedding along the four main directions, scaled to the same variance."""
     found = whitening.whiten(read_table(spark, root, "embeddings"))
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the long strings that earlier ones hold."""
+    cut = repeats.remove_repeats(read_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
