@@ -9,7 +9,7 @@ from ..operators import cleaning
 from ..operators.split import fit_scaler, standardize as scale
 from ..operators.split import stratified_split as split_rows
 from ..sources.csv import export_csv
-from ..sources.tables import write_table
+from ..sources.folders import write_table
 from .common import load
 
 

@@ -7,10 +7,14 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import shared_dir
+from ..functions.parsing import ntz_literal
 from ..operators.model import RiskModel, split_accuracy, train_risk_model
-from ..sources.tables import published_folders, read_table, table_path
+from ..sources.catalog import append_rows, is_registry
+from ..sources.folders import table_files
+from ..sources.tables import read_table
 
 # Jobs are pinned to one reporting date and one insert time, so that reruns over the same
 # tables give the same rows; pass other values for live runs.
@@ -26,19 +30,25 @@ def load(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, name) for name in names]
 
 
+def record_run(figures: DataFrame, target: str, job: str, now: dt.datetime, batch: str | None = None) -> None:
+    """Keep the counts in ``figures``, one row with a column for each, in the registry's table ``runs``."""
+    rows = figures.unpivot([], figures.columns, "outcome", "rows").select(
+        F.lit(job).alias("job"), ntz_literal(now).alias("at"), "outcome", F.col("rows").cast("long").alias("rows"))
+    append_rows(rows, target, "runs", batch)
+
+
 _MODELS: dict[str, RiskModel] = {}
 _SPLITS: dict[str, DataFrame] = {}
 
 
 def model_dir(spark: SparkSession, root: str) -> str:
     """Folder of the model trained on ``root``'s present cohort, under the shared folder."""
-    digest = hashlib.sha1(os.path.abspath(root).encode() if "://" not in root else root.encode())
     # A changed cohort has other files, and so another model.
-    for folder in published_folders(spark, root, "cohort_raw") or [table_path(root, "cohort_raw")]:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
-        for name, size, time in sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files):
-            digest.update(f"{name} {size} {time}".encode())
+    if is_registry(spark, root):
+        digest = hashlib.sha1(repr((root, sorted(read_table(spark, root, "cohort_raw").inputFiles()))).encode())
+    else:
+        place = root if "://" in root else os.path.abspath(root)
+        digest = hashlib.sha1(repr((place, table_files(spark, root, "cohort_raw"))).encode())
     return f"{shared_dir(spark)}/models/risk-{digest.hexdigest()[:16]}"
 
 
@@ -81,4 +91,4 @@ def forget_models() -> None:
 
 
 __all__ = ["AS_OF", "NOW", "SENDER", "load", "risk_model", "saved_model", "model_dir", "forget_models",
-           "training_split", "split_accuracy"]
+           "training_split", "split_accuracy", "record_run"]

@@ -15,7 +15,7 @@ from ..config import FEATURES, materialize, run_dir
 from ..operators import cleaning, metrics, worklists
 from ..operators.model import RiskModel, prepare_training_rows
 from ..operators.split import stratified_split
-from ..sources.tables import open_registry, publish_snapshot
+from ..sources.catalog import open_registry, replace_rows, writing
 from .common import load, model_dir, risk_model, saved_model, training_split
 
 
@@ -91,12 +91,13 @@ def top_risk_factors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def rescore_mothers(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Score every mother and publish mothers with the new score and breakdown."""
-    target = open_registry(spark, root, target or run_dir(spark, "rescore-mothers"))
-    (mothers,) = load(spark, target, "mothers")
+    """Score every mother and store mothers with the new score and breakdown."""
+    target = open_registry(spark, root, target, "rescore_mothers")
     model = risk_model(spark, root)
-    scored = materialize(model.with_breakdown(model.predict(mothers)))
-    publish_snapshot(scored.select(*mothers.columns), target, "mothers")
+    with writing(spark, target, "mothers"):
+        (mothers,) = load(spark, target, "mothers")
+        scored = materialize(model.with_breakdown(model.predict(mothers)))
+        replace_rows(scored.select(*mothers.columns), target, "mothers")
     return scored.select("id", "risk_level", "risk_score", "severity", "risk_breakdown")
 
 

@@ -1,16 +1,15 @@
 """Registry write jobs: registration, bulk load, visits, follow-ups and merges.
 
 Every job takes its requests from the input folder, and reads and changes the tables of a target
-registry, where the next job finds the changes.  The target starts from the input folder's
-tables (:func:`gravida.sources.tables.open_registry`); without one, a new target is made under the
-session's shared folder.  The input folder is never written.  Each job returns its decisions and
-keeps refused records and counts in the target's ``reports`` folder.
+registry, where the next job finds the changes.  The target is the name of a registry in the catalog
+(:mod:`gravida.sources.catalog`); a new one starts from the input folder's tables, which are never
+written.  A job holds the tables that it changes until it is done.  Each job returns its decisions;
+refused records and counts are further tables of the registry.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +18,13 @@ from ..config import materialize, run_dir
 from ..operators import registry, reports, sync
 from ..operators.ordering import new_keys
 from ..sources.registry import init_registry as create_registry
-from ..sources.tables import append_rows, open_registry, publish_snapshot, read_table, write_table
-from .common import AS_OF, NOW, load, risk_model
+from ..sources.catalog import append_rows, open_registry, replace_rows, writing
+from ..sources.folders import write_table
+from ..sources.tables import read_table
+from .common import AS_OF, NOW, load, record_run, risk_model
 from .sync import sync_to_cloud
 
 
-def _target(spark: SparkSession, root: str, target: str | None, job: str) -> tuple[str, str]:
-    """The target registry, and a new folder in it for this run's reports."""
-    target = open_registry(spark, root, target or run_dir(spark, job))
-    return target, f"{target}/reports/{job}-{uuid.uuid4().hex[:12]}"
-
-
 INTAKE_ORDER = ["received_at", "intake_id"]
 
 
@@ -74,16 +69,16 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
 def insert_or_ignore(spark: SparkSession, root: str, target: str | None = None,
                      now: dt.datetime = NOW) -> DataFrame:
     """Insert intake records, skipping nameless ones and taken phones; appends the inserted
-    records as mothers rows and writes the inserted and skipped counts."""
-    target, out = _target(spark, root, target, "insert-or-ignore")
-    (mothers,) = load(spark, target, "mothers")
-    batch = _intake_once(spark, root)
-    decided = materialize(registry.insert_or_ignore(batch, mothers, INTAKE_ORDER))
-    inserted = new_keys(decided.where("inserted"), mothers, "id", INTAKE_ORDER)
-    append_rows(registry.mothers_rows(inserted, now), target, "mothers")
-    write_table(decided.groupBy().agg(
-        F.count(F.when(F.col("inserted"), 1)).alias("inserted"),
-        F.count(F.when(~F.col("inserted"), 1)).alias("skipped")), out, "summary")
+    records as mothers rows and records the inserted and skipped counts."""
+    target = open_registry(spark, root, target, "insert_or_ignore")
+    with writing(spark, target, "mothers"):
+        (mothers,) = load(spark, target, "mothers")
+        batch = _intake_once(spark, root)
+        decided = materialize(registry.insert_or_ignore(batch, mothers, INTAKE_ORDER))
+        inserted = new_keys(decided.where("inserted"), mothers, "id", INTAKE_ORDER)
+        append_rows(registry.mothers_rows(inserted, now), target, "mothers")
+    record_run(decided.agg(F.count_if("inserted").alias("inserted"), F.count_if(~F.col("inserted")).alias("skipped")),
+               target, "insert_or_ignore", now)
     return decided.select("intake_id", "inserted")
 
 
@@ -91,18 +86,17 @@ def register_mothers(spark: SparkSession, root: str, target: str | None = None,
                      now: dt.datetime = NOW) -> DataFrame:
     """Validate, score and append intake records; refused ones go to a quarantine
     table, and references to missing mothers or workers to an orphan report."""
-    target, out = _target(spark, root, target, "register-mothers")
-    (mothers,) = load(spark, target, "mothers")
+    target = open_registry(spark, root, target, "register_mothers")
     model = risk_model(spark, root)
-    decided = materialize(registry.register_decisions(_intake_once(spark, root), mothers,
-                                                      INTAKE_ORDER))
-    accepted = new_keys(decided.where("accepted"), mothers, "id", INTAKE_ORDER)
-    accepted = materialize(accepted)
-    scored = model.with_breakdown(model.predict(accepted))
-    append_rows(registry.mothers_rows(scored, now), target, "mothers")
-    write_table(decided.where(~F.col("accepted")), out, "intake_quarantine")
+    with writing(spark, target, "mothers"):
+        (mothers,) = load(spark, target, "mothers")
+        decided = materialize(registry.register_decisions(_intake_once(spark, root), mothers, INTAKE_ORDER))
+        accepted = materialize(new_keys(decided.where("accepted"), mothers, "id", INTAKE_ORDER))
+        scored = model.with_breakdown(model.predict(accepted))
+        append_rows(registry.mothers_rows(scored, now), target, "mothers")
+    append_rows(decided.where(~F.col("accepted")), target, "intake_quarantine")
     tables = load(spark, target, "mothers", "vhws", "appointments", "follow_ups", "notifications")
-    write_table(reports.registry_orphans(*tables), out, "orphans")
+    replace_rows(reports.registry_orphans(*tables), target, "orphans")
     ids = accepted.select("intake_id", F.col("id").alias("mother_id"))
     return (decided.join(ids, "intake_id", "left")
             .select("intake_id", "accepted", "reasons", "mother_id"))
@@ -110,66 +104,67 @@ def register_mothers(spark: SparkSession, root: str, target: str | None = None,
 
 def schedule_appointments(spark: SparkSession, root: str, target: str | None = None,
                           now: dt.datetime = NOW) -> DataFrame:
-    """Decide visit requests; accepted visits and refused requests are written apart."""
-    target, out = _target(spark, root, target, "schedule-appointments")
+    """Decide visit requests; accepted ones become visits, refused ones are kept apart."""
+    target = open_registry(spark, root, target, "schedule_appointments")
     (requests,) = load(spark, root, "appointment_requests")
-    mothers, appointments = load(spark, target, "mothers", "appointments")
-    decisions, new_rows = registry.schedule_appointments(requests, mothers, appointments, now)
-    decisions = materialize(decisions)
-    append_rows(new_rows, target, "appointments")
-    write_table(decisions.where(~F.col("accepted")), out, "requests_refused")
+    with writing(spark, target, "appointments"):
+        mothers, appointments = load(spark, target, "mothers", "appointments")
+        decisions, new_rows = registry.schedule_appointments(requests, mothers, appointments, now)
+        decisions = materialize(decisions)
+        append_rows(new_rows, target, "appointments")
+    append_rows(decisions.where(~F.col("accepted")), target, "requests_refused")
     return decisions
 
 
 def create_follow_ups(spark: SparkSession, root: str, target: str | None = None,
                       now: dt.datetime = NOW) -> DataFrame:
     """New pending tasks for every mother above 0.5, appended to the table."""
-    target, _ = _target(spark, root, target, "create-follow-ups")
-    mothers, follow_ups = load(spark, target, "mothers", "follow_ups")
-    tasks = registry.create_follow_ups(mothers, follow_ups, now)
-    return spark.read.schema(tasks.schema).parquet(append_rows(tasks, target, "follow_ups"))
+    target = open_registry(spark, root, target, "create_follow_ups")
+    with writing(spark, target, "follow_ups"):
+        mothers, follow_ups = load(spark, target, "mothers", "follow_ups")
+        return append_rows(registry.create_follow_ups(mothers, follow_ups, now), target, "follow_ups")
 
 
 def complete_follow_ups(spark: SparkSession, root: str, target: str | None = None,
                         as_of: dt.date = AS_OF) -> DataFrame:
-    """Apply completion requests and publish the new follow_ups version."""
-    target, _ = _target(spark, root, target, "complete-follow-ups")
-    follow_ups, mothers = load(spark, target, "follow_ups", "mothers")
+    """Apply completion requests and store the new follow_ups rows."""
+    target = open_registry(spark, root, target, "complete_follow_ups")
     (actions,) = load(spark, root, "follow_up_actions")
-    updated = registry.complete_follow_ups(follow_ups, mothers, actions, as_of)
-    publish_snapshot(updated, target, "follow_ups")
-    return read_table(spark, target, "follow_ups")
+    with writing(spark, target, "follow_ups"):
+        follow_ups, mothers = load(spark, target, "follow_ups", "mothers")
+        return replace_rows(registry.complete_follow_ups(follow_ups, mothers, actions, as_of), target, "follow_ups")
 
 
 def bulk_load_cohort(spark: SparkSession, root: str, target: str | None = None,
                      now: dt.datetime = NOW) -> DataFrame:
     """Clean, score and insert the whole cohort under placeholder identities; rows whose
-    phone is already registered are ignored.  Appends to mothers and writes the
+    phone is already registered are ignored.  Appends to mothers and records the
     inserted and ignored counts."""
-    target, out = _target(spark, root, target, "bulk-load")
-    (cohort,), (mothers,) = load(spark, root, "cohort_raw"), load(spark, target, "mothers")
-    staged, decided = registry.bulk_load(cohort, mothers, risk_model(spark, root), now)
-    new_rows = materialize(staged)
-    append_rows(new_rows.drop("row_id"), target, "mothers")
-    write_table(decided.groupBy().agg(
-        F.count(F.when(F.col("inserted"), 1)).alias("inserted"),
-        F.count(F.when(~F.col("inserted"), 1)).alias("ignored")), out, "summary")
+    target = open_registry(spark, root, target, "bulk_load")
+    model = risk_model(spark, root)
+    with writing(spark, target, "mothers"):
+        (cohort,), (mothers,) = load(spark, root, "cohort_raw"), load(spark, target, "mothers")
+        staged, decided = registry.bulk_load(cohort, mothers, model, now)
+        new_rows = materialize(staged)
+        figures = materialize(decided.agg(F.count_if("inserted").alias("inserted"), F.count_if(~F.col("inserted")).alias("ignored")))
+        append_rows(new_rows.drop("row_id"), target, "mothers")
+    record_run(figures, target, "bulk_load_cohort", now)
     return new_rows.select("id", "row_id", "name", "phone", "village", "risk_score")
 
 
 def pull_from_cloud(spark: SparkSession, root: str, target: str | None = None,
                     now: dt.datetime = NOW) -> DataFrame:
-    """Merge pulled records into a new mothers snapshot; writes pulled and refused counts."""
-    target, out = _target(spark, root, target, "pull-from-cloud")
-    (mothers,), (remote,) = load(spark, target, "mothers"), load(spark, root, "remote_mothers")
-    merged, kept_local, refused = sync.merge_pulled(mothers, remote, now)
-    merged = materialize(merged)
-    incoming = merged.where(F.col("source") == "remote").drop("source")
-    snapshot = kept_local.unionByName(registry.mothers_rows(incoming, now))
-    publish_snapshot(snapshot, target, "mothers")
-    summary = merged.where(F.col("source") == "remote").agg(F.count(F.lit(1)).alias("pulled")) \
-        .withColumn("refused", refused.agg(F.count(F.lit(1))).scalar())
-    write_table(summary, out, "summary")
+    """Merge pulled records into mothers; records the pulled and refused counts."""
+    target = open_registry(spark, root, target, "pull_from_cloud")
+    (remote,) = load(spark, root, "remote_mothers")
+    with writing(spark, target, "mothers"):
+        (mothers,) = load(spark, target, "mothers")
+        merged, kept_local, refused = sync.merge_pulled(mothers, remote, now)
+        merged = materialize(merged)
+        incoming = merged.where(F.col("source") == "remote").drop("source")
+        replace_rows(kept_local.unionByName(registry.mothers_rows(incoming, now)), target, "mothers")
+    record_run(incoming.agg(F.count("*").alias("pulled")).withColumn("refused", refused.agg(F.count("*")).scalar()),
+               target, "pull_from_cloud", now)
     return merged
 
 
@@ -184,7 +179,7 @@ def registry_update(spark: SparkSession, root: str, target: str | None = None,
     where her record comes from, whether this run shipped it, the visits it booked for her, and
     how many of her visits are overdue.
     """
-    target, _ = _target(spark, root, target, "registry-update")
+    target = open_registry(spark, root, target, "registry_update")
     registered = materialize(register_mothers(spark, root, target, now).where("accepted")
                              .select(F.col("mother_id").alias("id"), F.lit(True).alias("_new")))
     booked = schedule_appointments(spark, root, target, now).where("accepted") \

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ..config import materialize, run_dir
 from ..operators import messaging, monitoring, reports, worklists
 from ..sources.csv import export_csv
-from ..sources.tables import append_rows, open_registry, publish_snapshot
+from ..sources.catalog import append_rows, open_registry, update_rows, writing
+from ..sources.tables import read_visits
 from .common import AS_OF, NOW, SENDER, load
 
 
@@ -54,8 +55,8 @@ def risk_watchlist(spark: SparkSession, root: str) -> DataFrame:
 
 def overdue_appointments(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Overdue visits with contacts and triage level; also exported as CSV."""
-    appointments, mothers = load(spark, root, "appointments", "mothers")
-    out = worklists.overdue_appointments(appointments, mothers, as_of)
+    (mothers,) = load(spark, root, "mothers")
+    out = worklists.overdue_appointments(read_visits(spark, root, before=as_of), mothers, as_of)
     return _exported(out, "overdue-appointments", F.desc_nulls_last("risk_score"), "appointment_id")
 
 
@@ -163,16 +164,20 @@ def registry_orphans(spark: SparkSession, root: str) -> DataFrame:
 
 def appointment_reminders(spark: SparkSession, root: str, target: str | None = None,
                           as_of: dt.date = AS_OF, now: dt.datetime = NOW) -> DataFrame:
-    """Reminders for upcoming visits, appended to the outbox as pending messages."""
-    target = open_registry(spark, root, target or run_dir(spark, "appointment-reminders"))
-    appointments, mothers, notifications = load(spark, target, "appointments", "mothers",
-                                                "notifications")
-    reminders = materialize(messaging.appointment_reminders(appointments, mothers, as_of, SENDER))
-    append_rows(messaging.outbox_rows(reminders, notifications, now), target, "notifications")
-    # A visit is reminded once: the next run passes over it.
-    sent = reminders.select(F.col("appointment_id").alias("id"), F.lit(True).alias("_sent"))
-    publish_snapshot(appointments.join(sent, "id", "left").withColumn(
-        "reminder_sent", F.coalesce("_sent", "reminder_sent")).select(*appointments.columns), target, "appointments")
+    """Reminders for upcoming visits, appended to the outbox as pending messages.
+
+    Every such visit is returned.  Only those with a phone and a text are queued and marked as
+    reminded, so the others are tried again once the gap is filled.
+    """
+    target = open_registry(spark, root, target, "appointment_reminders")
+    with writing(spark, target, "appointments", "notifications"):
+        mothers, notifications = load(spark, target, "mothers", "notifications")
+        visits = read_visits(spark, target, since=as_of)
+        reminders = materialize(messaging.appointment_reminders(visits, mothers, as_of, SENDER))
+        complete = reminders.where((F.trim("phone") != "") & F.col("message").isNotNull())
+        append_rows(messaging.outbox_rows(complete, notifications, now), target, "notifications")
+        update_rows(complete.select(F.col("appointment_id").alias("id"), F.lit(True).alias("reminder_sent")),
+                    target, "appointments")
     return reminders.select("appointment_id", "phone", "message")
 
 
@@ -208,8 +213,8 @@ def worker_backlog(spark: SparkSession, root: str, now: dt.datetime = NOW) -> Da
 
 def reminder_coverage(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Upcoming visits per village: reminded, and reachable by phone."""
-    appointments, mothers = load(spark, root, "appointments", "mothers")
-    return reports.reminder_coverage(appointments, mothers, as_of)
+    (mothers,) = load(spark, root, "mothers")
+    return reports.reminder_coverage(read_visits(spark, root, since=as_of), mothers, as_of)
 
 
 def visit_gaps(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:

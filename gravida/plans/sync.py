@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import materialize, run_dir
 from ..operators import sync, worklists
 from ..sources.csv import export_csv, read_exported
-from ..sources.tables import append_rows, open_registry, read_table, write_table
-from .common import AS_OF, NOW, load
+from ..sources.catalog import append_rows, open_registry, writing
+from ..sources.tables import read_visits
+from .common import AS_OF, NOW, load, record_run
 
 
 def incremental_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -27,25 +28,28 @@ def sync_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def append_sync_log(spark: SparkSession, root: str, target: str | None = None,
                     now: dt.datetime = NOW) -> DataFrame:
-    """Log one successful sync per extracted record; returns the rows appended to the log."""
-    target = open_registry(spark, root, target or run_dir(spark, "append-sync-log"))
-    rows = sync.sync_log_rows(incremental_extract(spark, target), now)
-    return spark.read.schema(rows.schema).parquet(append_rows(rows, target, "sync_log"))
+    """Log one successful sync per extracted record and record their count; returns the new log rows."""
+    target = open_registry(spark, root, target, "append_sync_log")
+    with writing(spark, target, "sync_log"):
+        logged = append_rows(sync.sync_log_rows(incremental_extract(spark, target), now), target, "sync_log")
+    record_run(logged.agg(F.count("*").alias("logged")), target, "append_sync_log", now)
+    return logged
 
 
 def sync_to_cloud(spark: SparkSession, root: str, target: str | None = None,
                   now: dt.datetime = NOW) -> DataFrame:
-    """Ship the mothers registered since the last sync as payloads and log each of them.
+    """Ship the mothers registered since the last sync as payloads, log each and record their count.
 
-    Payloads are written for delivery to the target registry's ``reports`` folder before the log
-    says that they were shipped.
+    Payloads are stored for delivery, in the registry's table ``outgoing``, before the log says that
+    they were shipped.
     """
-    target = open_registry(spark, root, target or run_dir(spark, "sync-to-cloud"))
-    extracted = materialize(incremental_extract(spark, target))
-    out = f"{target}/reports/sync-to-cloud-{uuid.uuid4().hex[:12]}"
-    write_table(sync.sync_payloads(extracted), out, "outgoing")
-    append_rows(sync.sync_log_rows(extracted, now), target, "sync_log")
-    return read_table(spark, out, "outgoing")
+    target = open_registry(spark, root, target, "sync_to_cloud")
+    with writing(spark, target, "sync_log"):
+        extracted = materialize(incremental_extract(spark, target))
+        outgoing = append_rows(sync.sync_payloads(extracted), target, "outgoing")
+        append_rows(sync.sync_log_rows(extracted, now), target, "sync_log")
+    record_run(extracted.agg(F.count("*").alias("synced")), target, "sync_to_cloud", now)
+    return outgoing
 
 
 def resync_missed_mothers(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -53,13 +57,14 @@ def resync_missed_mothers(spark: SparkSession, root: str, target: str | None = N
 
     The log dates them at the present cut-off, so newer mothers still wait for the ordinary sync.
     """
-    target = open_registry(spark, root, target or run_dir(spark, "resync-missed-mothers"))
-    mothers, log = load(spark, target, "mothers", "sync_log")
-    out = f"{target}/reports/resync-missed-mothers-{uuid.uuid4().hex[:12]}"
-    write_table(sync.missed_records(mothers, log), out, "outgoing")
-    missed = read_table(spark, out, "outgoing")
-    cutoff = sync.sync_cutoff(log).first()[0]
-    append_rows(sync.sync_log_rows(missed, cutoff, key="record_id"), target, "sync_log")
+    target = open_registry(spark, root, target, "resync_missed_mothers")
+    with writing(spark, target, "sync_log"):
+        mothers, log = load(spark, target, "mothers", "sync_log")
+        cutoff = sync.sync_cutoff(log).first()[0]
+        missed = materialize(sync.missed_records(mothers, log))
+        append_rows(missed.select("record_id", "payload"), target, "outgoing")
+        append_rows(sync.sync_log_rows(missed, cutoff, key="record_id"), target, "sync_log")
+    record_run(missed.agg(F.count("*").alias("synced")), target, "resync_missed_mothers", cutoff)
     return missed
 
 
@@ -69,7 +74,7 @@ EXPORT_COLUMNS = ["appointment_id", "mother_id", "name", "phone", "village", "ri
 
 def export_csv_job(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Write the overdue-visit worklist as a CSV folder and read it back as text."""
-    appointments, mothers = load(spark, root, "appointments", "mothers")
-    overdue = worklists.overdue_appointments(appointments, mothers, as_of)
+    (mothers,) = load(spark, root, "mothers")
+    overdue = worklists.overdue_appointments(read_visits(spark, root, before=as_of), mothers, as_of)
     path = export_csv(overdue, f"{run_dir(spark, 'export-overdue')}/csv")
     return read_exported(spark, path, EXPORT_COLUMNS)

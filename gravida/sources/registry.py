@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import REGISTRY_TABLES, TABLES
-from .tables import read_table, table_exists, table_path
+from .folders import table_exists, table_path
+from .tables import read_table
 
 
 def init_registry(spark: SparkSession, root: str, seed_vhws: DataFrame | None = None) -> DataFrame:

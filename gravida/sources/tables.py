@@ -1,127 +1,38 @@
-"""Reading and writing registry tables as Parquet.
+"""Reading tables by name, from a folder of Parquet tables or from a registry in the catalog.
 
-A table lives at ``<root>/<name>.parquet`` (one file or a folder of parts).  Reads use the
-declared schema so column types never depend on what a writer inferred, and so Catalyst can
-prune columns and push filters straight into the Parquet scan.
-
-Parquet has no in-place update.  A job that changes a table publishes a new version of it: a
-numbered manifest next to the table that lists the folders holding its rows.  Appending adds a
-folder to the list, replacing starts a new one.  Readers take the newest manifest, and no folder
-is ever overwritten.
+Declared tables are read with their schema, so column types never depend on what a writer inferred,
+and Catalyst can prune columns and push filters straight into the Parquet scan.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..schemas import REGISTRY_TABLES, TABLES
-
-
-def table_path(root: str, name: str) -> str:
-    """Where table ``name`` lives under ``root``."""
-    return os.path.join(root, f"{name}.parquet")
+from ..schemas import TABLES
+from .catalog import is_registry
+from .folders import table_path
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root``, in its newest published version if it has any, with its
-    declared schema (other tables are read with the schema they were written with)."""
+    """Table ``name`` of the folder or registry ``root``."""
+    if is_registry(spark, root):
+        table = spark.table(f"`{root}`.`{name}`")
+        return table.select(TABLES[name].names) if name in TABLES else table
     reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
-    return reader.parquet(*(published_folders(spark, root, name) or [table_path(root, name)]))
-
-
-def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> str:
-    """Write ``df`` as table ``name`` under ``root``; refuses to replace an existing one."""
-    path = table_path(root, name)
-    df.write.mode(mode).parquet(path)
-    return path
-
-
-def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """True when ``root`` holds a readable table ``name``."""
-    fs, path = _fs_and_path(spark, table_path(root, name))
-    return bool(fs.exists(path))
-
-
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _manifests(spark: SparkSession, root: str, name: str) -> tuple:
-    """The file system, the manifest folder, and the manifest names in order."""
-    fs, base = _fs_and_path(spark, f"{root}/{name}.versions")
-    if not fs.exists(base):
-        return fs, base, []
-    return fs, base, sorted(n for s in fs.listStatus(base) if (n := s.getPath().getName()).endswith(".json"))
-
-
-def published_folders(spark: SparkSession, root: str, name: str) -> list[str]:
-    """The folders that make up the newest published version of ``name``; none without one."""
-    fs, base, found = _manifests(spark, root, name)
-    if not found:
-        return []
-    stream = fs.open(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base, found[-1]))
-    try:
-        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
-
-
-def _publish(spark: SparkSession, root: str, name: str, folders: list[str]) -> None:
-    """Make ``folders`` the newest version; fails if another writer has just published one."""
-    fs, base, found = _manifests(spark, root, name)
-    number = int(found[-1][1:-5]) + 1 if found else 1
-    stream = fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base, f"v{number:09d}.json"), False)
-    stream.writeBytes(json.dumps(folders))
-    stream.close()
-
-
-def publish_snapshot(df: DataFrame, root: str, name: str, keep: list[str] | None = None) -> str:
-    """Write ``df`` to a new folder and publish it, with the rows of the folders in ``keep``, as
-    the new version of ``name``.  A write that fails is never published."""
-    path = f"{root}/{name}.versions/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    _publish(df.sparkSession, root, name, [*(keep or []), path])
-    return path
-
-
-def append_rows(df: DataFrame, root: str, name: str) -> str:
-    """Publish a version of ``name`` that has ``df``'s rows besides all present ones."""
-    spark = df.sparkSession
-    present = published_folders(spark, root, name)
-    if not present and table_exists(spark, root, name):
-        present = [table_path(root, name)]
-    return publish_snapshot(df, root, name, present)
-
-
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The newest published version of table ``name`` under ``root``; an error without one."""
-    if not published_folders(spark, root, name):
-        raise FileNotFoundError(f"no published version of {name} under {root}")
-    return read_table(spark, root, name)
-
-
-def open_registry(spark: SparkSession, root: str, target: str) -> str:
-    """Make ``target`` a registry that starts from the tables under ``root``; returns ``target``.
-
-    Registry tables that ``target`` lacks are linked, not copied: their first version lists the
-    folders under ``root``, where nothing is ever written.
-    """
-    for name in REGISTRY_TABLES:
-        if target != root and not published_folders(spark, target, name) and not table_exists(spark, target, name):
-            folders = published_folders(spark, root, name)
-            if folders or table_exists(spark, root, name):
-                _publish(spark, target, name, folders or [table_path(root, name)])
-    return target
-
-
-def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
-    """The folder to stream table ``name`` from, and the file name to look for if the table is a
-    single file there."""
-    fs, path = _fs_and_path(spark, table_path(root, name))
-    return (root, f"{name}.parquet") if fs.getFileStatus(path).isFile() else (table_path(root, name), None)
+    return reader.parquet(table_path(root, name))
+
+
+def read_visits(spark: SparkSession, root: str, since: dt.date | None = None, before: dt.date | None = None) -> DataFrame:
+    """The appointments dated from ``since`` on and before ``before``; a registry reads only their months."""
+    visits = spark.table(f"`{root}`.appointments") if is_registry(spark, root) else read_table(spark, root, "appointments")
+    by_month = "month" in visits.columns
+    if since:
+        visits = visits.where(F.col("appointment_date") >= F.lit(since))
+        visits = visits.where(F.col("month") >= f"{since:%Y-%m}") if by_month else visits
+    if before:
+        visits = visits.where(F.col("appointment_date") < F.lit(before))
+        visits = visits.where(F.col("month") <= f"{before:%Y-%m}") if by_month else visits
+    return visits.select(TABLES["appointments"].names)

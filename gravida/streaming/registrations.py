@@ -3,20 +3,19 @@
 Intake files land in a folder; Structured Streaming's file source reads each new file once
 and tracks what it has read in its checkpoint.  Each micro-batch is registered exactly as a
 batch job would: validated, checked against the registry's phones (the registry, not a
-time window, so uniqueness never expires), scored and appended.
+time window, so uniqueness never expires), scored and appended to the registry's mothers, where
+every later job sees them.
 
-Writes are idempotent per micro-batch: every output of batch N goes to a ``batch_id=N``
-folder written in overwrite mode, and batch N reads the registry as it stood before batch N
-(``batch_id < N``).  A batch replayed after a failure therefore rewrites the same rows
-instead of adding them twice, and a restart from the checkpoint continues where the last
-committed batch ended.
+A micro-batch writes under a name of its own (:func:`gravida.sources.catalog.append_rows`) and looks at
+the registry without that name's rows.  Replayed after a failure, it therefore decides as before
+and replaces its rows instead of adding them twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,50 +23,42 @@ from ..config import materialize
 from ..operators import registry
 from ..operators.model import RiskModel
 from ..operators.ordering import new_keys
-from ..schemas import INTAKE_FORMS, MOTHERS
+from ..schemas import INTAKE_FORMS
+from ..sources.catalog import append_rows, rows_besides, rows_written_by, writing
 
 ORDER = ["received_at", "intake_id"]
-DECISIONS_SCHEMA = "intake_id bigint, accepted boolean, reasons array<string>, mother_id bigint"
-
-
-def _earlier(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
-    """Rows written by batches before ``batch_id`` under ``path`` (empty when none)."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return df.where(F.col("batch_id") < batch_id).drop("batch_id")
-
-
-def register_batch(batch: DataFrame, batch_id: int, base_mothers: DataFrame, out: str,
-                   model: RiskModel, now: dt.datetime) -> None:
-    """Register one micro-batch of intake records (see module docs for idempotence)."""
-    spark = batch.sparkSession
-    appended = _earlier(spark, f"{out}/mothers_appended", batch_id, MOTHERS)
-    decided_before = _earlier(spark, f"{out}/decisions", batch_id, DECISIONS_SCHEMA)
-    registry_now = base_mothers.unionByName(appended.select(*base_mothers.columns))
-    fresh = (batch.dropDuplicates(["intake_id"])
-             .join(decided_before.select("intake_id"), "intake_id", "left_anti"))
-    decided = materialize(registry.register_decisions(fresh, registry_now, ORDER))
-    accepted = new_keys(decided.where("accepted"), registry_now, "id", ORDER)
-    scored = model.with_breakdown(model.predict(accepted))
-    rows = registry.mothers_rows(scored, now)
-    rows.write.mode("overwrite").parquet(f"{out}/mothers_appended/batch_id={batch_id}")
-    decided.where(~F.col("accepted")).write.mode("overwrite").parquet(
-        f"{out}/quarantine/batch_id={batch_id}")
-    ids = accepted.select("intake_id", F.col("id").alias("mother_id"))
-    (decided.join(ids, "intake_id", "left")
-     .select("intake_id", "accepted", "reasons", "mother_id")
-     .write.mode("overwrite").parquet(f"{out}/decisions/batch_id={batch_id}"))
-
-
-def stream_registrations(spark: SparkSession, source: str, base_mothers: DataFrame, out: str,
-                         checkpoint: str, model: RiskModel, now: dt.datetime,
-                         file_glob: str | None = None, max_files_per_trigger: int | None = None):
+
+
+def writer_name(checkpoint: str) -> str:
+    """The name under which the stream of a checkpoint writes."""
+    return f"stream_{hashlib.sha1(checkpoint.encode()).hexdigest()[:12]}"
+
+
+def register_batch(batch: DataFrame, batch_id: int, target: str, writer: str, model: RiskModel, now: dt.datetime) -> None:
+    """Register one micro-batch of intake records (see module docs for replays)."""
+    spark, name = batch.sparkSession, f"{writer}-{batch_id}"
+    with writing(spark, target, "mothers"):
+        mothers = rows_besides(spark, target, "mothers", name)
+        fresh = batch.dropDuplicates(["intake_id"])
+        earlier = rows_besides(spark, target, "registrations", name)
+        if earlier is not None:
+            fresh = fresh.join(earlier.select("intake_id"), "intake_id", "left_anti")
+        decided = materialize(registry.register_decisions(fresh, mothers, ORDER))
+        accepted = materialize(new_keys(decided.where("accepted"), mothers, "id", ORDER))
+        scored = model.with_breakdown(model.predict(accepted))
+        append_rows(registry.mothers_rows(scored, now), target, "mothers", name)
+        append_rows(decided.where(~F.col("accepted")), target, "intake_quarantine", name)
+        ids = accepted.select("intake_id", F.col("id").alias("mother_id"))
+        append_rows(decided.join(ids, "intake_id", "left").select("intake_id", "accepted", "reasons", "mother_id"),
+                    target, "registrations", name)
+
+
+def stream_registrations(spark: SparkSession, source: str, target: str, checkpoint: str, model: RiskModel,
+                         now: dt.datetime, file_glob: str | None = None, max_files_per_trigger: int | None = None):
     """Run the registration stream over every file now in ``source`` and stop.
 
-    ``out`` receives ``mothers_appended``, ``quarantine`` and ``decisions``, each split by
-    micro-batch.  Call again with the same ``checkpoint`` to pick up files that arrived
+    The registry ``target`` receives mothers, refused records (``intake_quarantine``) and all decisions
+    (``registrations``).  Call again with the same ``checkpoint`` to pick up files that arrived
     since; nothing already processed is processed again.
     """
     reader = spark.readStream.schema(INTAKE_FORMS)
@@ -75,10 +66,9 @@ def stream_registrations(spark: SparkSession, source: str, base_mothers: DataFra
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-    query = (stream.writeStream
-             .foreachBatch(lambda df, batch_id: register_batch(df, batch_id, base_mothers, out,
-                                                               model, now))
+    writer = writer_name(checkpoint)
+    query = (reader.parquet(source).writeStream
+             .foreachBatch(lambda df, batch_id: register_batch(df, batch_id, target, writer, model, now))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -86,7 +76,6 @@ def stream_registrations(spark: SparkSession, source: str, base_mothers: DataFra
     return query
 
 
-def decisions(spark: SparkSession, out: str) -> DataFrame:
-    """Every decision the stream has committed, one row per intake record."""
-    return spark.read.parquet(f"{out}/decisions").drop("batch_id")
-
+def decisions(spark: SparkSession, target: str, checkpoint: str) -> DataFrame:
+    """Every decision that the stream has committed, one row per intake record."""
+    return rows_written_by(spark, target, "registrations", writer_name(checkpoint))

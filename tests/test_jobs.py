@@ -13,7 +13,9 @@ from gravida.operators.sync import sync_payloads
 from gravida.plans import common, model, registry, reports, streams, sync
 from gravida.schemas import TABLES
 from gravida.sources.csv import plain_decimal
-from gravida.sources.tables import read_table, table_path, write_table
+from gravida.sources.catalog import open_registry
+from gravida.sources.folders import table_path, write_table
+from gravida.sources.tables import read_table
 
 
 def write(spark, root, name, rows):
@@ -27,8 +29,8 @@ def tables(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def test_later_batches_see_earlier_writes(spark, tables, scratch):
-    target = f"{scratch}/registry"
+def test_later_batches_see_earlier_writes(spark, tables):
+    target = open_registry(spark, tables)
     before = read_table(spark, tables, "appointments").count()
     first = registry.schedule_appointments(spark, tables, target).where("accepted").collect()
     second = registry.schedule_appointments(spark, tables, target).where("accepted").collect()
@@ -44,7 +46,8 @@ def test_later_batches_see_earlier_writes(spark, tables, scratch):
     assert registry.bulk_load_cohort(spark, tables, target).count() == 0
 
     assert reports.appointment_reminders(spark, tables, target).count() > 0
-    assert reports.appointment_reminders(spark, tables, target).count() == 0
+    # only visits that had no phone or no text are tried again
+    assert all(not (r.phone or "").strip() or r.message is None for r in reports.appointment_reminders(spark, tables, target).collect())
 
     registered = registry.register_mothers(spark, tables, target).where("accepted").collect()
     again = registry.register_mothers(spark, tables, target).where("accepted").collect()
@@ -54,12 +57,13 @@ def test_later_batches_see_earlier_writes(spark, tables, scratch):
 
 
 def test_folder_tables_stream_once(spark, tables, scratch):
-    root, work = f"{scratch}/in", f"{scratch}/work"
+    root = f"{scratch}/in"
     mothers = read_table(spark, tables, "mothers")
     mothers.where("id <= 100").repartition(3).write.parquet(table_path(root, "mothers"))
-    streams.stream_sync(spark, root, work)
+    target = open_registry(spark, root)
+    streams.stream_sync(spark, root, target)
     mothers.where("id > 100").write.mode("append").parquet(table_path(root, "mothers"))
-    shipped = [r.record_id for r in streams.stream_sync(spark, root, work).collect()]
+    shipped = [r.record_id for r in streams.stream_sync(spark, root, target).collect()]
     assert sorted(shipped) == sorted(r.id for r in mothers.collect())
 
 
@@ -140,8 +144,8 @@ def test_a_changed_cohort_gets_its_own_model(spark, tables, scratch):
     assert common.model_dir(spark, scratch) != first
 
 
-def test_scored_mothers(spark, tables, scratch):
-    target = f"{scratch}/registry"
+def test_scored_mothers(spark, tables):
+    target = open_registry(spark, tables)
     scored = {r.id: r.risk_score for r in model.rescore_mothers(spark, tables, target).collect()}
     stored = {r.id: r.risk_score for r in read_table(spark, target, "mothers").collect()}
     assert scored == stored and len(stored) == read_table(spark, tables, "mothers").count()

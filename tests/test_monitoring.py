@@ -10,7 +10,9 @@ from gravida.config import FEATURES
 from gravida.operators import cleaning
 from gravida.plans import model, registry, reports, streams, sync
 from gravida.schemas import TABLES
-from gravida.sources.tables import read_table, table_path, write_table
+from gravida.sources.catalog import open_registry
+from gravida.sources.folders import table_path, write_table
+from gravida.sources.tables import read_table
 
 AT = dt.datetime
 
@@ -47,7 +49,7 @@ def test_missed_mothers_are_shipped_once(spark, scratch):
     write(spark, scratch, "sync_log", [dict(table_name=t, record_id=i, sync_time=at, status=s) for t, i, at, s in [
         ("mothers", 0, AT(2024, 2, 1), "success"), ("mothers", 0, AT(2024, 3, 1), "failed"), ("mothers", 1, AT(2024, 3, 1), "failed"),
         ("mothers", 1, AT(2024, 5, 1), "failed"), ("mothers", 1, AT(2024, 5, 1), "failed"), ("appointments", 2, AT(2024, 9, 1), "success")]])
-    target = f"{scratch}/registry"
+    target = open_registry(spark, scratch)
     got = {r.record_id: (r.reason, r.last_tried, json.loads(r.payload)["id"]) for r in
            sync.resync_missed_mothers(spark, scratch, target).collect()}
     assert got == {1: ("failed", AT(2024, 5, 1), 1), 2: ("never_tried", None, 2), 3: ("never_tried", None, 3), 4: ("never_tried", None, 4)}
@@ -69,7 +71,8 @@ def test_deliveries_add_up_over_files_and_restarts(spark, scratch):
 
 
 def test_update_runs_its_steps_on_one_registry(spark, data_root, scratch):
-    tables, target = os.path.join(data_root, "sf0.001"), f"{scratch}/registry"
+    tables = os.path.join(data_root, "sf0.001")
+    target = open_registry(spark, tables)
     got = registry.registry_update(spark, tables, target).toPandas()
     assert got.id.is_unique and set(got.source) == {"local", "intake", "remote"}
     assert not got.isna()[["source", "shipped", "booked", "overdue"]].any(axis=None)

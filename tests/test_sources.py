@@ -53,15 +53,3 @@ def test_init_registry_is_idempotent(spark, scratch):
     second = {r.table_name: (r.created, r.rows) for r in init_registry(spark, scratch, seed).collect()}
     assert all(not created for created, _ in second.values()) and second["vhws"] == (False, 1)
     assert read_table(spark, scratch, "mothers").schema == read_table(spark, scratch, "mothers").schema
-
-
-def test_published_versions(spark, scratch):
-    from gravida.sources.tables import publish_snapshot, read_published
-
-    first = spark.createDataFrame([(1,)], "id long")
-    publish_snapshot(first, scratch, "things")
-    publish_snapshot(spark.createDataFrame([(1,), (2,)], "id long"), scratch, "things")
-    assert sorted(r.id for r in read_published(spark, scratch, "things").collect()) == [1, 2]
-    # a version whose write never finished carries no marker and is skipped
-    first.write.parquet(os.path.join(scratch, "things.versions", "v999999999999999-unfinished", "data"))
-    assert read_published(spark, scratch, "things").count() == 2
