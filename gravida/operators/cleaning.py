@@ -17,7 +17,7 @@ from ..config import (CLASS_INDEX, CLINICAL_DEFAULTS, FEATURES, INTAKE_RANGES, P
                       PLACEHOLDER_PHONE_PREFIX, PLACEHOLDER_VILLAGE, RISK_CLASSES, VITALS)
 from ..functions.parsing import nan_to_null, systolic, systolic_malformed, to_number
 from ..functions.risk import level_from_points, rule_points
-from .ordering import positions
+from .ordering import positions, running_totals
 
 
 def parse_systolic(df: DataFrame, column: str = "blood_pressure") -> DataFrame:
@@ -47,9 +47,9 @@ def numeric_features(df: DataFrame, columns: Sequence[str] = FEATURES) -> DataFr
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row holding the exact median of each column's non-NULL values.
 
-    The median interpolates between the two middle values when their count is even.  Values
-    are first counted per (column, value), which Spark combines map-side, so the final
-    percentile of each column only holds that column's distinct values, never the rows.
+    The median is the mean of the two middle values when their count is even.  Values are first
+    counted per (column, value), which Spark combines map-side.  Running totals over ranges of
+    values then show where the middle lies, so no task holds more than one range of a column.
     """
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("k"), nan_to_null(F.col(c).cast("double")).alias("v"))
@@ -59,10 +59,15 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                .select("kv.k", "kv.v")
                .where(F.col("v").isNotNull())
                .groupBy("k", "v").count())
-    # one percentile per column, spread over tasks by column, then pivoted into one row
-    per_column = counted.groupBy("k").agg(
-        F.percentile(F.col("v"), F.lit(0.5), F.col("count")).alias("m"))
-    return per_column.groupBy().pivot("k", list(columns)).agg(F.first("m"))
+    ranked = running_totals(counted, ["v"], ["count"], group=["k"])
+    sizes = ranked.groupBy(F.col("k").alias("_k")).agg(F.max("cum_count").alias("n"))  # a row per column
+
+    def value_at(position: Column) -> Column:
+        return F.min(F.when(F.col("cum_count") >= position, F.col("v")))
+
+    middles = ranked.join(F.broadcast(sizes), F.col("k") == F.col("_k")).groupBy("k").agg(
+        ((value_at(F.ceil(F.col("n") / 2)) + value_at(F.floor(F.col("n") / 2) + 1)) / 2).alias("m"))
+    return middles.groupBy().pivot("k", list(columns)).agg(F.first("m"))
 
 
 def fill_with(df: DataFrame, values: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -28,6 +28,16 @@ def test_exact_median_matches_python(spark):
     assert got == statistics.median([v for v in values if v is not None])
 
 
+def test_medians_of_columns_that_span_many_ranges(spark):
+    import random
+    import statistics
+    rng = random.Random(5)
+    rows = [(rng.gauss(0, 9), float(rng.randint(0, 3)), 7.0 if i < 3 else None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "x double, few double, rare double").repartition(6)
+    got = cleaning.exact_medians(df, ["x", "few", "rare"]).first()
+    assert tuple(got) == tuple(statistics.median(v for v in column if v is not None) for column in zip(*rows))
+
+
 def test_clean_cohort_parses_every_feature(spark):
     row = {c: "1.0" for c in FEATURES}
     row.update(age=" 36 ", bmi="unknown", blood_pressure="high", hb_level="12.8 g/dL",
