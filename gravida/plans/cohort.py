@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import FEATURES, VITALS, materialize, run_dir
+from ..schemas import COHORT_RAW
 from ..operators import cleaning
 from ..operators.split import fit_scaler, standardize as scale
 from ..operators.split import stratified_split as split_rows
-from ..sources.csv import export_csv
-from ..sources.folders import write_table
+from ..sources.catalog import append_rows, open_registry, show_part, writing
+from ..sources.csv import export_csv, read_checked_csv
+from ..sources.folders import folder_files, write_table
+from ..sources.tables import read_table
 from .common import load
 
 
@@ -105,3 +108,22 @@ def validate_intake(spark: SparkSession, root: str) -> DataFrame:
     (intake,) = load(spark, root, "intake_forms")
     once = intake.dropDuplicates(["intake_id"])
     return cleaning.validate_intake(once).select("intake_id", "valid", "reasons")
+
+
+def load_cohort_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the CSV files in the folder ``root`` that the registry ``target`` hasn't loaded yet.
+
+    All lines of a run are stored in one write, to ``cohort_lines``, so a run that fails leaves none of
+    its files half loaded.  Of these lines, the training cohort ``cohort_raw`` shows the whole ones and
+    ``cohort_rejects`` those with too few or too many cells.  Returns the lines of the new files.
+    """
+    target = open_registry(spark, root, target, "load_cohort_files")
+    with writing(spark, target, "cohort_lines"):
+        known = spark.catalog.tableExists(f"`{target}`.cohort_lines")
+        done = {r.path for r in read_table(spark, target, "cohort_lines").select("path").distinct().collect()} if known else set()
+        lines = read_checked_csv(spark, [path for path in folder_files(spark, root, ".csv") if path not in done])
+        stored = append_rows(lines, target, "cohort_lines")
+        if not known:
+            show_part(spark, target, "cohort_raw", "cohort_lines", COHORT_RAW.names, "reason IS NULL")
+            show_part(spark, target, "cohort_rejects", "cohort_lines", ["source_file", "reason", "line"], "reason IS NOT NULL")
+    return stored.drop("path")

@@ -79,6 +79,11 @@ def _show(spark: SparkSession, registry: str, name: str, sources: list[str], row
               f"AS {' UNION ALL '.join(parts)}")
 
 
+def show_part(spark: SparkSession, registry: str, name: str, table: str, columns: list[str], condition: str) -> None:
+    """Let the view ``name`` show some columns and rows of another table of the registry, to be read only."""
+    spark.sql(f"CREATE VIEW `{registry}`.`{name}` AS SELECT {', '.join(columns)} FROM `{registry}`.`{table}` WHERE {condition}")
+
+
 def _parts(spark: SparkSession, registry: str, name: str) -> tuple[list[str], str]:
     """What the view ``name`` shows: sources that are only read, and the table of added rows, if any."""
     if not spark.catalog.tableExists(f"`{registry}`.`{name}`"):

@@ -11,7 +11,9 @@ field and an empty string as ``""``.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,20 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> D
             .csv(path))
 
 
+def _by_name(raw: DataFrame, schema: T.StructType) -> list[Column]:
+    """The columns of ``schema`` from text columns of these names: missing-value tokens are NULL, and
+    so are absent columns and cells that don't read as their type."""
+    cols = []
+    for f in schema.fields:
+        if f.name not in raw.columns:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif isinstance(f.dataType, T.StringType):
+            cols.append(missing_to_null(F.col(f.name)).alias(f.name))
+        else:
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+    return cols
+
+
 def read_cohort_csv(spark: SparkSession, path: str, schema: T.StructType = COHORT_RAW,
                     multi_line: bool = False) -> DataFrame:
     """Read cohort CSV files by header name into ``schema``.
@@ -45,16 +61,39 @@ def read_cohort_csv(spark: SparkSession, path: str, schema: T.StructType = COHOR
     columns are cast to their declared type (NULL when a cell does not read).
     """
     raw = read_csv_text(spark, path, multi_line)
-    present = set(raw.columns)
-    cols = []
-    for f in schema.fields:
-        if f.name not in present:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif isinstance(f.dataType, T.StringType):
-            cols.append(missing_to_null(F.col(f.name)).alias(f.name))
-        else:
-            cols.append(F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name))
-    return raw.select(*cols)
+    return raw.select(*_by_name(raw, schema))
+
+
+def read_checked_csv(spark: SparkSession, paths: Sequence[str], schema: T.StructType = COHORT_RAW,
+                     source: str = "source_file") -> DataFrame:
+    """Every data line of headed CSV files, broken ones too: ``schema``, ``reason``, ``line`` and ``path``.
+
+    Each file is read by its own header, so files may differ in the order of their columns.  A line
+    with fewer or more cells than its header is not read but kept as text in ``line``, with the reason
+    ``short`` or ``long``.  Column ``source`` is the file's name where the line gives no other.  A line
+    break inside quotes ends no line.
+    """
+    headers = defaultdict(list)
+    for path in paths:
+        headers[tuple(read_csv_text(spark, path).columns)].append(path)
+    parts = []
+    for header, files in headers.items():
+        layout = T.StructType([T.StructField(c, T.StringType()) for c in (*header, "_line")])
+        raw = spark.read.options(**_CSV_OPTIONS, multiLine="true", columnNameOfCorruptRecord="_line", enforceSchema="true",
+                                 ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false") \
+            .schema(layout).csv(files).select("*", "_metadata.file_name", "_metadata.file_path")
+        broken, line = F.col("_line").isNotNull(), F.regexp_replace("_line", r"\r?\n$", "")
+        cells = F.regexp_count(F.regexp_replace(line, '"[^"]*"', ""), F.lit(",")) + 1
+        typed = raw.select(*_by_name(raw, schema), "_line", "file_name", "file_path")
+        parts.append(typed.select(
+            *[F.coalesce(F.when(~broken, F.col(c)), "file_name").alias(c) if c == source else F.when(~broken, F.col(c)).alias(c)
+              for c in schema.names],
+            F.when(broken, F.when(cells < len(header), "short").otherwise("long")).alias("reason"), line.alias("line"),
+            F.col("file_path").alias("path")))
+    if not parts:
+        return spark.createDataFrame([], T.StructType(
+            [*schema.fields, *[T.StructField(c, T.StringType()) for c in ("reason", "line", "path")]]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def plain_decimal(value: Column) -> Column:

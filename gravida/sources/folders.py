@@ -36,6 +36,12 @@ def table_files(spark: SparkSession, root: str, name: str) -> list[tuple[str, in
     return sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path))
 
 
+def folder_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """The paths of the files in ``folder`` whose names end with ``suffix``, in order of their names."""
+    fs, path = _fs_and_path(spark, folder)
+    return sorted(f.getPath().toString() for f in fs.listStatus(path) if f.getPath().getName().endswith(suffix))
+
+
 def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
     """The folder to stream table ``name`` from, and the file name to look for if the table is a
     single file there."""

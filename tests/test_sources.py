@@ -3,7 +3,9 @@
 import os
 
 
+from gravida.plans.cohort import load_cohort_files
 from gravida.schemas import COHORT_RAW
+from gravida.sources.catalog import open_registry
 from gravida.sources.csv import export_csv, read_cohort_csv, read_exported
 from gravida.sources.registry import init_registry
 from gravida.sources.tables import read_table
@@ -53,3 +55,27 @@ def test_init_registry_is_idempotent(spark, scratch):
     second = {r.table_name: (r.created, r.rows) for r in init_registry(spark, scratch, seed).collect()}
     assert all(not created for created, _ in second.values()) and second["vhws"] == (False, 1)
     assert read_table(spark, scratch, "mothers").schema == read_table(spark, scratch, "mothers").schema
+
+
+def test_new_files_are_loaded_once_and_broken_lines_set_aside(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+
+    def deliver(name, text):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+
+    # Made up for the test: quoted breaks and commas, lines of a wrong length, another column order.
+    deliver("a.csv", 'row_id,source_file,age\n1,a.csv,12\n2,a.csv\n3,a.csv,"x,\ny",z\n4,a.csv,"say ""hi"",\nthere"\n5,,NA\n6,"a,b\nc"\n')
+    deliver("b.csv", "age,source_file,row_id\n7,b.csv,10\n,b.csv,11\n")
+    target = open_registry(spark, folder)
+    got = {(r.source_file, r.row_id, r.age, r.reason, r.line) for r in load_cohort_files(spark, folder, target).collect()}
+    assert got == {("a.csv", 1, "12", None, None), ("a.csv", None, None, "short", "2,a.csv"),
+                   ("a.csv", None, None, "long", '3,a.csv,"x,\ny",z'), ("a.csv", 4, 'say "hi",\nthere', None, None),
+                   ("a.csv", 5, None, None, None), ("a.csv", None, None, "short", '6,"a,b\nc"'),
+                   ("b.csv", 10, "7", None, None), ("b.csv", 11, None, None, None)}
+    assert load_cohort_files(spark, folder, target).count() == 0
+    deliver("c.csv", "row_id,source_file\n12,c.csv\n")
+    assert [r.row_id for r in load_cohort_files(spark, folder, target).collect()] == [12]
+    assert sorted(r.row_id for r in read_table(spark, target, "cohort_raw").collect()) == [1, 4, 5, 10, 11, 12]
+    assert read_table(spark, target, "cohort_rejects").count() == 3
