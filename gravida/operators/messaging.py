@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.breakdown import parse_breakdown
@@ -55,6 +55,24 @@ def outbox_rows(messages: DataFrame, notifications: DataFrame, now: dt.datetime,
                         F.lit(None).cast("timestamp_ntz").alias("sent_at"))
 
 
+def deliveries(notifications: DataFrame, mothers: DataFrame, now: dt.datetime) -> DataFrame:
+    """What becomes of each pending message: ``notification_id, phone, message, status, error, sent_at``.
+
+    A message is ``sent`` unless its mother is unknown, has no phone, or it has no text; the first of
+    these is its ``error``, and it has ``failed``.  Phone and text are left as they are.
+    """
+    people = mothers.select(F.col("id").alias("user_id"), F.col("phone"), F.lit(True).alias("_known"))
+    pending = notifications.where(F.col("status") == "pending").select(F.col("id").alias("notification_id"), "user_id", "message")
+
+    def blank(column: str) -> Column:
+        return F.coalesce(F.trim(column), F.lit("")) == ""
+
+    error = F.when(F.col("_known").isNull(), "unknown_mother").when(blank("phone"), "no_phone").when(blank("message"), "no_text")
+    return pending.join(people, "user_id", "left").withColumn("error", error).select(
+        "notification_id", "phone", "message", F.when(F.col("error").isNull(), "sent").otherwise("failed").alias("status"),
+        "error", F.when(F.col("error").isNull(), ntz_literal(now)).alias("sent_at"))
+
+
 def risk_alerts(mothers: DataFrame, sender: str, urgent_levels=("High",)) -> DataFrame:
     """Alert text per mother from the level in her stored prediction.
 

@@ -274,6 +274,26 @@ def create_follow_ups(mothers: DataFrame, follow_ups: DataFrame, now: dt.datetim
     return apply_defaults(tasks, "follow_ups", now)
 
 
+def tasks_for_missed_visits(missed: DataFrame, mothers: DataFrame, follow_ups: DataFrame, vhws: DataFrame,
+                            default_vhw: int = 1) -> DataFrame:
+    """One row per registered mother with visits in ``missed``: ``mother_id, missed_visits, follow_up_id,
+    vhw_id``.
+
+    A mother without a pending task gets one, with an id above the table's maximum in ``mother_id``
+    order.  It goes to her assigned worker, or to ``default_vhw`` if that names none.  For others
+    both columns are NULL.  Visits are counted per mother before any join.
+    """
+    counted = missed.groupBy("mother_id").agg(F.count("*").alias("missed_visits"))
+    people = mothers.select(F.col("id").alias("mother_id"), F.col("assigned_vhw_id").alias("_vhw"))
+    pending = follow_ups.where(F.col("status") == "Pending").select("mother_id").distinct()
+    late = counted.join(people, "mother_id")
+    new = new_keys(_known(late.join(pending, "mother_id", "left_anti"), "_vhw", vhws, "_works"),
+                   follow_ups, "id", ["mother_id"], out="follow_up_id")
+    tasks = new.select("mother_id", "follow_up_id",
+                       F.when(F.col("_works"), F.col("_vhw")).otherwise(F.lit(default_vhw)).cast("long").alias("vhw_id"))
+    return late.drop("_vhw").join(tasks, "mother_id", "left")
+
+
 def resolve_actions(actions: DataFrame, mothers: DataFrame) -> DataFrame:
     """The mother each completion request names: its ``mother_id`` when given, else the
     lowest id among mothers with exactly that name.  Unresolved requests drop out."""

@@ -14,13 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import materialize, run_dir
-from ..operators import registry, reports, sync
+from ..config import FOLLOW_UP_NOTE, materialize, run_dir
+from ..operators import messaging, registry, reports, sync
 from ..operators.ordering import new_keys
 from ..sources.registry import init_registry as create_registry
-from ..sources.catalog import append_rows, open_registry, replace_rows, writing
+from ..sources.catalog import append_rows, open_registry, replace_rows, update_rows, writing
 from ..sources.folders import write_table
-from ..sources.tables import read_table
+from ..sources.tables import read_table, read_visits
 from .common import AS_OF, NOW, load, record_run, risk_model
 from .sync import sync_to_cloud
 
@@ -168,6 +168,42 @@ def pull_from_cloud(spark: SparkSession, root: str, target: str | None = None,
     return merged
 
 
+def close_overdue_visits(spark: SparkSession, root: str, target: str | None = None, as_of: dt.date = AS_OF,
+                         now: dt.datetime = NOW) -> DataFrame:
+    """Mark visits that are still scheduled but past as missed, and see to it that each mother
+    concerned has a pending follow-up task.
+
+    Tasks are stored before the visits change.  A run that fails in between can be repeated: by
+    then the mothers have their tasks.
+    """
+    target = open_registry(spark, root, target, "close_overdue_visits")
+    with writing(spark, target, "appointments", "follow_ups"):
+        overdue = materialize(read_visits(spark, target, before=as_of).where(F.col("status") == "Scheduled").select("id", "mother_id"))
+        tasks = materialize(registry.tasks_for_missed_visits(overdue, *load(spark, target, "mothers", "follow_ups", "vhws")))
+        new = tasks.where(F.col("follow_up_id").isNotNull()).select(
+            F.col("follow_up_id").alias("id"), "mother_id", "vhw_id", F.lit(FOLLOW_UP_NOTE).alias("notes"))
+        append_rows(registry.apply_defaults(new, "follow_ups", now), target, "follow_ups")
+        update_rows(overdue.select("id", F.lit("Missed").alias("status")), target, "appointments")
+    return tasks
+
+
+def deliver_outbox(spark: SparkSession, root: str, target: str | None = None, now: dt.datetime = NOW) -> DataFrame:
+    """Hand the pending messages over for sending and store what became of each.
+
+    The registry's table ``handed_over`` stands for the gateway.  A message is handed over once, even
+    if a run fails before it has stored the outcome.
+    """
+    target = open_registry(spark, root, target, "deliver_outbox")
+    with writing(spark, target, "notifications", "handed_over"):
+        outcome = materialize(messaging.deliveries(*load(spark, target, "notifications", "mothers"), now))
+        sent = outcome.where(F.col("status") == "sent").select("notification_id", "phone", "message")
+        if spark.catalog.tableExists(f"`{target}`.handed_over"):
+            sent = sent.join(read_table(spark, target, "handed_over").select("notification_id"), "notification_id", "left_anti")
+        append_rows(sent, target, "handed_over")
+        update_rows(outcome.select(F.col("notification_id").alias("id"), "status", "sent_at"), target, "notifications")
+    return outcome.drop("message")
+
+
 UPDATE_TIME = dt.datetime(2025, 1, 15)
 
 

@@ -6,6 +6,7 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
+from gravida.plans import registry as jobs
 from gravida.plans import reports
 from gravida.schemas import TABLES
 from gravida.sources import catalog
@@ -123,3 +124,43 @@ def test_date_ranges_read_only_their_months(spark, scratch):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan and ">= 2025-01" in plan and "<= 2025-02" in plan
     assert sorted(r.appointment_id for r in reports.overdue_appointments(spark, registry, dt.date(2025, 1, 5)).collect()) == [1, 2, 5]
+
+
+def test_missed_visits_are_closed_and_followed_up(spark, scratch):
+    visits(spark, scratch)
+    day = dt.date
+    write_table(rows(spark, "mothers", dict(id=1, name="a", assigned_vhw_id=7), dict(id=2, name="b", assigned_vhw_id=8),
+                     dict(id=3, name="c"), dict(id=4, name="d")), scratch, "mothers", "overwrite")
+    write_table(rows(spark, "vhws", dict(id=7, name="w")), scratch, "vhws")
+    write_table(rows(spark, "follow_ups", dict(id=40, mother_id=3, status="Pending"), dict(id=41, mother_id=1, status="pending")),
+                scratch, "follow_ups")
+    write_table(rows(spark, "appointments", *[
+        dict(id=i, mother_id=m, appointment_date=d, status=s) for i, m, d, s in (
+            (1, 1, day(2024, 1, 1), "Scheduled"), (2, 1, day(2024, 1, 1), "Scheduled"), (3, 2, day(2024, 12, 31), "Scheduled"),
+            (4, 3, day(2024, 5, 1), "Scheduled"), (5, 4, day(2025, 1, 1), "Scheduled"), (6, 4, day(2024, 1, 1), None),
+            (7, None, day(2024, 2, 1), "Scheduled"), (8, 99, day(2024, 2, 1), "Scheduled"))]), scratch, "appointments", "overwrite")
+    registry = catalog.open_registry(spark, scratch)
+    got = sorted(tuple(r) for r in jobs.close_overdue_visits(spark, scratch, registry).collect())
+    assert got == [(1, 2, 42, 7), (2, 1, 43, 1), (3, 1, None, None)]
+    status = {r.id: r.status for r in read_table(spark, registry, "appointments").collect()}
+    assert status == {1: "Missed", 2: "Missed", 3: "Missed", 4: "Missed", 5: "Scheduled", 6: None, 7: "Missed", 8: "Missed"}
+    assert reports.overdue_appointments(spark, registry).count() == 0
+    before = sorted(map(str, read_table(spark, registry, "follow_ups").collect()))
+    assert jobs.close_overdue_visits(spark, scratch, registry).count() == 0
+    assert sorted(map(str, read_table(spark, registry, "follow_ups").collect())) == before and len(before) == 4
+
+
+def test_messages_go_out_once_and_failures_are_told(spark, scratch):
+    now = dt.datetime(2025, 1, 1)
+    write_table(rows(spark, "mothers", dict(id=1, name="a", phone=" +1 "), dict(id=2, name="b", phone="  ")), scratch, "mothers")
+    given = [(1, 1, "hello", "pending"), (2, 2, "hello", "pending"), (3, 9, "hello", "pending"), (4, None, "hello", "pending"),
+             (5, 1, " ", "pending"), (6, 1, "hello", "pending"), (7, 1, "hello", None), (8, 1, "hello", "sent")]
+    write_table(rows(spark, "notifications", *[dict(id=i, user_id=u, message=m, status=s) for i, u, m, s in given]), scratch, "notifications")
+    registry = catalog.open_registry(spark, scratch)
+    got = sorted(tuple(r) for r in jobs.deliver_outbox(spark, scratch, registry).collect())
+    assert got == [(1, " +1 ", "sent", None, now), (2, "  ", "failed", "no_phone", None), (3, None, "failed", "unknown_mother", None),
+                   (4, None, "failed", "unknown_mother", None), (5, " +1 ", "failed", "no_text", None), (6, " +1 ", "sent", None, now)]
+    stored = {r.id: (r.status, r.sent_at) for r in read_table(spark, registry, "notifications").collect()}
+    assert stored == {i: (s, t) for i, _, s, _, t in got} | {7: (None, None), 8: ("sent", None)}
+    assert jobs.deliver_outbox(spark, scratch, registry).count() == 0
+    assert sorted(r.notification_id for r in read_table(spark, registry, "handed_over").collect()) == [1, 6]
