@@ -17,7 +17,7 @@ from ..config import run_dir, shared_dir
 from ..sources.catalog import open_registry
 from ..sources.folders import stream_source
 from ..streaming import deliveries, registrations, sync
-from .common import NOW, risk_model
+from .common import NOW, SENDER, risk_model
 
 
 def _checkpoint(spark: SparkSession, root: str, target: str, stream: str) -> str:
@@ -36,6 +36,18 @@ def stream_registrations(spark: SparkSession, root: str, target: str | None = No
     return registrations.decisions(spark, target, checkpoint)
 
 
+def stream_risk_alerts(spark: SparkSession, root: str, target: str | None = None, now: dt.datetime = NOW) -> DataFrame:
+    """Register the intake table as a stream and alert the mothers at high or critical risk; one row
+    per registered mother."""
+    target = open_registry(spark, root, target, "stream_risk_alerts")
+    checkpoint = _checkpoint(spark, root, target, "alerts")
+    model = risk_model(spark, root)
+    source, glob = stream_source(spark, root, "intake_forms")
+    for _run in range(2):
+        registrations.stream_registrations(spark, source, target, checkpoint, model, now, file_glob=glob, alert_sender=SENDER)
+    return registrations.alerts(spark, target, checkpoint)
+
+
 def stream_sync(spark: SparkSession, root: str, target: str | None = None, now: dt.datetime = NOW) -> DataFrame:
     """Ship the mothers table as a stream, run twice from one checkpoint; shipped payloads."""
     target = open_registry(spark, root, target, "stream_sync")

@@ -56,6 +56,22 @@ def test_registration_stream_matches_batch_across_restarts(spark, data_root, scr
     assert set(ids) <= stored and len(stored) == mothers.count() + len(ids)
 
 
+def test_alerts_go_out_once_per_mother_at_risk(spark, data_root, small_model):
+    root = os.path.join(data_root, "sf0.001")
+    target = open_registry(spark, root)
+    before = {r.id for r in read_table(spark, target, "notifications").collect()}
+    intake = read_table(spark, root, "intake_forms")
+    for number, part in ((0, intake.where("intake_id % 3 = 0")), (1, intake.where("intake_id % 3 > 0")), (1, intake.where("intake_id % 3 > 0"))):
+        registrations.register_batch(part, number, target, "writer", small_model, NOW, "HealthTeam")
+    told = read_table(spark, target, "registration_alerts").collect()
+    registered = read_table(spark, target, "registrations").where("accepted").collect()
+    assert sorted((r.intake_id, r.mother_id) for r in told) == sorted((r.intake_id, r.mother_id) for r in registered)
+    assert all((r.message is not None) == (r.risk_level in ("High", "Critical")) for r in told)
+    queued = [r for r in read_table(spark, target, "notifications").collect() if r.id not in before]
+    assert sorted((r.user_id, r.message) for r in queued) == sorted((r.mother_id, r.message) for r in told if r.message)
+    assert len({r.id for r in queued}) == len(queued) > 0 and {r.status for r in queued} == {"pending"}
+
+
 def test_a_replayed_batch_changes_nothing(spark, data_root, small_model):
     root = os.path.join(data_root, "sf0.001")
     target = open_registry(spark, root)
