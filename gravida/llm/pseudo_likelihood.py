@@ -110,54 +110,61 @@ def _restore(places: dict[str, int], ids: np.ndarray, part: np.ndarray) -> Vocab
     return out
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
+def _exponentials(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of all values, scaled to stay in range, and the sum of each row."""
+    x -= x.max()
+    np.exp(np.maximum(x, -80, out=x), out=x)
+    return x, x @ np.ones((x.shape[1], 1), x.dtype)
 
 
 def predict(p: dict[str, np.ndarray], line: np.ndarray, at: np.ndarray) -> tuple:
-    """Both digits' probabilities for the words at places ``at`` of ``line``, with what the
-    gradient needs.  The words themselves are never in view."""
+    """Both digits' weights for the words at places ``at`` of ``line`` and the sums that make them
+    probabilities, with what the gradient needs.  The words themselves are never in view."""
     near = np.stack([line[at + k] for k in (*range(-SPAN, 0), *range(1, SPAN + 1))])
     seen = p["words"][near]
-    hidden = np.tanh((seen * p["places"][:, None]).sum(axis=0))
+    hidden = np.tanh(np.einsum("kij,kj->ij", seen, p["places"]))
     digit = line[at] // SIDE
     both = hidden + p["given"][digit]
-    return near, seen, hidden, both, _softmax(hidden @ p["first"] + p["first_bias"]), \
-        _softmax(both @ p["second"] + p["second_bias"][digit])
+    return near, seen, hidden, both, *_exponentials(hidden @ p["first"] + p["first_bias"]), \
+        *_exponentials(both @ p["second"] + p["second_bias"][digit])
 
 
 def log_probabilities(p: dict[str, np.ndarray], line: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The log-probability of each word at places ``at`` given its neighbours."""
-    *_, first, second = predict(p, line, at)
+    *_, first, first_sum, second, second_sum = predict(p, line, at)
     i = np.arange(len(at))
-    return np.log(first[i, line[at] // SIDE] + 1e-30) + np.log(second[i, line[at] % SIDE] + 1e-30)
+    return np.log(first[i, line[at] // SIDE] / first_sum[:, 0] + 1e-30) \
+        + np.log(second[i, line[at] % SIDE] / second_sum[:, 0] + 1e-30)
 
 
 def step(p: dict[str, np.ndarray], line: np.ndarray, at: np.ndarray, speed: dict[str, np.ndarray]) -> None:
     """One training step on the words at places ``at``; ``speed`` holds the squared gradients
     so far, which slow down parameters that move often."""
-    near, seen, hidden, both, first, second = predict(p, line, at)
+    near, seen, hidden, both, first, first_sum, second, second_sum = predict(p, line, at)
     i, digit, rest = np.arange(len(at)), line[at] // SIDE, line[at] % SIDE
-    first[i, digit] -= 1
-    second[i, rest] -= 1
-    first /= len(at)
-    second /= len(at)
+    first /= first_sum * len(at)
+    second /= second_sum * len(at)
+    first[i, digit] -= 1 / len(at)
+    second[i, rest] -= 1 / len(at)
     back = second @ p["second"].T
     inner = (first @ p["first"].T + back) * (1 - hidden ** 2)
     to_words = (inner * p["places"][:, None]).reshape(-1, WIDTH)
     flat = near.ravel()
+    words = np.stack([np.bincount(flat, column, minlength=IDS) for column in to_words.T], axis=1).astype(np.float32)
+    order = np.argsort(digit.astype(np.int8), kind="stable")
+    starts = np.flatnonzero(np.diff(digit[order], prepend=-1))
 
-    def gather(index: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-        return np.stack([np.bincount(index, column, minlength=n) for column in values.T], axis=1)
+    def by_digit(values: np.ndarray) -> np.ndarray:
+        out = np.zeros((SIDE, values.shape[1]), np.float32)
+        out[digit[order[starts]]] = np.add.reduceat(values[order], starts, axis=0)
+        return out
 
-    gradient = {"words": gather(flat, to_words, IDS), "places": (seen * inner).sum(axis=1),
+    gradient = {"words": words, "places": np.einsum("kij,ij->kj", seen, inner),
                 "first": hidden.T @ first, "first_bias": first.sum(axis=0),
-                "given": gather(digit, back, SIDE), "second": both.T @ second,
-                "second_bias": gather(digit, second, SIDE)}
+                "given": by_digit(back), "second": both.T @ second, "second_bias": by_digit(second)}
     for name, g in gradient.items():
-        speed[name] += g ** 2
-        p[name] -= (RATE * 0.1 * g / np.sqrt(speed[name] + 1e-8)).astype(np.float32)
+        speed[name] += g * g
+        p[name] -= np.float32(RATE * 0.1) * g / np.sqrt(speed[name] + np.float32(1e-8))
 
 
 def lines(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -218,7 +225,7 @@ def train(coded: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = flat.copy()
         p, n = unpack(own), 0
-        speed = {k: np.zeros(s) for k, s in SHAPES.items()}
+        speed = {k: np.zeros(s, np.float32) for k, s in SHAPES.items()}
         for batch in batches:
             for line, at, _ in lines(batch):
                 for i in range(0, len(at), BATCH):
