@@ -22,7 +22,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import materialize
@@ -117,6 +117,23 @@ class RiskModel:
             "risk_level", "risk_score", "all_probabilities", self.importance_map()))
 
 
+def risk_reasons(model: RiskModel, mothers: DataFrame, typical: dict[str, float], threshold: float = 0.5) -> DataFrame:
+    """Which of her own values raise the risk of each mother whose severity exceeds ``threshold``.
+
+    One row per mother and feature: ``id, feature, value, typical, effect, position``.  ``effect`` is how
+    much the severity falls if only this feature had its typical value, and ``position`` ranks it.
+    """
+    severe = model.predict(mothers).where(F.col("severity") > threshold).select(
+        "id", F.col("severity").alias("_severity"), *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"), F.lit(typical[c]).alias("typical"))
+                               for c in FEATURES]))
+    varied = materialize(severe).select("*", each.alias("_one")).select("id", "_severity", "_one.*", *[
+        F.when(F.col("_one.feature") == c, F.col("_one.typical")).otherwise(F.col(c)).alias(c) for c in FEATURES])
+    order = Window.partitionBy("id").orderBy(F.desc("effect"), "feature")  # 18 rows each
+    return model.predict(varied).withColumn("effect", F.col("_severity") - F.col("severity")).select(
+        "id", "feature", "value", "typical", "effect", F.row_number().over(order).alias("position"))
+
+
 def prepare_training_rows(cohort_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean, impute and encode a raw cohort.
 

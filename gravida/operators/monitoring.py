@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import FEATURES
@@ -48,3 +48,40 @@ def feature_drift(cohort_raw: DataFrame, mothers: DataFrame) -> DataFrame:
     shift = (F.col("registry_mean") - F.col("cohort_mean")) / F.nullif("cohort_deviation", F.lit(0.0))
     return cohort.join(registry, "feature").select(
         "feature", "cohort_missing", "registry_missing", "cohort_mean", "registry_mean", shift.alias("shift"))
+
+
+def visit_dropout(mothers: DataFrame, appointments: DataFrame) -> DataFrame:
+    """How many mothers of each registration month reach their first, second and further attended
+    antenatal visit: ``month, visit_number, mothers, share``.
+
+    Bookings of one day count once.  Visit 0 stands for the registration itself.  Mothers are first
+    counted by their number of visits, so what is spread over the visit numbers is a small table.
+    """
+    attended = (F.col("appointment_type") == "Antenatal") & (F.col("status") == "Attended")
+    visits = appointments.where(attended).select("mother_id", "appointment_date").distinct() \
+        .groupBy(F.col("mother_id").alias("id")).agg(F.count("*").cast("int").alias("_visits"))
+    reached = mothers.select("id", F.date_format("created_at", "yyyy-MM").alias("month")).join(visits, "id", "left") \
+        .groupBy("month", F.coalesce("_visits", F.lit(0)).alias("_visits")).agg(F.count("*").alias("_mothers"))
+    return reached.select("month", "_mothers", F.explode(F.sequence(F.lit(0), "_visits")).alias("visit_number")) \
+        .groupBy("month", "visit_number").agg(F.sum("_mothers").alias("mothers")) \
+        .withColumn("share", F.col("mothers") / F.max("mothers").over(Window.partitionBy("month")))
+
+
+def research_extract(mothers: DataFrame, least: int = 5) -> DataFrame:
+    """Features and score of the mothers without their identities.
+
+    Age group, month of registration and village describe each row.  Where fewer than ``least`` mothers
+    share all three, their village is withheld, and where still fewer share them, they are left out.
+    """
+    age = F.when(F.col("age") < 20, "under 20").when(F.col("age") <= 35, "20-35").when(F.col("age") > 35, "over 35")
+    groups = ["age_group", "month", "village"]
+    rows = mothers.select(age.alias("age_group"), F.date_format("created_at", "yyyy-MM").alias("month"),
+                          F.trim(F.lower("village")).alias("village"), *FEATURES[1:], "risk_score")
+
+    def mark_rare(df: DataFrame) -> DataFrame:
+        rare = df.groupBy(*[F.col(g).alias(f"_{g}") for g in groups]).count().where(F.col("count") < least)
+        same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups]
+        return df.join(rare, same, "left").withColumn("_rare", F.col("count").isNotNull())
+
+    hidden = mark_rare(rows).withColumn("village", F.when(~F.col("_rare"), F.col("village"))).select(rows.columns)
+    return mark_rare(hidden).where(~F.col("_rare")).select(rows.columns)

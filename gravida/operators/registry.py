@@ -294,6 +294,23 @@ def tasks_for_missed_visits(missed: DataFrame, mothers: DataFrame, follow_ups: D
     return late.drop("_vhw").join(tasks, "mother_id", "left")
 
 
+def merge_groups(mothers: DataFrame, groups: DataFrame) -> DataFrame:
+    """``mothers`` with each group (``id``, ``group_id``) made one record under its lowest id.
+
+    Every column takes its value from the first record of the group, by id, that has one.  Found by
+    aggregation, so no task holds a whole group.
+    """
+    own = groups.select(F.col("id").alias("_member"), F.col("group_id").alias("_group"))
+    grouped = mothers.join(own, F.col("id") == F.col("_member"))
+
+    def first_value(c: str) -> Column:
+        return F.min(F.when(F.col(c).isNotNull(), F.struct("id", c)))[c].alias(c)
+
+    merged = grouped.groupBy("_group").agg(*[first_value(c) for c in mothers.columns if c != "id"])
+    alone = mothers.join(own, F.col("id") == F.col("_member"), "left_anti")
+    return alone.unionByName(merged.withColumnRenamed("_group", "id"))
+
+
 def resolve_actions(actions: DataFrame, mothers: DataFrame) -> DataFrame:
     """The mother each completion request names: its ``mother_id`` when given, else the
     lowest id among mothers with exactly that name.  Unresolved requests drop out."""

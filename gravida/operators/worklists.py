@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.risk import triage_level
+from .ordering import broadcast_if_small, positions
+
 
 def overdue_appointments(appointments: DataFrame, mothers: DataFrame, as_of: dt.date,
                          score_col: str = "risk_score") -> DataFrame:
@@ -51,8 +53,6 @@ def severity_worklist(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     is ordered, and the place is computed over the filtered rows by a range-partitioned
     ranking, never by one task holding every row.
     """
-    from .ordering import positions
-
     chosen = scored.where(F.col("severity") > threshold).select("id", "name", "phone", "village",
                                                                "severity")
     ranked = positions(chosen, [F.desc("severity"), F.asc("id")], out="position")
@@ -69,3 +69,24 @@ def visit_gaps(appointments: DataFrame, mothers: DataFrame, as_of: dt.date, days
     gaps = visits.withColumn("gap_days", F.date_diff("next_scheduled", "last_attended")).where(F.col("gap_days") > days)
     people = mothers.select(F.col("id").alias("mother_id"), "name", "phone", "village", "risk_score")
     return people.join(gaps, "mother_id")
+
+
+def worker_worklists(mothers: DataFrame, vhws: DataFrame, visits: DataFrame, follow_ups: DataFrame, as_of: dt.date) -> DataFrame:
+    """The mothers who need attention, as one list per assigned worker, most at risk first.
+
+    That is every mother scored above 0.5, with overdue visits or with pending tasks.  Those whose
+    ``assigned_vhw_id`` names no worker form a list of their own (NULL).  ``position`` counts from 1 in
+    each list; it is found by ranges, so a worker with most of all mothers takes no longer.
+    """
+    late = (F.col("status") == "Scheduled") & (F.col("appointment_date") < F.lit(as_of))
+    overdue = visits.where(late).groupBy(F.col("mother_id").alias("id")).agg(F.count("*").alias("_overdue"))
+    pending = follow_ups.where(F.col("status") == "Pending").groupBy(F.col("mother_id").alias("id")).agg(F.count("*").alias("_pending"))
+    workers = broadcast_if_small(vhws.select(F.col("id").alias("vhw_id")).distinct())
+    counts = {name: F.coalesce(f"_{short}", F.lit(0)).cast("long") for name, short in
+              (("overdue_visits", "overdue"), ("pending_tasks", "pending"))}
+    listed = mothers.join(overdue, "id", "left").join(pending, "id", "left").withColumns(counts) \
+        .where((F.coalesce("risk_score", F.lit(0.0)) > 0.5) | (F.col("overdue_visits") > 0) | (F.col("pending_tasks") > 0)) \
+        .join(workers, F.col("assigned_vhw_id") == F.col("vhw_id"), "left") \
+        .select(F.col("id").alias("mother_id"), "vhw_id", "name", "phone", "village", "risk_score", *counts)
+    placed = positions(listed, [F.desc_nulls_last("risk_score"), F.col("mother_id")], group=["vhw_id"])
+    return placed.select("mother_id", "vhw_id", "position", *listed.columns[2:])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import FEATURES, materialize, run_dir
 from ..operators import cleaning, metrics, worklists
+from ..operators import model as model_ops
 from ..operators.model import RiskModel, prepare_training_rows
 from ..operators.split import stratified_split
 from ..sources.catalog import open_registry, replace_rows, writing
@@ -107,6 +108,13 @@ def severity_worklist(spark: SparkSession, root: str) -> DataFrame:
     return worklists.severity_worklist(risk_model(spark, root).predict(mothers))
 
 
+def risk_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """For each mother on the severity worklist, how much each of her values adds to her risk."""
+    (cohort,), (mothers,) = load(spark, root, "cohort_raw"), load(spark, root, "mothers")
+    medians = cleaning.exact_medians(cleaning.numeric_features(cohort), FEATURES).first().asDict()
+    return model_ops.risk_reasons(risk_model(spark, root), mothers, {c: medians.get(c) or 0.0 for c in FEATURES})
+
+
 def rule_model_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Rule-based level against the model's level over the labelled cohort."""
     (cohort,) = load(spark, root, "cohort_raw")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import FOLLOW_UP_NOTE, materialize, run_dir
-from ..operators import messaging, registry, reports, sync
+from ..operators import messaging, monitoring, registry, reports, sync
 from ..operators.ordering import new_keys
 from ..sources.registry import init_registry as create_registry
 from ..sources.catalog import append_rows, open_registry, replace_rows, update_rows, writing
@@ -204,6 +204,37 @@ def deliver_outbox(spark: SparkSession, root: str, target: str | None = None, no
     return outcome.drop("message")
 
 
+def merge_duplicate_mothers(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Make one record of each mother who was registered twice, and move her visits, tasks and
+    messages to it; every mother afterwards, with the rows that refer to her.
+
+    The replaced records are kept in ``merged_mothers`` and the old references in
+    ``merged_references``.  Both are stored before anything changes, and references move before their
+    mothers go, so a run that fails can be repeated.
+    """
+    target = open_registry(spark, root, target, "merge_duplicate_mothers")
+    references = {"appointments": "mother_id", "follow_ups": "mother_id", "notifications": "user_id"}
+    with writing(spark, target, "mothers", *references):
+        (mothers,) = load(spark, target, "mothers")
+        groups = materialize(monitoring.duplicate_mothers(mothers).select("id", "group_id", "group_size"))
+        append_rows(mothers.join(groups.drop("group_size"), "id"), target, "merged_mothers")
+        moved = groups.where("id != group_id").select(F.col("id").alias("_old"), F.col("group_id").alias("_new"))
+        for name, column in references.items():
+            (rows,) = load(spark, target, name)
+            changes = materialize(rows.select("id", column).join(moved, F.col(column) == F.col("_old")).select("id", "_old", "_new"))
+            append_rows(changes.select(F.lit(name).alias("table_name"), F.col("id").alias("record_id"),
+                                       F.col("_old").alias("old_id"), F.col("_new").alias("new_id")), target, "merged_references")
+            update_rows(changes.select("id", F.col("_new").alias(column)), target, name)
+        merged = replace_rows(registry.merge_groups(mothers, groups), target, "mothers")
+    result = merged.select("id", "name", "phone", "village", "age", "risk_score").join(
+        groups.where("id = group_id").select("id", "group_size"), "id", "left")
+    for (name, column), count in zip(references.items(), ("visits", "tasks", "messages")):
+        counts = read_table(spark, target, name).groupBy(F.col(column).alias("id")).agg(F.count("*").alias(count))
+        result = result.join(counts, "id", "left")
+    return result.select("id", F.coalesce("group_size", F.lit(1)).cast("long").alias("records"), "name", "phone", "village", "age",
+                         "risk_score", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("visits", "tasks", "messages")])
+
+
 UPDATE_TIME = dt.datetime(2025, 1, 15)
 
 

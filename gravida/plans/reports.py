@@ -16,7 +16,8 @@ from ..config import materialize, run_dir
 from ..operators import messaging, monitoring, reports, worklists
 from ..sources.csv import export_csv
 from ..sources.catalog import append_rows, open_registry, update_rows, writing
-from ..sources.tables import read_visits
+from ..sources.folders import write_table
+from ..sources.tables import read_table, read_visits
 from .common import AS_OF, NOW, SENDER, load
 
 
@@ -234,6 +235,31 @@ def care_timeline(spark: SparkSession, root: str) -> DataFrame:
     return reports.care_timeline(*load(spark, root, "mothers", "appointments", "follow_ups", "notifications"))
 
 
+def worker_worklists(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Each health worker's mothers who need attention; also exported as one CSV per worker."""
+    mothers, vhws, follow_ups = load(spark, root, "mothers", "vhws", "follow_ups")
+    lists = materialize(worklists.worker_worklists(mothers, vhws, read_visits(spark, root, before=as_of), follow_ups, as_of))
+    export_csv(lists.repartition("vhw_id").sortWithinPartitions("vhw_id", "position"),
+               f"{run_dir(spark, 'worker-worklists')}/csv", by=["vhw_id"])
+    return lists
+
+
+def visit_dropout(spark: SparkSession, root: str) -> DataFrame:
+    """How many mothers of each registration month reach a first, second and further antenatal visit."""
+    return monitoring.visit_dropout(*load(spark, root, "mothers", "appointments"))
+
+
+def research_extract(spark: SparkSession, root: str) -> DataFrame:
+    """The registry without identities, written to a folder of its own beside the number left out."""
+    (mothers,) = load(spark, root, "mothers")
+    out = run_dir(spark, "research-extract")
+    write_table(monitoring.research_extract(mothers), out, "extract")
+    extract = read_table(spark, out, "extract")
+    write_table(mothers.agg(F.count("*").alias("mothers")).withColumn(
+        "left_out", F.col("mothers") - extract.agg(F.count("*")).scalar()), out, "summary")
+    return extract
+
+
 def duplicate_mothers(spark: SparkSession, root: str) -> DataFrame:
     """Mothers who share name, village and age with another record, by group."""
     return monitoring.duplicate_mothers(*load(spark, root, "mothers"))

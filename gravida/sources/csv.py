@@ -105,16 +105,17 @@ def plain_decimal(value: Column) -> Column:
     return F.when(text.contains("E") & exact, digits).otherwise(text)
 
 
-def export_csv(df: DataFrame, path: str, partitions: int | None = None) -> str:
+def export_csv(df: DataFrame, path: str, partitions: int | None = None, by: Sequence[str] = ()) -> str:
     """Write ``df`` as a CSV folder with a header line; returns the folder.
 
     ``partitions`` sets the number of files; by default each task writes its own part, so a
-    large worklist is written in parallel.
+    large worklist is written in parallel.  ``by`` names columns to write a folder of their own for
+    each value of; the files there lack these columns.
     """
     out = df.coalesce(partitions) if partitions else df
     out = out.withColumns({f.name: plain_decimal(F.col(f.name)) for f in df.schema
                            if isinstance(f.dataType, T.DoubleType)})
-    (out.write.options(**_CSV_OPTIONS)
+    (out.write.partitionBy(*by).options(**_CSV_OPTIONS)
      .option("nullValue", "").option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("dateFormat", "yyyy-MM-dd").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

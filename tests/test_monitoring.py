@@ -124,3 +124,72 @@ def test_approximate_reports_keep_their_error_bounds(spark, data_root):
     for r in reports.approx_vital_medians(spark, root).collect():
         own = vitals[r.column_name].dropna()
         assert r.n == len(own) and off(own, r.median, 0.5) <= 0.001 * len(own) + 1
+
+
+def test_worker_lists_leave_nobody_out(spark, scratch):
+    day = dt.date
+    write(spark, scratch, "mothers", [
+        dict(id=1, name="a", risk_score=0.9, assigned_vhw_id=7), dict(id=2, name="b", risk_score=0.5, assigned_vhw_id=7),
+        dict(id=3, name="c", assigned_vhw_id=7), dict(id=4, name="d", risk_score=0.1, assigned_vhw_id=8),
+        dict(id=5, name="e", risk_score=0.9, assigned_vhw_id=7), dict(id=6, name="f", risk_score=0.6)])
+    write(spark, scratch, "vhws", [dict(id=7, name="w"), dict(id=9, name="v")])
+    write(spark, scratch, "appointments", [dict(id=i, mother_id=m, appointment_date=d, status=s) for i, m, d, s in (
+        (1, 3, day(2024, 1, 1), "Scheduled"), (2, 3, day(2024, 1, 1), "Scheduled"), (3, 2, day(2025, 1, 1), "Scheduled"),
+        (4, 2, day(2024, 1, 1), "Missed"))])
+    write(spark, scratch, "follow_ups", [dict(id=1, mother_id=4, status="Pending", vhw_id=7), dict(id=2, mother_id=2, status="Completed")])
+    got = sorted((r.vhw_id or 0, r.position, r.mother_id, r.overdue_visits, r.pending_tasks)
+                 for r in reports.worker_worklists(spark, scratch).collect())
+    assert got == [(0, 1, 6, 0, 0), (0, 2, 4, 0, 1), (7, 1, 1, 0, 0), (7, 2, 5, 0, 0), (7, 3, 3, 2, 0)]
+
+
+def test_visits_reached_by_month(spark, scratch):
+    day, month = dt.date, dt.datetime(2024, 3, 5)
+    write(spark, scratch, "mothers", [dict(id=1, name="a", created_at=month), dict(id=2, name="b", created_at=month), dict(id=3, name="c")])
+    write(spark, scratch, "appointments", [
+        dict(id=i, mother_id=m, appointment_date=day(2024, 1, d), appointment_type=t, status=s) for i, (m, d, t, s) in enumerate((
+            (1, 1, "Antenatal", "Attended"), (1, 1, "Antenatal", "Attended"), (1, 2, "Antenatal", "Attended"),
+            (1, 3, "Postnatal", "Attended"), (2, 1, "Antenatal", "Missed"), (9, 1, "Antenatal", "Attended")))])
+    got = {(r.month, r.visit_number): (r.mothers, r.share) for r in reports.visit_dropout(spark, scratch).collect()}
+    assert got == {("2024-03", 0): (2, 1.0), ("2024-03", 1): (1, 0.5), ("2024-03", 2): (1, 0.5), (None, 0): (1, 1.0)}
+
+
+def test_the_research_extract_singles_nobody_out(spark, scratch):
+    march = dt.datetime(2024, 3, 5)
+    people = [dict(age=20, village=" Anel"), dict(age=35, village="anel ")] * 3 + [dict(age=30, village="Tudze")] * 4 \
+        + [dict(age=30)] + [dict(age=19, village="Anel")] * 4 + [dict(village="Anel")] * 5
+    write(spark, scratch, "mothers", [dict(p, id=i, name="x", phone=f"+{i}", created_at=march) for i, p in enumerate(people)])
+    extract = reports.research_extract(spark, scratch)
+    assert not {"id", "name", "phone", "age", "created_at", "lmp", "edd"} & set(extract.columns)
+    got = {(r.age_group, r.month, r.village): r["count"] for r in extract.groupBy("age_group", "month", "village").count().collect()}
+    assert got == {("20-35", "2024-03", "anel"): 6, ("20-35", "2024-03", None): 5, (None, "2024-03", "anel"): 5}
+
+
+def test_merged_mothers_keep_their_history(spark, scratch):
+    write(spark, scratch, "mothers", [
+        dict(id=1, name="Ada ", village="V", age=30, bmi=20.0), dict(id=2, name="Bo", village="V", age=30, phone="+2"),
+        dict(id=5, name="ada", village="v", age=30, phone="+5", bmi=25.0, risk_score=0.7), dict(id=9, name="ADA", village="v", age=30, phone="+9")])
+    write(spark, scratch, "appointments", [dict(id=i, mother_id=m) for i, m in ((1, 1), (2, 5), (3, 9), (4, 2), (5, 77), (6, None))])
+    write(spark, scratch, "follow_ups", [dict(id=1, mother_id=9, notes="n")])
+    write(spark, scratch, "notifications", [dict(id=1, user_id=5, message="m"), dict(id=2, user_id=2)])
+    target = open_registry(spark, scratch)
+    got = sorted((r.id, r.records, r.name, r.phone, r.risk_score, r.visits, r.tasks, r.messages)
+                 for r in registry.merge_duplicate_mothers(spark, scratch, target).collect())
+    assert got == [(1, 3, "Ada ", "+5", 0.7, 3, 1, 1), (2, 1, "Bo", "+2", None, 1, 0, 1)]
+    assert read_table(spark, target, "mothers").where("id = 1").first().bmi == 20.0
+    assert sorted((r.id, r.mother_id or 0) for r in read_table(spark, target, "appointments").collect()) == [(1, 1), (2, 1), (3, 1), (4, 2), (5, 77), (6, 0)]
+    assert sorted(r.id for r in read_table(spark, target, "merged_mothers").collect()) == [1, 5, 9]
+    assert sorted((r.table_name, r.record_id, r.old_id) for r in read_table(spark, target, "merged_references").collect()) \
+        == [("appointments", 2, 5), ("appointments", 3, 9), ("follow_ups", 1, 9), ("notifications", 1, 5)]
+    assert {r.records for r in registry.merge_duplicate_mothers(spark, scratch, target).collect()} == {1}
+
+
+def test_reasons_add_up_to_what_the_model_says(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    got = model.risk_reasons(spark, root).toPandas()
+    severe = {r.id: r.severity for r in model.severity_worklist(spark, root).collect()}
+    assert set(got.id) == set(severe) and len(got) == 18 * len(severe) > 0
+    assert all(sorted(g.position) == list(range(1, 19)) for _, g in got.groupby("id"))
+    assert (got[got.value == got.typical].effect == 0).all() and (got.effect <= got.id.map(severe)).all()
+    first = got[(got.effect != 0) & (got.position == 1)].iloc[0]
+    mother = read_table(spark, root, "mothers").where(f"id = {first.id}").withColumn(first.feature, F.lit(first.typical))
+    assert abs(severe[first.id] - model.risk_model(spark, root).predict(mother).first().severity - first.effect) < 1e-12
