@@ -29,16 +29,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key of its own for each row, ``_row``: ids may be missing or repeated.
+    """Each row of ``docs`` as one column, ``doc``, with a ``number`` of its own: ids may be missing or repeated.
 
-    Written once, so that every later step sees the same keys.
+    Written once, so that every later step sees the same numbers.
     """
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    return materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("number")))
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The numbered ``rows`` whose keys are not in ``dropped``, a table of one column."""
-    return rows.join(dropped.toDF("_dropped"), F.col("_row") == F.col("_dropped"), "left_anti").drop("_row")
+    """The documents of the numbered ``rows`` whose numbers are not in ``dropped``, a table of one column."""
+    return rows.join(dropped.toDF("number"), "number", "left_anti").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,15 +47,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     A missing id counts as the largest; of rows with the same id, one stays.
     """
     rows = number_rows(docs)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    judged = near_duplicates.near_duplicates(rows.select(order.alias("_order"), "text"), SIMILAR, key="_order")
-    return without(rows, judged.where(~F.col("kept")).select("_order._row"))
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "number")
+    judged = near_duplicates.near_duplicates(rows.select(order.alias("order"), "doc.text"), SIMILAR, key="order")
+    return without(rows, judged.where(~F.col("kept")).select("order.number"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     rows = number_rows(docs)
-    return without(rows, decontamination.find_leaks(rows, read_table(spark, root, "benchmark"), key="_row").select("_row"))
+    texts = rows.select("number", "doc.text")
+    return without(rows, decontamination.find_leaks(texts, read_table(spark, root, "benchmark"), key="number").select("number"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
