@@ -70,20 +70,20 @@ def measure(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD,
 
     ``n_words``; ``word_chars``, characters in words; ``n_symbols``, characters that mark up or
     pad text; ``n_dup_lines``, lines with a word that equal an earlier line; ``n_repeat_words``;
-    ``base_failed``, fewer than 50 words or more than half of them repeated; ``score``, the mean
-    log ratio (0 without words); ``kept``, neither failed nor below ``threshold``.  A NULL text
-    has no words and fails.
+    ``base_failed``, fewer than 50 words or more than half of them repeated; ``kept``, neither failed
+    nor below ``threshold``; ``score``, the mean log ratio (0 without words).  A NULL text has no
+    words and fails.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
+    body = F.coalesce(F.col("row")[text], F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     # The table is folded into the plan as one constant array.
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
     score = let(table, lambda t: F.aggregate(ngram_buckets(F.col("_words")), F.lit(0.0),
                                              lambda total, b: total + F.get(t, b)))
-    own = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-           "score", "kept"]
-    counted = docs.select("*", split_words(F.col(text)).alias("_words")).select(
-        *[c for c in docs.columns if c not in own],
+    own = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"]
+    # The given columns travel as one, so none of their names can clash with those used here.
+    counted = docs.select(F.struct("*").alias("row"), split_words(F.col(text)).alias("_words")).select(
+        "row",
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.regexp_replace(body, SPACE, "")).cast("long").alias("word_chars"),
         (F.length(body) - F.length(F.regexp_replace(body, "[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
@@ -92,7 +92,8 @@ def measure(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD,
         (score / F.greatest(F.size("_words"), F.lit(1))).alias("score"))
     failed = (F.col("n_words") < LEAST_WORDS) | (2 * F.col("n_repeat_words") > F.col("n_words"))
     return counted.withColumn("base_failed", failed) \
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)) \
+        .select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in own], *own)
 
 
 def trusted_keys(labels: DataFrame, key: str = "doc_id") -> DataFrame:

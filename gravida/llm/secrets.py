@@ -116,20 +116,19 @@ def redact(docs: DataFrame, ledger: str, rules: dict = RULES, key: str = "doc_id
 
     Overlapping spans are replaced together.  NULL texts stay NULL.
     """
-    found = scan(docs, ledger, rules, key, text).where(F.size("spans") > 0) \
-        .select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).dropDuplicates(["_blob"])
-    joined = docs.join(found, F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
-                       == F.col("_blob"), "left")
+    found = scan(docs, ledger, rules, key, text).where(F.size("spans") > 0).select("blob", "spans").dropDuplicates(["blob"])
+    content = F.col("row")[text]
+    # The given columns travel as one, so none of their names can clash with those used here.
+    joined = docs.select(F.struct("*").alias("row")).join(
+        found, F.unhex(F.sha2(F.coalesce(content, F.lit("")), 256)) == F.col("blob"), "left")
     # Walks the spans by start, copying the text between them.
     start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
     cut = F.aggregate(
-        "_spans", start,
+        "spans", start,
         lambda a, s: F.when(s["end"] <= a["at"], a).otherwise(F.struct(
             F.when(s["start"] < a["at"], a["done"]).otherwise(F.concat(
-                a["done"], F.substring(F.col(text), (a["at"] + 1).cast("int"),
-                                       (s["start"] - a["at"]).cast("int")),
+                a["done"], F.substring(content, (a["at"] + 1).cast("int"), (s["start"] - a["at"]).cast("int")),
                 F.lit(mark))).alias("done"), s["end"].alias("at"))),
-        lambda a: F.concat(a["done"], F.substring(F.col(text), (a["at"] + 1).cast("int"),
-                                                  F.lit(2**31 - 1))))
-    return joined.select(*[F.when(F.col("_blob").isNull(), F.col(c)).otherwise(cut).alias(c)
-                           if c == text else F.col(c) for c in docs.columns])
+        lambda a: F.concat(a["done"], F.substring(content, (a["at"] + 1).cast("int"), F.lit(2**31 - 1))))
+    return joined.select(*[F.when(F.col("blob").isNull(), content).otherwise(cut).alias(c)
+                           if c == text else F.col("row")[c].alias(c) for c in docs.columns])

@@ -91,13 +91,14 @@ def shard_by_bytes(docs: DataFrame, shards: int = 40, tolerance: float = 0.001,
     order = F.shiftrightunsigned(F.xxhash64(body), 1).bitwiseAND(F.lit((1 << KEY_BITS) - 1 - low)) \
         .bitwiseOR(F.xxhash64(key).bitwiseAND(F.lit(low)))
     own = {"size", "text_crc32", "shard", "slot"}
-    sized = docs.select(*[c for c in docs.columns if c not in own],
+    # The given columns travel as one, so none of their names can clash with those used here.
+    sized = docs.select(F.struct(*[c for c in docs.columns if c not in own]).alias("row"),
                         (F.octet_length(body) + OVERHEAD).cast("long").alias("size"),
                         F.crc32(body.cast("binary")).alias("text_crc32"), order.alias("_key"))
     cuts = find_cuts(materialize(sized.select("_key", "size")), shards, tolerance)
 
     shard = reduce(lambda a, b: a + b, [(F.col("_key") >= c.at).cast("int") for c in cuts], F.lit(0))
-    placed = positions(sized, ["_key", key], out="_place").withColumn("shard", shard)
+    placed = positions(sized, ["_key", F.col("row")[key]], out="_place").withColumn("shard", shard)
     before = F.element_at(F.array(*[F.lit(n).cast("long") for n in (0, *(c.rows_below for c in cuts))]),
                           F.col("shard") + 1)
-    return placed.withColumn("slot", F.col("_place") - 1 - before).drop("_key", "_place")
+    return placed.select("row.*", "size", "text_crc32", "shard", (F.col("_place") - 1 - before).alias("slot"))

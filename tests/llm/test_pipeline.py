@@ -1,4 +1,5 @@
 import corpus_pipeline
+from gravida.llm import quality_rules, shards
 
 SCHEMA = "doc_id long, text string"
 
@@ -25,3 +26,20 @@ def test_rows_are_judged_one_by_one_whatever_their_ids(spark, scratch):
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     got = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(rows[:6], key=str)
+
+
+def test_no_column_name_clashes(spark, scratch):
+    # Every name that the stages and their operators use for columns of their own.
+    names = ["_row", "number", "doc", "row", "_blob", "blob", "_spans", "spans", "_words", "_key", "_place", "_mid", "_part", "order", "kept"]
+    text = words(0, 60) + " password = abcdef123456XY"  # made up for the test
+    docs = spark.createDataFrame([(1, text, *names), (2, text, *names), (3, words(900, 70), *names)],
+                                 SCHEMA + "".join(f", {n} string" for n in names))
+    spark.createDataFrame([(1, words(5000, 30))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, corpus_pipeline.drop_near_duplicates(spark, docs, scratch), scratch)
+    clean = corpus_pipeline.redact_secrets(spark, left, scratch)
+    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [1, 3]
+    assert all(tuple(r)[2:] == tuple(names) for r in clean.collect())
+    assert "abcdef123456XY" not in clean.where("doc_id = 1").first().text
+    placed = shards.shard_by_bytes(docs, 2)
+    assert placed.count() == 3 and set(docs.columns) < set(placed.columns)
+    assert quality_rules.measure(docs, [0.0] * quality_rules.BUCKETS).count() == 3
