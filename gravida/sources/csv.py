@@ -102,7 +102,7 @@ def plain_decimal(value: Column) -> Column:
     text = value.cast("string")
     digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
     exact = digits.try_cast("double") == value
-    return F.when(text.contains("E") & exact, digits).otherwise(text)
+    return F.when(text.contains("E") & exact, digits).otherwise(F.regexp_replace(text, r"\.0$", ""))
 
 
 def export_csv(df: DataFrame, path: str, partitions: int | None = None, by: Sequence[str] = ()) -> str:

@@ -115,7 +115,7 @@ def test_payloads_keep_microseconds(spark):
 def test_numbers_are_written_without_exponents(spark):
     values = [0.0005, 0.1, 12345678.5, 1e7, -2.5e-5, 0.0, 1e-30, None]
     got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(plain_decimal(F.col("v"))).collect()]
-    assert got == ["0.0005", "0.1", "12345678.5", "10000000", "-0.000025", "0.0", "1.0E-30", None]
+    assert got == ["0.0005", "0.1", "12345678.5", "10000000", "-0.000025", "0", "1.0E-30", None]
 
 
 def test_equal_remainders_go_by_class_name():
@@ -152,3 +152,33 @@ def test_scored_mothers(spark, tables):
     severe = model.severity_worklist(spark, tables).collect()
     assert all(r.severity > 0.5 for r in severe)
     assert [r.severity for r in severe] == sorted((r.severity for r in severe), reverse=True)
+
+
+def test_pending_tasks_newest_first(spark, scratch):
+    at = dt.datetime
+    write(spark, scratch, "mothers", [dict(id=1, name="a", phone="+1", village="V"), dict(id=2, name="b")])
+    write(spark, scratch, "follow_ups", [dict(id=i, mother_id=m, status=s, assigned_date=t, notes="n") for i, m, s, t in (
+        (1, 1, "Pending", at(2024, 1, 1)), (2, 2, "Pending", at(2024, 5, 1)), (3, 1, "Completed", at(2024, 6, 1)),
+        (4, 9, "Pending", at(2024, 6, 1)), (5, 1, "Pending", None), (6, 1, "pending", at(2024, 6, 1)))])
+    got = [(r.follow_up_id, r.name, r.phone, r.village) for r in reports.pending_follow_ups(spark, scratch).collect()]
+    assert got == [(2, "b", None, None), (1, "a", "+1", "V"), (5, "a", "+1", "V")]
+
+
+def test_factor_ranks_follow_the_importances(spark, tables):
+    importance = {r.feature: r.importance for r in model.feature_importance(spark, tables).collect()}
+    best_first = sorted(importance, key=lambda f: (-importance[f], f))
+    ranked = {r["rank"]: (r.feature, r.importance) for r in model.ranked_risk_factors(spark, tables).collect()}
+    assert ranked == {i: (f, importance[f]) for i, f in enumerate(best_first, 1)} and len(ranked) == 18
+    top = model.top_risk_factors(spark, tables).collect()
+    assert [(r.feature, r.position) for r in top] == [(f, i) for i, f in enumerate(reversed(best_first[:10]), 1)]
+
+
+def test_agreement_counts_every_labelled_row_once(spark, tables):
+    from gravida.operators import cleaning
+
+    cohort = read_table(spark, tables, "cohort_raw")
+    labelled = cleaning.label_cohort(cleaning.clean_cohort(cohort)).where(F.col("risk_level").isin("Low", "Medium", "High", "Critical"))
+    by_rule = {r.rule_level: r["count"] for r in labelled.groupBy("rule_level").count().collect()}
+    table = model.rule_model_agreement(spark, tables).toPandas()
+    rule, _, count = table.columns[:3]
+    assert table.groupby(rule)[count].sum().loc[lambda n: n > 0].to_dict() == by_rule
