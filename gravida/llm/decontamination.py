@@ -1,9 +1,11 @@
 """Benchmark questions in a corpus, also with other numbers, names and units.
 
-Words become templates: numbers, names and quantities with a unit turn into typed placeholders,
-all other words are compared in lower case without punctuation.  Windows of eight words are joined
-by hash with those of the benchmark, both as templates and as the plain words in lower case, which
-finds exact copies of any words and in any case; a shorter item is one window.  Along one alignment of a document with an item,
+Words become templates: numbers, names and units turn into typed placeholders, all other words are
+compared in lower case without punctuation.  Windows of eight words are joined by hash with those of
+the benchmark, both as templates and as the plain words in lower case, which finds exact copies of any
+words and in any case; a shorter item is one window.  Windows that many items share, such as a common
+prompt, say nothing about one item and count only where an item has no others.  Along one alignment of
+a document with an item,
 most names must stand for the same name in the document each time; otherwise the match is a
 coincidence of form, and windows with a name that changes its meaning do not count.  Equal numbers
 may be separate parameters of an item, so each may change alone.
@@ -25,30 +27,46 @@ WINDOW = 8
 LEAST_LITERALS = 4  # words of a window that must not be placeholders
 LEAST_SHARE = 0.5  # of an item's windows that a document must hold
 
-UNITS = ("%", "mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "mph", "kmh",
-         "c", "f", "usd", "eur")
+COMMON = 20  # a window in more items than this belongs to a shared prompt
+
+# Units of measure, as written behind a number.
+UNITS = ("%", "percent", "mm", "cm", "m", "km", "millimeters?", "centimeters?", "meters?", "kilometers?", "metres?", "kilometres?",
+         "in", "inch", "inches", "ft", "foot", "feet", "yd", "yards?", "mi", "miles?",
+         "mg", "g", "kg", "grams?", "kilograms?", "kilos?", "tons?", "tonnes?", "oz", "ounces?", "lbs?", "pounds?",
+         "ml", "cl", "l", "liters?", "litres?", "gallons?", "pints?", "cups?",
+         "ms", "s", "sec", "seconds?", "min", "mins", "minutes?", "h", "hrs?", "hours?", "days?", "weeks?", "months?", "years?",
+         "mph", "kmh", "c", "f", "degrees?", "usd", "eur", "gbp", "dollars?", "euros?", "cents?")
+
+# Words that often open a sentence and are no names.
+OPENERS = ("A", "After", "All", "An", "And", "Are", "As", "At", "Before", "But", "By", "Calculate", "Can", "Do", "Does", "Each",
+           "Every", "Find", "For", "From", "Given", "He", "Her", "His", "How", "However", "If", "In", "Is", "It", "Its", "Let",
+           "My", "No", "Not", "Now", "Of", "On", "One", "Or", "Our", "She", "So", "Some", "Suppose", "That", "The", "Their",
+           "Then", "There", "These", "They", "This", "Those", "To", "Today", "Was", "We", "What", "When", "Where", "Which",
+           "While", "Who", "Why", "With", "You", "Your")
 
 
 def plain_words(text: Column) -> Column:
-    """Lower-case words of letters, digits and %, with ``@`` before names.
+    """Lower-case words of letters, digits and %, with ``@`` before names and ``~`` before units.
 
-    A name is a capitalised word inside a sentence.
+    A name is a capitalised word, also at the start of a sentence unless it is one of the usual
+    openers.  A unit follows a number and is a word of its own, however it was written.
     """
-    marked = F.regexp_replace(text, r"([^\s.!?:]\s+)(?=\p{Lu}\p{Ll})", "$1@")
-    words = split_words(F.lower(F.regexp_replace(marked, r"[^\p{L}\p{N}%@\s]+", "")))
+    marked = F.regexp_replace(text, rf"(?=\p{{Lu}}\p{{Ll}})(?<![^\s\"(\p{{Pi}}])(?!(?:{'|'.join(OPENERS)})(?!\p{{L}}))", "@")
+    bare = F.lower(F.regexp_replace(marked, r"[^\p{L}\p{N}%@\s]+", ""))
+    words = split_words(F.regexp_replace(bare, rf"(?<=[0-9])\s*+(?=(?:{'|'.join(UNITS)})(?!\S))", " ~"))
     return F.filter(words, lambda w: ~w.isin("%", "@"))
 
 
 def kind(word: Column) -> Column:
     """The placeholder for a word of :func:`plain_words`, or NULL if it is no parameter."""
     # Digits sort before the colon, so most words need no pattern.
-    return F.when(word < ":", F.when(word.rlike("^[0-9]+$"), "<number>").when(
-        word.rlike(rf"^[0-9]+({'|'.join(UNITS)})$"), "<quantity>")).when(word.startswith("@"), "<name>")
+    return F.when(word < ":", F.when(word.rlike("^[0-9]+$"), "<number>")) \
+        .when(word.startswith("@"), "<name>").when(word.startswith("~"), "<unit>")
 
 
 def plain(word: Column) -> Column:
-    """A word of :func:`plain_words` without the mark of names."""
-    return F.ltrim(word, F.lit("@"))
+    """A word of :func:`plain_words` without the mark of names and units."""
+    return F.ltrim(word, F.lit("@~"))
 
 
 def window_hashes(words: Column, width: int, form: Callable[[Column], Column]) -> Column:
@@ -111,14 +129,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
     Texts without words and NULL keys match nothing.  Repeated rows count once.
     """
-    items = materialize(benchmark.where(F.col(item).isNotNull()).select(
-        F.col(item).alias("_item"), plain_words(F.col(item_text)).alias("_words")).where(F.size("_words") > 0))
+    items = benchmark.where(F.col(item).isNotNull()).select(
+        F.col(item).alias("id"), plain_words(F.col(item_text)).alias("_words")).where(F.size("_words") > 0).distinct()
+    items = materialize(items.select(F.struct("id", F.xxhash64("_words").alias("text")).alias("_item"), "_words"))
     width = F.least(F.size("_words"), F.lit(WINDOW))
     widths = sorted(r[0] for r in items.select(width).distinct().collect()) or [WINDOW]
-    questions = reduce(DataFrame.union, [
-        items.where(width == n).select("_item", item_windows(F.col("_words"), n).alias("w")) for n in widths]) \
-        .select("_item", F.size("w").alias("_total"), F.size(F.filter("w", lambda w: w["open"])).alias("_total_open"),
-                F.explode("w").alias("q")) \
+    windows = materialize(reduce(DataFrame.union, [
+        items.where(width == n).select("_item", F.explode(item_windows(F.col("_words"), n)).alias("q")) for n in widths]))
+    exact = F.col("q.hashes")[0]
+    prompts = windows.groupBy(exact.alias("_prompt")).agg(F.count_distinct("_item").alias("n")).where(F.col("n") > COMMON)
+    windows = windows.join(prompts, exact == F.col("_prompt"), "left").select("_item", "q", F.col("_prompt").isNull().alias("_own"))
+    with_own = windows.where("_own").select("_item").distinct().withColumn("_any", F.lit(True))
+    windows = materialize(windows.join(with_own, "_item", "left").where(F.col("_own") | F.col("_any").isNull()).select("_item", "q"))
+    totals = windows.groupBy("_item").agg(F.count("q").alias("_total"), F.count_if("q.open").alias("_total_open"))
+    questions = windows.join(totals, "_item") \
         .select("_item", "_total", "_total_open", F.col("q.at").alias("_at"), F.col("q.open").alias("_open"),
                 F.col("q.names").alias("_names"), F.explode("q.hashes").alias("_hash"))
     questions = broadcast_if_small(materialize(questions), 1_000_000)
@@ -140,7 +164,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
         F.array_distinct(F.flatten(F.collect_set(names))).alias("names"))
     places = F.array_distinct(F.flatten(F.collect_list("places")))
     return aligned.withColumn("places", held(F.col("places"), F.col("names"))).groupBy(*one).agg(places.alias("places")) \
-        .select(F.col("_key").alias(key), F.col("_item").alias(item), F.greatest(
+        .select(F.col("_key").alias(key), F.col("_item.id").alias(item), F.greatest(
             F.size("places") / F.col("_total"),
             F.try_divide(F.size(F.filter("places", lambda p: p["open"])), F.col("_total_open"))).alias("share")) \
         .where(F.col("share") >= LEAST_SHARE)
