@@ -37,6 +37,12 @@ RULES = {
     "private_key": (PRIVATE_KEY, 0, 0),
     "github": (r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
     "slack": (r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
+    "github_pat": (r"github_pat_[A-Za-z0-9_]+", 0, 40),
+    # Longer names, as in DB_PASSWORD_PROD=...; values without a digit are mostly plain words.
+    "named": (r"(?i:password|passwd|secret|token|api_?key|access_?key)[_-][A-Za-z0-9_-]{0,60}[\"']?\x20*[:=]\x20*[\"']?"
+              r"(?=[A-Za-z+/_.=-]*[0-9])([A-Za-z0-9+/_.=-]+)", 1, 12),
+    "bearer": (r"[Bb](?:earer|EARER)\x20+(?=[A-Za-z+/_.~=-]*[0-9])([A-Za-z0-9+/_.~=-]+)", 1, 20),
+    "address": (r"://[^\s:/@\"'<>]{0,200}:[^\s/@\"'<>]{1,200}@", 0, 0),  # user and password in an address
 }
 BASE = ("assign", "access", "hex")
 
@@ -53,7 +59,7 @@ def find_spans(text: str, compiled: list[tuple[str, re.Pattern, int, int]]) -> l
     """Secrets in ``text`` as code-point spans, by start and then by the order of the rules."""
     found = []
     for rank, (kind, pattern, group, least) in enumerate(compiled):
-        if kind == "assign" and "=" not in text and ":" not in text:
+        if kind in ("assign", "named") and "=" not in text and ":" not in text:
             continue
         for m in pattern.finditer(text):
             if m.end(group) - m.start(group) >= least:
