@@ -67,8 +67,18 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The place of each piece of each document in training sequences."""
-    return packing.pack(packing.tokenize_pieces(docs, byte_bpe()))
+    """The pieces of each document with their token ``ids`` and their places in training sequences.
+
+    ``packing.sequences`` joins them to whole sequences.  Places are found from lengths alone, so
+    the token ids move once.
+    """
+    rows = number_rows(docs.select("doc_id", "text"))
+    texts = rows.select(F.struct("number", "doc.doc_id").alias("row"), "doc.text")
+    places = packing.pack(packing.tokenize_pieces(texts, byte_bpe(), key="row"), key="row") \
+        .select(F.col("row.number").alias("number"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    ids = packing.tokenize_pieces(texts, byte_bpe(), key="row", with_ids=True).select("row.number", "row.doc_id", "piece", "ids")
+    return places.join(ids, ["number", "piece"]).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 STAGES = [
