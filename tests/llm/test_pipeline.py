@@ -1,5 +1,8 @@
+import tokenizers
+
 import corpus_pipeline
-from gravida.llm import quality_rules, shards
+from gravida.llm import packing, quality_rules, shards
+from gravida.llm.queries import byte_bpe
 
 SCHEMA = "doc_id long, text string"
 
@@ -43,3 +46,24 @@ def test_no_column_name_clashes(spark, scratch):
     placed = shards.shard_by_bytes(docs, 2)
     assert placed.count() == 3 and set(docs.columns) < set(placed.columns)
     assert quality_rules.measure(docs, [0.0] * quality_rules.BUCKETS).count() == 3
+
+
+def test_sequences_hold_the_redacted_texts(spark, scratch):
+    secret = "password = abcdef123456XY"  # made up for the test
+    item = words(5000, 30)
+    texts = {1: words(0, 60) + f" {secret} end", 2: words(0, 60) + f" {secret} end", 3: "too short", 4: words(100, 50) + " " + item,
+             5: words(900, 3000), None: words(300, 80), 7: None}
+    spark.createDataFrame(list(texts.items()), SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    packed = corpus_pipeline.run(spark, scratch)
+    codec = tokenizers.Tokenizer.from_file(byte_bpe())
+    pieces = {}
+    for r in sorted(packed.collect(), key=lambda r: r.start):
+        pieces.setdefault(r.doc_id, []).extend(r.ids)
+    assert all(ids[-1] == packing.SEPARATOR for ids in pieces.values())
+    assert {k: codec.decode(ids[:-1], skip_special_tokens=False) for k, ids in pieces.items()} == {
+        1: words(0, 60) + " [secret] end", 5: texts[5], None: texts[None]}
+    whole = packing.sequences(packed).collect()
+    assert sum(len(r.ids) for r in whole) == sum(map(len, pieces.values()))
+    assert all(len(r.ids) <= packing.CAPACITY for r in whole)
