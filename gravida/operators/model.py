@@ -1,40 +1,32 @@
 """The four-class pregnancy risk model: training, scoring and persistence.
 
-Spark's gradient-boosted trees are binary, so the model is one-against-rest: one boosted
-model per class (50 rounds, step 0.1, depth 4, seed 42), each giving P(class | x) from its
-logistic margin; the four probabilities are divided by their sum.  Scaling uses the training
-rows' mean and population deviation, written into a ``SQLTransformer`` so the whole scorer is
-one saveable ``PipelineModel`` that runs inside the JVM; there is no Python UDF on the
-scoring path.
-
-Training reads the cohort once, caches the prepared training rows, and fits the four class
-models concurrently (each fit is a series of distributed tree-aggregation jobs).
+The model is a set of boosted trees, one per class and round (50 rounds, step 0.1, depth 4), fitted
+jointly so that the softmax of their sums gives the four probabilities (see ``boosting``).  Features
+are standardised with the training rows' mean and population deviation.  Scoring passes Arrow
+batches through the trees; a saved model is one row of JSON.
 """
 
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import materialize
 from ..config import CLASS_INDEX, FEATURES, GBT_DEPTH, GBT_ROUNDS, GBT_STEP, MODEL_SEED, RISK_CLASSES
 from ..functions.breakdown import breakdown_json
+from .boosting import Trees, fit_trees, softmax
 from .cleaning import clean_and_impute, encode_labels
 from .split import stratified_split
 
-ROWS_PER_PARTITION = 200_000
-_HELPER_PREFIXES = ("_x_", "_z_", "_p_", "_r_", "_yhat_")
+ROWS_PER_PARTITION = 50_000
 
-# Classes in index order (alphabetical): the order of the class models in the pipeline.
+# Classes in index order (alphabetical): the order of the classes in the trees.
 INDEXED_CLASSES = sorted(CLASS_INDEX, key=CLASS_INDEX.get)
 
 
@@ -42,7 +34,7 @@ INDEXED_CLASSES = sorted(CLASS_INDEX, key=CLASS_INDEX.get)
 class RiskModel:
     """A fitted scorer and what describes it."""
 
-    pipeline: PipelineModel
+    trees: Trees
     classes: list[str] = field(default_factory=lambda: list(INDEXED_CLASSES))
     features: list[str] = field(default_factory=lambda: list(FEATURES))
     importances: dict[str, float] = field(default_factory=dict)
@@ -52,19 +44,18 @@ class RiskModel:
 
     # --- persistence -------------------------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the bundle: the pipeline, then one JSON row of metadata.  The metadata is
-        written last, so a folder holding it is a complete bundle."""
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        """Write the bundle as one JSON row; Spark marks the folder once it is complete."""
         meta = json.dumps({"classes": self.classes, "features": self.features,
                            "importances": self.importances, "means": self.means,
-                           "scales": self.scales, "training_rows": self.training_rows})
+                           "scales": self.scales, "training_rows": self.training_rows,
+                           "trees": self.trees.to_lists()})
         spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").text(
             f"{path}/metadata")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
         meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
-        return cls(pipeline=PipelineModel.read().session(spark).load(f"{path}/pipeline"), **meta)
+        return cls(trees=Trees.from_lists(meta.pop("trees")), **meta)
 
     # --- scoring -----------------------------------------------------------------------
     def predict(self, df: DataFrame) -> DataFrame:
@@ -73,18 +64,16 @@ class RiskModel:
 
         Features are read by name in model order; an absent or NULL feature counts as 0.
         """
-        inputs = df.withColumns({
-            f"_x_{c}": (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) if c in df.columns
-                        else F.lit(0.0))
-            for c in self.features
-        })
-        scored = self.pipeline.transform(inputs)
-        raw = [vector_to_array(F.col(f"_p_{i}"))[1] for i in range(len(self.classes))]
-        total = raw[0]
-        for r in raw[1:]:
-            total = total + r
-        probs = F.array(*[(r / total) for r in raw])
-        scored = scored.withColumn("_probs", probs)
+        trees = self.trees
+
+        @F.pandas_udf("array<double>")
+        def probabilities(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+            for columns in batches:
+                yield pd.Series(list(softmax(trees.scores(np.stack(columns, 1)))))
+
+        inputs = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) if c in df.columns else F.lit(0.0)
+                  for c in self.features]
+        scored = df.withColumn("_probs", probabilities(*standardised(inputs, self.means, self.scales)))
         top = F.array_max("_probs")
         by_name = {name: F.col("_probs")[i] for i, name in enumerate(self.classes)}
         severity = by_name.get("High", F.lit(0.0)) + by_name.get("Critical", F.lit(0.0))
@@ -97,9 +86,7 @@ class RiskModel:
             "all_probabilities": F.map_from_arrays(F.array(*[F.lit(c) for c in ordered]),
                                                    F.array(*[by_name[c] for c in ordered])),
         })
-        helper = [c for c in out.columns if c.startswith(_HELPER_PREFIXES)
-                  or c in ("_features", "_probs")]
-        return out.drop(*helper)
+        return out.drop("_probs")
 
     def importance_map(self) -> Column:
         """The 18 importances as a literal map, in model feature order."""
@@ -146,63 +133,33 @@ def prepare_training_rows(cohort_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return encode_labels(imputed)
 
 
-def _scaler_statement(means: dict[str, float], scales: dict[str, float]) -> str:
-    terms = ", ".join(
-        f"(`_x_{c}` - ({means[c]!r})) / ({scales[c]!r}) AS `_z_{c}`" for c in FEATURES)
-    return f"SELECT *, {terms} FROM __THIS__"
+def standardised(values: list[Column], means: dict[str, float], scales: dict[str, float]) -> list[Column]:
+    """The features' values less their means, over their deviations."""
+    return [(v - F.lit(means[c])) / F.lit(scales[c]) for c, v in zip(FEATURES, values)]
 
 
 def fit_risk_model(train: DataFrame, rounds: int = GBT_ROUNDS, step: float = GBT_STEP,
-                   depth: int = GBT_DEPTH, seed: int = MODEL_SEED) -> RiskModel:
-    """Fit the one-against-rest boosted model on ``train`` (features and ``label_index``)."""
+                   depth: int = GBT_DEPTH) -> RiskModel:
+    """Fit the boosted model on ``train`` (features and ``label_index``)."""
     stats_row = train.agg(*[x for c in FEATURES for x in (
         F.avg(F.col(c)).alias(f"m_{c}"), F.stddev_pop(F.col(c)).alias(f"s_{c}"))]).first()
     means = {c: float(stats_row[f"m_{c}"] or 0.0) for c in FEATURES}
     scales = {c: (float(stats_row[f"s_{c}"]) if stats_row[f"s_{c}"] else 1.0) for c in FEATURES}
 
-    scaler = SQLTransformer(statement=_scaler_statement(means, scales))
-    assembler = VectorAssembler(inputCols=[f"_z_{c}" for c in FEATURES], outputCol="_features")
-    prepared = train.withColumns({f"_x_{c}": F.col(c).cast("double") for c in FEATURES})
-    prepared = assembler.transform(scaler.transform(prepared))
+    values = standardised([F.col(c).cast("double") for c in FEATURES], means, scales)
     order = [c for c in ("row_id",) if c in train.columns]
-    prepared = prepared.select(*order, "_features", *[
-        (F.col("label_index") == i).cast("double").alias(f"_y_{i}")
-        for i in range(len(INDEXED_CLASSES))])
+    prepared = train.select(*order, *[v.alias(c) for c, v in zip(FEATURES, values)], "label_index")
     # The partitions and the order in them depend on the rows alone, never on the cluster: the
-    # trees' sampled split candidates, and so the model, are the same on every run.
-    rows = prepared.count()
+    # approximate ranges of the features, and so the model, are the same on every run.
+    rows = train.count()
     parts = max(1, -(-rows // ROWS_PER_PARTITION))
+    prepared = prepared.repartition(parts, *order)
     if order:
-        prepared = prepared.repartition(parts, *order).sortWithinPartitions(*order)
-    else:
-        prepared = prepared.repartition(parts)
-    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
-    prepared.count()
-
-    def fit(i: int):
-        gbt = GBTClassifier(featuresCol="_features", labelCol=f"_y_{i}", maxIter=rounds,
-                            stepSize=step, maxDepth=depth, seed=seed,
-                            predictionCol=f"_yhat_{i}", checkpointInterval=10)
-        gbt.setProbabilityCol(f"_p_{i}").setRawPredictionCol(f"_r_{i}")
-        return gbt.fit(prepared)
-
-    try:
-        with ThreadPoolExecutor(max_workers=len(INDEXED_CLASSES)) as pool:
-            models = list(pool.map(fit, range(len(INDEXED_CLASSES))))
-    finally:
-        prepared.unpersist()
-    for i, m in enumerate(models):
-        m.setPredictionCol(f"_yhat_{i}")
-    importance = [0.0] * len(FEATURES)
-    for m in models:
-        values = m.featureImportances.toArray()
-        for j in range(len(FEATURES)):
-            importance[j] += float(values[j]) / len(models)
-    total = sum(importance) or 1.0
-    importances = {c: importance[j] / total for j, c in enumerate(FEATURES)}
-    pipeline = PipelineModel(stages=[scaler, assembler, *models])
-    return RiskModel(pipeline=pipeline, importances=importances, means=means, scales=scales,
-                     training_rows=rows)
+        prepared = prepared.sortWithinPartitions(*order)
+    trees, gains = fit_trees(prepared, FEATURES, "label_index", len(INDEXED_CLASSES), rounds, step, depth)
+    total = float(gains.sum()) or 1.0
+    return RiskModel(trees=trees, importances={c: float(g) / total for c, g in zip(FEATURES, gains)},
+                     means=means, scales=scales, training_rows=rows)
 
 
 def train_risk_model(cohort_raw: DataFrame, rounds: int = GBT_ROUNDS,
@@ -216,7 +173,7 @@ def train_risk_model(cohort_raw: DataFrame, rounds: int = GBT_ROUNDS,
     labelled = materialize(labelled)
     split = materialize(stratified_split(labelled, seed=seed))
     train = split.where(F.col("split").isin("train", "both"))
-    model = fit_risk_model(train, rounds=rounds, seed=seed)
+    model = fit_risk_model(train, rounds=rounds)
     return model, split
 
 

@@ -49,7 +49,7 @@ def model_dir(spark: SparkSession, root: str) -> str:
     else:
         place = root if "://" in root else os.path.abspath(root)
         digest = hashlib.sha1(repr((place, table_files(spark, root, "cohort_raw"))).encode())
-    return f"{shared_dir(spark)}/models/risk-{digest.hexdigest()[:16]}"
+    return f"{shared_dir(spark)}/models/joint-risk-{digest.hexdigest()[:16]}"
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
