@@ -8,12 +8,13 @@ and their number doesn't depend on the number of rows.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,9 @@ UNIT = 1 << 24  # residuals are summed as whole numbers, so the order of rows ca
 KEEP_SCORES = 10  # rounds after which the scores of all rows are stored anew
 FEW_TASKS = 32  # the sums of up to this many tasks are added up without a shuffle
 
+# Tasks carry this module's code, so scoring works where the library isn't installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass
 class Trees:
