@@ -1,8 +1,9 @@
 """Joint boosting against a direct search over all splits."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from gravida.operators.boosting import Trees, fit_trees, softmax
+from gravida.operators.boosting import Trees, fit_trees, range_ends, softmax
 
 
 def test_first_round_is_the_best_split_of_each_class(spark):
@@ -30,3 +31,9 @@ def test_rounds_learn_what_no_single_feature_shows(spark):
     trees, _ = fit_trees(df, ["a", "b"], "y", 3, 25, 0.3, 2)  # no row has the third class
     p = softmax(Trees.from_lists(trees.to_lists()).scores(np.array([[0., 0], [0, 1], [1, 0], [1, 1]])))
     assert p.argmax(axis=1).tolist() == [0, 1, 1, 0] and p.max(axis=1).min() > 0.9 and p[:, 2].max() < 0.01
+
+
+def test_ranges_hold_equal_shares_of_the_rows(spark):
+    rows = spark.range(62_000).select((F.col("id") * 7 % 62_000).cast("double").alias("a"), (F.col("id") % 2).cast("double").alias("b"))
+    even, flag = range_ends(rows.repartition(5), ["a", "b"], 62_000)
+    assert even.tolist() == [0.0, *(2000.0 * i - 1 for i in range(1, 32))] and flag.tolist() == [0, 1]
