@@ -1,7 +1,10 @@
 """Joint boosting against a direct search over all splits."""
 
+from unittest import mock
+
 import numpy as np
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from gravida.operators.boosting import Trees, fit_trees, range_ends, softmax
 
@@ -37,3 +40,16 @@ def test_ranges_hold_equal_shares_of_the_rows(spark):
     rows = spark.range(62_000).select((F.col("id") * 7 % 62_000).cast("double").alias("a"), (F.col("id") % 2).cast("double").alias("b"))
     even, flag = range_ends(rows.repartition(5), ["a", "b"], 62_000)
     assert even.tolist() == [0.0, *(2000.0 * i - 1 for i in range(1, 32))] and flag.tolist() == [0, 1]
+
+
+def test_tasks_share_out_the_sums_before_they_reach_the_driver(spark):
+    """However many tasks there are, few results come back, and the trees stay the same."""
+    rows = spark.range(4000).select((F.col("id") % 50).cast("double").alias("a"), (F.col("id") % 7).cast("double").alias("b"),
+                                    (F.col("id") % 50 > 20).cast("int").alias("y"))
+    collected, real = [], DataFrame.toArrow
+    with mock.patch.object(DataFrame, "toArrow", lambda df: collected.append(real(df)) or collected[-1]):
+        one, _ = fit_trees(rows.coalesce(1), ["a", "b"], "y", 2, 2, 0.1, 2)
+        sent = sum(t.num_rows for t in collected)
+        many, _ = fit_trees(rows.repartition(24), ["a", "b"], "y", 2, 2, 0.1, 2)
+    assert sum(t.num_rows for t in collected) == 2 * sent
+    assert one.to_lists() == many.to_lists()
