@@ -56,6 +56,12 @@ def test_clean_cohort_parses_every_feature(spark):
     assert out[2].risk_level is None and out[1].source_file == "a.csv"
 
 
+def test_clean_cohort_parses_the_text_once(spark):
+    raw = spark.createDataFrame([(1, *["2"] * len(FEATURES))], "row_id long, " + ", ".join(f"{c} string" for c in FEATURES))
+    plan = cleaning.clean_cohort(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert "rlike" not in plan.lower()  # medians and filling read stored numbers
+
+
 def test_fill_clinical_defaults_only_adds_absent_columns(spark):
     df = spark.createDataFrame([(1, None), (2, 30.0)], "row_id long, age double")
     out = {r.row_id: r for r in cleaning.fill_clinical_defaults(df).collect()}
